@@ -1,0 +1 @@
+SELECT 'trends_2grams_24h_top100' AS table_name, count(*) AS num_rows FROM ${nightly_trends}
