@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendloom.operators.graphs import contract
 from trendloom.operators.joins import skew_join
-from trendloom.sources.scratch import checkpoint, checkpoint_and_measure
+from trendloom.sources.scratch import checkpoint
 
 # If all nodes moved at once, neighbours would keep trading places.
 MOVING_PERCENT = 65
@@ -18,10 +18,10 @@ def louvain(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 12) -> D
     between neighbouring communities, the communities then become the nodes of a smaller graph,
     and so on until a level raises modularity by less than ``min_gain``.
     """
-    nodes, total = checkpoint_and_measure(
-        links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")),
-        F.sum("strength").cast("double"),
+    nodes = checkpoint(
+        links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     )
+    (total,) = nodes.agg(F.sum("strength").cast("double")).first()
     members = nodes.withColumn("community", F.col("node"))
     gain = min_gain if total else 0
     while gain >= min_gain:
@@ -44,13 +44,13 @@ def _move_nodes(
 ) -> tuple[DataFrame, float]:
     """Start with every node on its own; return the best placement found and its modularity gain."""
     placed = nodes.withColumn("community", F.col("node"))
-    # Modularity up to a constant, and how much it would rise if no move disturbed another.
-    measures = F.array(F.sum("own_fit") / total, 2 * F.sum(F.expr("best.fit - own_fit")) / total)
     tried = []
     for sweep in range(max_sweeps):
-        choices, (modularity, headroom) = checkpoint_and_measure(
-            _best_communities(links, placed, total), measures
-        )
+        choices = checkpoint(_best_communities(links, placed, total))
+        # Modularity up to a constant, and how far it would rise if no move disturbed another.
+        modularity, headroom = choices.agg(
+            F.sum("own_fit") / total, 2 * F.sum(F.col("best.fit") - F.col("own_fit")) / total
+        ).first()
         tried.append((modularity, choices))
         if headroom < min_gain:
             break

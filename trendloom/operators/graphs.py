@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.joins import skew_join
-from trendloom.sources.scratch import checkpoint, checkpoint_and_measure
+from trendloom.sources.scratch import checkpoint
 
 ENDS = ("src", "dst")
 LINKS_PER_SHARD = 100_000
@@ -40,8 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.min(F.least(*lots))["leader"].alias("leader"))
         )
         contractions.append(leaders)
-        links, remaining = checkpoint_and_measure(contract(links, leaders).distinct(), F.count("*"))
-        if not remaining:
+        links = checkpoint(contract(links, leaders).distinct())
+        if links.isEmpty():
             break
 
     components = contractions.pop().toDF("node", "component")
@@ -102,13 +102,12 @@ def page_rank(
     try:
         for _ in range(iterations):
             copies = inflows.withColumn("shard", F.explode(all_shards))
-            inflows, passed_on = checkpoint_and_measure(
+            inflows = checkpoint(
                 transitions.join(copies, ["id", "shard"], "left")
                 .groupBy(F.col("to_id").alias("id"), F.col("to_shards").alias("shards"))
-                .agg(F.sum(value * F.col("share")).alias("inflow")),
-                F.coalesce(F.sum("inflow"), F.lit(0.0)),
+                .agg(F.sum(value * F.col("share")).alias("inflow"))
             )
-            restart = 1 - damping * passed_on
+            restart = 1 - damping * inflows.agg(F.coalesce(F.sum("inflow"), F.lit(0.0))).scalar()
             value = damping * F.coalesce("inflow", F.lit(0.0)) + restart * F.col("seed")
     finally:
         transitions.unpersist()
@@ -131,14 +130,13 @@ def hops_to_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
             F.col("src").alias("node"), (F.col("hops") + F.col("length")).alias("offer")
         )
         known, best = F.min("hops"), F.least(F.min("hops"), F.min("offer"))
-        relaxed, improvements = checkpoint_and_measure(
+        relaxed = checkpoint(
             distances.unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
-            .agg(best.alias("hops"), F.equal_null(known, best).alias("is_unchanged")),
-            F.count_if(~F.col("is_unchanged")),
+            .agg(best.alias("hops"), F.equal_null(known, best).alias("is_unchanged"))
         )
         distances = relaxed.select("node", "hops")
-        if not improvements:
+        if relaxed.where(~F.col("is_unchanged")).isEmpty():
             break
         links = _skip_single_exits(links)
     return distances

@@ -50,7 +50,7 @@ def exclude_users(rows: DataFrame, excluded: DataFrame) -> DataFrame:
     """
     listed = excluded.select("user_id").distinct()
     known = drop_anonymous(rows).where(~excludes_everyone(excluded))
-    return skew_join(known, listed, ["user_id"], "left_anti")
+    return skew_join(known, listed, ["user_id"], "left_anti").select(rows.columns)
 
 
 def flag_listed(rows: DataFrame, excluded: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from trendloom.operators.phrases import explode_ngrams
 from trendloom.operators.trends import leading_bigrams
 from trendloom.plans.history.tables import attributed_searches
 from trendloom.settings import DEFAULTS
-from trendloom.sources.scratch import checkpoint, checkpoint_and_measure
+from trendloom.sources.scratch import checkpoint
 
 # A node is its kind's letter followed by its name, so a text never collides with an item id.
 WORDING, ITEM = "w", "i"
@@ -55,13 +55,13 @@ def item_trend_heat(
     trends = leading_bigrams(collapse_searches(attributed), num_trends).select(
         _node(WORDING, "ngram").alias("node"), "engagement_score"
     )
-    nodes, total_score = checkpoint_and_measure(
+    nodes = checkpoint(
         links.groupBy(F.col("src").alias("node"))
         .agg(F.count("*").alias("num_phrases"))
         .join(trends, "node", "left")
-        .fillna({"engagement_score": 0.0}),
-        F.sum("engagement_score"),
+        .fillna({"engagement_score": 0.0})
     )
+    (total_score,) = nodes.agg(F.sum("engagement_score")).first()
     seeds = nodes.withColumn("seed", F.col("engagement_score") / (total_score or 1.0))
     return (
         page_rank(links, seeds, iterations)

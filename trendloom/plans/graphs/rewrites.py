@@ -8,7 +8,7 @@ from trendloom.operators.graphs import hops_to_targets, page_rank
 from trendloom.operators.joins import skew_join
 from trendloom.operators.sessions import rewrites
 from trendloom.plans.history.tables import attributed_searches, clean_searches
-from trendloom.sources.scratch import checkpoint, checkpoint_and_measure
+from trendloom.sources.scratch import checkpoint
 
 
 def rewrite_links(searches: DataFrame) -> DataFrame:
@@ -20,10 +20,8 @@ def rewrite_links(searches: DataFrame) -> DataFrame:
 def query_importance(spark: SparkSession, source_dir: str, iterations: int = 20) -> DataFrame:
     """The PageRank of each query among rewrites: high for the wording that users settle on."""
     links = rewrite_links(clean_searches(spark, source_dir))
-    texts, num_texts = checkpoint_and_measure(
-        links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), F.count("*")
-    )
-    seeds = texts.withColumn("seed", F.lit(1 / max(num_texts, 1)))
+    texts = checkpoint(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
+    seeds = texts.withColumn("seed", F.lit(1 / max(texts.count(), 1)))
     return page_rank(links, seeds, iterations).select("node", "value").toDF("text", "importance")
 
 

@@ -1,12 +1,11 @@
 """Logistic models of which searches convert and of which accounts belong on the exclusion list."""
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +20,14 @@ from trendloom.sources.logs import read_events, read_exclusions
 from trendloom.sources.schemas import EVENT_LOGS, SEARCH_LOGS
 from trendloom.sources.scratch import checkpoint, scratch_folder
 
-WORDING_FEATURES = 2**16
-ACCOUNT_WORD_FEATURES = 2**14
+NUM_FEATURES = 2**16
+WORD_BUCKETS = 2**14
+# A habit is described by which of these shares of a user's events it exceeds.
+HABIT_LEVELS = (0.0, 0.1, 0.25, 0.5)
 
 
-def fit_classifier(
-    examples: DataFrame, numeric: Sequence[str], num_term_features: int, shrinkage: float
-) -> PipelineModel:
-    """Fit a logistic regression of ``label`` on hashed ``terms`` and numeric columns.
+def fit_classifier(examples: DataFrame, shrinkage: float) -> PipelineModel:
+    """Fit a logistic regression of ``label`` on the presence of each of the hashed ``terms``.
 
     Rows count by their ``weight``. ``shrinkage`` is the precision of a normal prior on every
     coefficient, so it fades as evidence grows. Laplace's rule, one featureless example of each
@@ -38,13 +37,11 @@ def fit_classifier(
         F.col("id").cast("double").alias("label"),
         F.lit(1.0).alias("weight"),
         F.array().alias("terms"),
-        *(F.lit(0.0).alias(name) for name in numeric),
     )
     examples = examples.select(prior.columns).unionByName(prior)
     total_weight = examples.agg(F.sum("weight")).first()[0]
     stages = [
-        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=num_term_features, binary=True),
-        VectorAssembler(inputCols=["hashed", *numeric], outputCol="features"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
         LogisticRegression(
             weightCol="weight",
             regParam=shrinkage / total_weight,
@@ -68,6 +65,7 @@ def conversion_propensity(
     scoring. The actual outcomes stand beside the predictions for comparison.
     """
     searches, converted = F.col("num_searches"), F.col("num_converted")
+    kind = F.format_string("is_image_area=%s", "is_image_area")
     outcomes = checkpoint(
         attributed_searches(spark, source_dir)
         .where(F.col("item_id").isNotNull())
@@ -75,42 +73,44 @@ def conversion_propensity(
         .groupBy("is_held_out", "text", "is_image_area")
         .agg(F.count("*").alias("num_searches"), F.count_if(is_converted()).alias("num_converted"))
         .withColumn("tokens", clean_tokens("text"))
-        .withColumn("terms", F.concat("tokens", ngrams(F.col("tokens"), 2)))
-        .withColumn("area", F.col("is_image_area").cast("double"))
+        .withColumn("terms", F.concat("tokens", ngrams(F.col("tokens"), 2), F.array(kind)))
     )
     classes = F.create_map(F.lit(1.0), converted, F.lit(0.0), searches - converted)
     examples = (
         outcomes.where(~F.col("is_held_out"))
-        .select("terms", "area", F.explode(classes).alias("label", "weight"))
+        .select("terms", F.explode(classes).alias("label", "weight"))
         .where(F.col("weight") > 0)
     )
     model_path = model_path or scratch_folder(spark)
-    fit_classifier(examples, ["area"], WORDING_FEATURES, shrinkage=20).save(model_path)
+    fit_classifier(examples, shrinkage=20).save(model_path)
 
     scored = PipelineModel.load(model_path).transform(outcomes.where("is_held_out"))
-    return scored.select("text", "is_image_area", searches, converted, _chance().alias("probability"))
+    return scored.select("text", "is_image_area", searches, converted, _chance("probability"))
 
 
 def account_profiles(events: DataFrame) -> DataFrame:
-    """Per user who searched, the words they used as ``terms`` and their habits as numbers."""
+    """Per user who searched, ``terms`` for the words they use and for when and how they act."""
     hour = F.pmod(slot("created_at", HOUR), F.lit(24))
     traits = {
-        **{f"from_hour_{start}": hour.between(start, start + 1) for start in range(0, 24, 2)},
-        **{f"in_{log}": F.col("source") == log for log in EVENT_LOGS},
-        "at_weekends": F.weekday(utc_date("created_at")) >= 5,
+        **{f"hours from {start}": hour.between(start, start + 1) for start in range(0, 24, 2)},
+        **{log: F.col("source") == log for log in EVENT_LOGS},
+        "weekend": F.weekday(utc_date("created_at")) >= 5,
     }
+    levels = [
+        F.when(F.count_if(trait) > F.count("*") * level, f"{name} > {level}")
+        for name, trait in traits.items()
+        for level in HABIT_LEVELS
+    ]
     events = drop_anonymous(events)
-    habits = events.groupBy("user_id").agg(
-        F.log10(F.count("*")).alias("activity"),
-        *((F.count_if(trait) / F.count("*")).alias(name) for name, trait in traits.items()),
-    )
+    habits = events.groupBy("user_id").agg(F.array_compact(F.array(levels)).alias("habits"))
     wording = (
         events.where(F.col("source").isin(*SEARCH_LOGS))
         .select("user_id", F.explode_outer(clean_tokens(normalize("text"))).alias("token"))
         .groupBy("user_id")
-        .agg(token_buckets("token", ACCOUNT_WORD_FEATURES).alias("terms"))
+        .agg(token_buckets("token", WORD_BUCKETS).cast("array<string>").alias("words"))
     )
-    return habits.join(wording, "user_id")
+    terms = F.concat("habits", "words").alias("terms")
+    return habits.join(wording, "user_id").select("user_id", terms)
 
 
 def exclusion_lookalikes(spark: SparkSession, source_dir: str, folds: int = 3) -> DataFrame:
@@ -120,7 +120,6 @@ def exclusion_lookalikes(spark: SparkSession, source_dir: str, folds: int = 3) -
     no score has seen its own user's label.
     """
     profiles = account_profiles(read_events(spark, source_dir))
-    habits = profiles.drop("user_id", "terms").columns
     users = checkpoint(
         flag_listed(profiles, read_exclusions(spark, source_dir))
         .withColumns({"label": F.col("is_listed").cast("double"), "weight": F.lit(1.0)})
@@ -129,13 +128,13 @@ def exclusion_lookalikes(spark: SparkSession, source_dir: str, folds: int = 3) -
 
     def score(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold
-        model = fit_classifier(users.where(~in_fold), habits, ACCOUNT_WORD_FEATURES, shrinkage=3)
+        model = fit_classifier(users.where(~in_fold), shrinkage=3)
         scored = model.transform(users.where(in_fold))
-        return scored.select("user_id", "is_listed", _chance().alias("score"))
+        return scored.select("user_id", "is_listed", _chance("score"))
 
     return reduce(DataFrame.unionByName, map(score, range(folds)))
 
 
-def _chance() -> Column:
+def _chance(name: str) -> Column:
     """The predicted probability of the positive class."""
-    return vector_to_array(F.col("probability"))[1]
+    return vector_to_array(F.col("probability"))[1].alias(name)

@@ -15,7 +15,7 @@ from trendloom.operators.phrases import explode_ngrams
 from trendloom.operators.ranking import first_rows
 from trendloom.period import RECENT_START, as_utc
 from trendloom.plans.history.tables import clean_searches
-from trendloom.sources.scratch import checkpoint, checkpoint_and_measure
+from trendloom.sources.scratch import checkpoint
 
 TASTE_FEATURES = 2**14
 # A segment's preferences are blended with those of this many average users.
@@ -45,11 +45,9 @@ def personal_trend_picks(
     )
     searched = skew_join(searched, candidates, ["ngram"], "left_semi")
 
-    users, num_users = checkpoint_and_measure(
-        taste_segments(searched, num_segments, seed), F.count("*")
-    )
+    users = checkpoint(taste_segments(searched, num_segments, seed))
     searched = checkpoint(skew_join(searched, users, ["user_id"]))
-    liking = F.col("segment_users") + F.col("all_users") * (PRIOR_USERS / max(num_users, 1))
+    liking = F.col("segment_users") + F.col("all_users") * (PRIOR_USERS / max(users.count(), 1))
     per_segment = searched.groupBy("segment", "ngram").agg(F.count("*").alias("segment_users"))
     lists = checkpoint(
         candidates.withColumn("segment", F.explode(F.lit(list(range(num_segments)))))
@@ -66,16 +64,15 @@ def personal_trend_picks(
 
 def taste_segments(searched: DataFrame, num_segments: int, seed: int) -> DataFrame:
     """Cluster users by the words of their phrases: ``user_id``, ``num_searched``, ``segment``."""
-    profiles, num_users = checkpoint_and_measure(
+    profiles = checkpoint(
         searched.select("user_id", F.posexplode(F.split("ngram", " ")).alias("offset", "token"))
         .groupBy("user_id")
         .agg(
             F.count_if(F.col("offset") == 0).alias("num_searched"),
             token_buckets("token", TASTE_FEATURES).alias("terms"),
-        ),
-        F.count("*"),
+        )
     )
-    if num_users < num_segments:
+    if profiles.count() < num_segments:
         return profiles.select("user_id", "num_searched", F.lit(0).alias("segment"))
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=TASTE_FEATURES, binary=True),

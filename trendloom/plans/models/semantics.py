@@ -26,7 +26,7 @@ TOPIC_SCHEMA = (
 NEIGHBOUR_SCHEMA = "token string, neighbour_rank int, neighbour string, similarity double"
 
 # Online LDA learns from a random batch of about this many users per iteration.
-USERS_PER_BATCH = 4000
+USERS_PER_BATCH = 3000
 SEARCHES_PER_SENTENCE = 20
 TOKENS_PER_PRODUCT = 256
 
@@ -69,7 +69,8 @@ def query_topics(
     )
     batch_share = min(1.0, max(0.05, USERS_PER_BATCH / documents.count()))
     lda = LDA(k=num_topics, maxIter=30, subsamplingRate=batch_share, learningOffset=4, seed=seed)
-    model = lda.fit(vectorizer.transform(documents))
+    # Fitting costs far more than the documents' size in bytes suggests, so use every core.
+    model = lda.fit(vectorizer.transform(documents.repartition(spark.sparkContext.defaultParallelism)))
 
     words = F.split(F.lit(" ".join(vocabulary)), " ")
     top_words = F.array_join(F.transform("termIndices", lambda index: words[index]), " ")

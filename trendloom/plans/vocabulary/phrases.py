@@ -7,7 +7,7 @@ from trendloom.functions.text import first_words, last_words
 from trendloom.operators.joins import skew_join
 from trendloom.operators.phrases import UP_TO_TRIGRAMS, occurrence_counts
 from trendloom.plans.history.tables import clean_searches
-from trendloom.sources.scratch import checkpoint, checkpoint_and_measure
+from trendloom.sources.scratch import checkpoint
 
 
 def phrase_collocations(
@@ -19,9 +19,8 @@ def phrase_collocations(
     followed by this second one.
     """
     count = F.col("num_occurrences")
-    bigrams, total = checkpoint_and_measure(
-        occurrence_counts(clean_searches(spark, source_dir)), F.sum(count).cast("double")
-    )
+    bigrams = checkpoint(occurrence_counts(clean_searches(spark, source_dir)))
+    total = bigrams.agg(F.sum(count)).scalar()
     bigrams = bigrams.withColumns({"first": first_words("ngram"), "second": last_words("ngram")})
     as_first = bigrams.groupBy("first").agg(F.sum(count).alias("as_first"))
     as_second = bigrams.groupBy("second").agg(F.sum(count).alias("as_second"))

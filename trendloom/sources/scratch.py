@@ -3,9 +3,8 @@
 import re
 import tempfile
 import uuid
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,13 +27,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, cutting their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now and keep them as a table in the shared folder, cutting their lineage.
 
-
-def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint ``rows`` and evaluate one aggregate over them in the same pass."""
-    observation = Observation()
-    kept = checkpoint(rows.observe(observation, aggregate.alias("value")))
-    return kept, observation.get["value"]
+    Unlike ``DataFrame.checkpoint``, a table lets readers skip columns and tells the planner its
+    true size. An inherited size estimate would be squared by every self-join of an iterative job,
+    until planning itself stalls.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

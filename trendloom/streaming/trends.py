@@ -52,7 +52,15 @@ def stream_window_ngram_counts(
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(table.upsert)
+
+    def store(changed: DataFrame, batch: int) -> None:
+        if table.has_reached(batch):
+            # A replayed batch is already stored, but must still run for its state to be saved.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(store)
     feed.run(spark, writer, f"{warehouse}/checkpoints/window_counts")
     return table.read()
 
