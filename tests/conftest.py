@@ -11,7 +11,6 @@ from tests.datasets import awkward_tables, worked_example, write_sources
 from trendloom.session import build_session
 
 
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(

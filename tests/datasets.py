@@ -109,7 +109,8 @@ def _awkward_logs(rng: random.Random) -> Tables:
         return "shared" if rng.random() < 1 / 3 else rng.choice(users)
 
     def times() -> tuple[datetime | None, datetime]:
-        age = rng.choice([rng.randint(-8, 110) / 2, rng.randint(-1, 62) * 6, rng.randint(0, 16) * 24])
+        ages = [rng.randint(-8, 110) / 2, rng.randint(-1, 62) * 6, rng.randint(0, 16) * 24]
+        age = rng.choice(ages)
         created_at = ago(age) + rng.choice(nudges)
         arrived_at = ago(min(age, 100) - rng.choice([0, 0, 0, 0.5, -2, 6, 24]))
         return (None if rng.random() < 0.03 else created_at), arrived_at
@@ -118,7 +119,8 @@ def _awkward_logs(rng: random.Random) -> Tables:
         chosen = rng.choices(words, k=rng.choice([0, 1, 2, 2, 2, 3, 3, 6]))
         chosen += [rng.choice(typos)] * (rng.random() < 0.015)
         typed = rng.choice([" ", " ", " ", "  ", "-", "|"]).join(chosen * rng.choice([1, 1, 1, 2]))
-        typed = rng.choice(padding) + rng.choice([typed, typed, typed.upper()]) + rng.choice(padding)
+        cases = [typed, typed, typed.upper()]
+        typed = rng.choice(padding) + rng.choice(cases) + rng.choice(padding)
         return None if rng.random() < 0.03 else typed
 
     def random_search() -> tuple:

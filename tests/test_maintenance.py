@@ -40,7 +40,7 @@ def test_landing_twice_stores_every_row_once_and_unchanged(spark, awkward_dir, w
 def test_purge_keeps_all_other_rows_and_finds_nothing_the_second_time(spark, tmp_path, warehouse):
     source_dir = write_sources(
         tmp_path,
-        search_history=[search(1, user, "i", "hat") for user in ("ux", "UX", "ux ", None, "u", "u")],
+        search_history=[search(1, who, "i", "hat") for who in ("ux", "UX", "ux ", None, "u", "u")],
         click_out=[conversion(1, "ux", "i"), (None, "ux", "i", ago(1)), (None, "u", "i", ago(1))],
         saved=[conversion(1, "u", "i")],
         excluded_user_ids=[("ux",), ("ux",), (None,)],

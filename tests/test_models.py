@@ -24,7 +24,7 @@ THEME_OF = {word: number for number, words in enumerate(THEMES) for word in word
 
 @pytest.fixture(scope="module")
 def themed_dir(tmp_path_factory):
-    """Every user keeps to one theme. A few searches are blank, anonymous or without tokens."""
+    """Every user keeps to one theme. A few searches are blank, anonymous or misspelt."""
     rng = random.Random(0)
     searches = [
         search(user % 48 + step / 60, f"u{user}", "i", " ".join(rng.sample(THEMES[user % 3], 2)))
@@ -32,11 +32,13 @@ def themed_dir(tmp_path_factory):
         for step in range(1, 9)
     ]
     searches += [search(1, "u1", None, "42"), search(1, None, "i", "gown"), search(1, "u", "i", "")]
+    searches.append(search(0, "u0", None, "flece"))
     return write_sources(tmp_path_factory.mktemp("themed"), search_history=searches)
 
 
 def area_under_roc(scores, positives, negatives):
-    counts = pd.DataFrame({"score": scores, "yes": positives, "no": negatives}).groupby("score").sum()
+    counts = pd.DataFrame({"score": scores, "yes": positives, "no": negatives})
+    counts = counts.groupby("score").sum()
     outranked = counts.no.cumsum() - counts.no / 2
     return (counts.yes * outranked).sum() / (counts.yes.sum() * counts.no.sum())
 
@@ -68,7 +70,9 @@ def test_propensity_learns_nothing_from_held_out_outcomes(spark, example_dir):
 
 def test_lookalikes_rank_listed_accounts_first(spark, sample_dir):
     scored = exclusion_lookalikes(spark, sample_dir).toArrow()
-    users = "SELECT DISTINCT user_id, user_id IN (FROM excluded_user_ids) FROM ${known_user_searches}"
+    users = """
+        SELECT DISTINCT user_id, user_id IN (FROM excluded_user_ids) FROM ${known_user_searches}
+    """
     assert rows(scored.drop_columns("score")) == rows(query(sample_dir, users))
     table = scored.to_pandas()
     assert area_under_roc(table.score, table.is_listed, ~table.is_listed) >= 0.8
@@ -128,7 +132,8 @@ def test_forecast_beats_repeating_the_last_known_day(spark, sample_dir):
 def test_forecast_does_not_see_the_days_it_predicts(spark, tmp_path):
     steady = [search(24 * day + 1, u, None, "wool hat") for day in range(3, 14) for u in "aab"]
     surge = [search(49, f"u{n}", None, "wool hat") for n in range(50)]
-    forecasts = ngram_audience_forecast(spark, write_sources(tmp_path, search_history=steady + surge))
+    source_dir = write_sources(tmp_path, search_history=steady + surge)
+    forecasts = ngram_audience_forecast(spark, source_dir)
     assert [row[2:] for row in rows(forecasts)] == [(pytest.approx(2), n) for n in (50, 0, 0)]
 
 
@@ -170,21 +175,24 @@ def test_a_user_who_searched_nearly_everything_gets_what_remains(spark, awkward_
 def test_topics_recover_planted_themes_and_count_every_search(spark, themed_dir):
     report = query_topics(spark, themed_dir, num_topics=6, num_words=3).toPandas()
     searches = report.groupby("top_words").num_searches.sum()
-    themes = [{THEME_OF[word] for word in words.split()} for words in searches[searches > 200].index]
+    large_topics = searches[searches > 200].index
+    themes = [{THEME_OF[word] for word in words.split()} for words in large_topics]
     assert all(len(theme) == 1 for theme in themes) and set.union(*themes) == {0, 1, 2}
-    assert (report.num_searches.sum(), searches.sum()) == (4801, 4800)
+    assert (report.num_searches.sum(), searches.sum()) == (4802, 4800)
 
 
 def test_neighbours_come_from_the_same_theme(spark, themed_dir):
     found = rows(token_neighbours(spark, themed_dir))
-    assert len(found) == 5 * len(THEME_OF)
-    assert all(THEME_OF[token] == THEME_OF[neighbour] for token, _, neighbour, _ in found)
+    with_typo = {**THEME_OF, "flece": THEME_OF["fleece"]}
+    assert len(found) == 5 * len(with_typo)
+    assert all(with_typo[token] == THEME_OF[neighbour] for token, _, neighbour, _ in found)
 
 
 def test_neighbour_search_equals_brute_force(spark):
     vectors = np.random.default_rng(0).normal(size=(300, 4))
     named = [(f"t{n:03}", vector) for n, vector in enumerate(vectors.tolist())]
-    found = nearest_neighbours(spark.createDataFrame(named, "token string, vector array<double>"), 2)
+    tokens = spark.createDataFrame(named, "token string, vector array<double>")
+    found = nearest_neighbours(tokens, tokens, 2)
 
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert rows(found) == [

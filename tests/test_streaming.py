@@ -9,7 +9,7 @@ from tests.comparing import assert_matches_sql, rows
 from tests.datasets import ago, awkward_tables, search, write_sources
 from trendloom.sources.schemas import EVENT_LOGS
 from trendloom.streaming import events, trends
-from trendloom.streaming.feeds import STATE_STORE_SETTING, Feed
+from trendloom.streaming.feeds import ROCKSDB_STORE, STATE_STORE_SETTING, Feed
 from trendloom.streaming.sessions import stream_search_sessions
 
 STREAMS = {
@@ -82,8 +82,10 @@ def test_a_null_exclusion_empties_the_stream(spark, tmp_path):
     assert rows(events.stream_clean_searches(spark, source_dir)) == []
 
 
-def test_a_stream_leaves_the_session_as_it_was(spark, example_dir):
+def test_state_is_kept_in_rocksdb_and_the_session_left_as_it_was(spark, example_dir, warehouse):
     before = spark.conf.get(STATE_STORE_SETTING)
-    events.stream_distinct_conversions(spark, example_dir)
+    events.stream_distinct_conversions(spark, example_dir, warehouse)
+    (offsets,) = Path(warehouse).rglob("offsets/0")
+    assert ROCKSDB_STORE in offsets.read_text()
     assert spark.conf.get(STATE_STORE_SETTING) == before
     assert not spark.streams.active

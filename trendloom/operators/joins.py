@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+_SPREAD = "_spread"
+STREAM_SALTS = 16
 
 
 def skew_join(
@@ -19,7 +20,12 @@ def skew_join(
     leaves the hot key in one task. Joining on a hash of the keys as well gives the join a
     partitioning of its own. The result is the same, and Spark still broadcasts a lookup whose
     size it finds to be small. The keys must have the same types on both sides.
+
+    Stateful streams run without adaptive execution, so a stream's rows are salted instead.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), lookup.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    if rows.isStreaming:
+        rows = rows.withColumn(_SPREAD, F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
+        lookup = lookup.withColumn(_SPREAD, F.explode(F.lit(list(range(STREAM_SALTS)))))
+    else:
+        rows, lookup = (side.withColumn(_SPREAD, F.xxhash64(*keys)) for side in (rows, lookup))
+    return rows.join(lookup, [_SPREAD, *keys], how).drop(_SPREAD)

@@ -71,5 +71,5 @@ def trending_ngrams(logs: Logs, as_of: datetime, settings: TrendSettings = DEFAU
 
 
 def leading_bigrams(identities: DataFrame, count: int = DEFAULTS.top_k) -> DataFrame:
-    """The ``count`` best-scoring bigrams of the given identities, with their ``rank``."""
+    """The ``count`` best-scoring bigrams with their ``rank``: few enough to broadcast."""
     return top_k(phrase_scores(identities), count)

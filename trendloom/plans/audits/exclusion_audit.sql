@@ -6,7 +6,8 @@ entries AS (
 ), matches AS (
     SELECT entries.user_id, times_listed, created_at, starts_with(source, 'search') AS is_search,
            events.user_id = entries.user_id AS is_exact,
-           source IS NOT NULL AND (events.user_id IN (FROM excluded_user_ids)) IS NOT TRUE AS is_missed
+           source IS NOT NULL AND (events.user_id IN (FROM excluded_user_ids)) IS NOT TRUE
+               AS is_missed
     FROM entries
     LEFT JOIN events USING (loose_id)
 )

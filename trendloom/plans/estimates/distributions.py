@@ -11,6 +11,8 @@ from trendloom.plans.history.tables import attributed_searches, clean_searches
 
 # A frequent-items sketch that tracks m items miscounts by at most this many m-ths of its input.
 SKETCH_ERROR = 3.5
+# The tasks' sketches are merged in this many groups first, so that no task merges them all.
+MERGE_GROUPS = 256
 
 
 def approx_frequent_ngrams(
@@ -25,11 +27,15 @@ def approx_frequent_ngrams(
     tolerance = share / 4
     cut = share - tolerance
     most_reported, tracked = math.ceil(2 / share), math.ceil(SKETCH_ERROR / tolerance)
-    frequent = F.call_function("approx_top_k", F.col("ngram"), F.lit(most_reported), F.lit(tracked))
+    sketch = F.expr(f"approx_top_k_accumulate(ngram, {tracked})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(most_reported))
     return (
         explode_ngrams(clean_searches(spark, source_dir), UP_TO_TRIGRAMS)
+        .groupBy("n", F.spark_partition_id() % MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("occurrences"))
         .groupBy("n")
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_occurrences"))
+        .agg(frequent.alias("frequent"), F.sum("occurrences").alias("total_occurrences"))
         .select("n", F.inline("frequent").alias("ngram", "approx_occurrences"), "total_occurrences")
         .where(F.col("approx_occurrences") >= F.col("total_occurrences") * cut)
     )

@@ -5,7 +5,8 @@ WITH pairs AS (
     JOIN ${text_bigrams} USING (text)
     GROUP BY ALL
 ), links AS (
-    SELECT phrase AS src, item AS dst, weight FROM pairs UNION ALL SELECT item, phrase, weight FROM pairs
+    SELECT phrase AS src, item AS dst, weight FROM pairs
+    UNION ALL SELECT item, phrase, weight FROM pairs
 ), seeds AS (
     SELECT node, coalesce(engagement_score / nullif(sum(engagement_score) OVER (), 0), 0) AS seed
     FROM (SELECT DISTINCT src AS node FROM links)

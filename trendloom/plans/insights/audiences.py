@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.scores import has_conversions
 from trendloom.operators.attribution import collapse_searches
-from trendloom.operators.joins import skew_join
 from trendloom.operators.phrases import explode_ngrams
 from trendloom.operators.ranking import first_rows
 from trendloom.operators.trends import leading_bigrams
@@ -93,7 +92,7 @@ def related_trends(
     attributed = checkpoint(attributed_searches(spark, source_dir))
     trends = leading_bigrams(collapse_searches(attributed), num_trends)
     trends = checkpoint(trends.select("rank", "ngram"))
-    memberships = skew_join(explode_ngrams(attributed), trends, ["ngram"])
+    memberships = explode_ngrams(attributed).join(F.broadcast(trends), "ngram")
     overlaps = checkpoint(overlap_counts(memberships, num_trends))
 
     audiences = (

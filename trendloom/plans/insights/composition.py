@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.scores import conversion_weight, is_converted, phrase_score
 from trendloom.operators.attribution import collapse_searches
-from trendloom.operators.joins import skew_join
 from trendloom.operators.ordered import number_rows
 from trendloom.operators.phrases import explode_distinct_bigrams, explode_ngrams
 from trendloom.operators.ranking import best_first, first_rows, top_k
@@ -85,7 +84,7 @@ def trend_top_items(
     engagement = conversion_weight(F.col("num_clicks"), F.col("num_saves"))
     return (
         explode_distinct_bigrams(attributed.where(is_converted()))
-        .transform(skew_join, trends, ["ngram"], "left_semi")
+        .join(F.broadcast(trends), "ngram", "left_semi")
         .groupBy("ngram", "item_id")
         .agg(
             F.count("clicked_at").alias("num_clicks"),
@@ -111,7 +110,7 @@ def trend_review_sample(
     identities = checkpoint(search_identities(spark, source_dir))
     members = checkpoint(
         explode_distinct_bigrams(identities)
-        .transform(skew_join, leading_bigrams(identities, num_trends), ["ngram"], "left_semi")
+        .join(F.broadcast(leading_bigrams(identities, num_trends)), "ngram", "left_semi")
         .select("ngram", "search_id", "text", "is_image_area")
     )
     lot = F.xxhash64(F.lit(seed), "ngram", "search_id")

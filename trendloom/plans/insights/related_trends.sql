@@ -13,7 +13,8 @@ WITH members AS (
     GROUP BY a.ngram, b.ngram, a.audience, b.audience
 )
 SELECT ngram,
-       row_number() OVER (PARTITION BY ngram ORDER BY jaccard DESC, related_ngram)::INT AS related_rank,
+       row_number() OVER (PARTITION BY ngram ORDER BY jaccard DESC, related_ngram)::INT
+           AS related_rank,
        * EXCLUDE (ngram)
 FROM pairs
 QUALIFY related_rank <= 5

@@ -11,7 +11,7 @@ from trendloom.functions.scores import is_converted
 from trendloom.functions.times import utc_date
 from trendloom.operators.phrases import daily_audiences, explode_distinct_bigrams
 from trendloom.operators.searches import within_days
-from trendloom.period import DAY, FIRST_DAY, LAST_DAY, date_range
+from trendloom.period import FIRST_DAY, LAST_DAY, date_range
 from trendloom.plans.history.tables import attributed_searches, clean_searches
 from trendloom.sources.scratch import checkpoint
 
@@ -94,7 +94,7 @@ def ngram_audience_forecast(
     if len(days) <= 2 * horizon:
         raise ValueError(f"forecasting {horizon} days needs more than {horizon} earlier ones")
     audience = {day: F.col(f"`{day}`") for day in days}
-    known = [audience[day] for day in days[:-horizon]]
+    known, ahead = [audience[day] for day in days[:-horizon]], days[-horizon:]
     series = checkpoint(
         daily_audiences(within_days(clean_searches(spark, source_dir), first_day, last_day))
         .groupBy("ngram")
@@ -112,7 +112,7 @@ def ngram_audience_forecast(
     errors = series.agg(*(backtest_error(*forecaster) for forecaster in forecasters)).first()
     _, best = min(zip(errors, forecasters))
 
-    actuals = F.create_map(*(part for day in days[-horizon:] for part in (F.lit(day), audience[day])))
+    actuals = F.map_from_arrays(F.lit(ahead), F.array([audience[day] for day in ahead]))
     return (
         series.withColumn("forecast_users", expected_level(known, *best))
         .select("*", F.explode(actuals).alias("forecast_date", "actual_users"))

@@ -7,13 +7,13 @@ import pandas as pd
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, Word2Vec
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.scores import image_factor, is_converted, row_weight
 from trendloom.functions.text import clean_tokens
 from trendloom.functions.times import utc_date
-from trendloom.operators.joins import skew_join
 from trendloom.operators.ordered import number_rows
 from trendloom.operators.sessions import assign_sessions, session_slot, span_bounds
 from trendloom.plans.history.tables import attributed_searches, clean_searches
@@ -63,14 +63,15 @@ def query_topics(
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
     # A user's words are a subset of the vocabulary, however much they search.
     documents = checkpoint(
-        skew_join(used, common, ["token"], "left_semi")
+        used.join(F.broadcast(common), "token", "left_semi")
         .groupBy("user_id")
         .agg(F.collect_list("token").alias("tokens"))
     )
     batch_share = min(1.0, max(0.05, USERS_PER_BATCH / documents.count()))
     lda = LDA(k=num_topics, maxIter=30, subsamplingRate=batch_share, learningOffset=4, seed=seed)
     # Fitting costs far more than the documents' size in bytes suggests, so use every core.
-    model = lda.fit(vectorizer.transform(documents.repartition(spark.sparkContext.defaultParallelism)))
+    documents = documents.repartition(spark.sparkContext.defaultParallelism)
+    model = lda.fit(vectorizer.transform(documents))
 
     words = F.split(F.lit(" ".join(vocabulary)), " ")
     top_words = F.array_join(F.transform("termIndices", lambda index: words[index]), " ")
@@ -96,45 +97,54 @@ def session_sentences(searches: DataFrame) -> DataFrame:
     """The ``tokens`` of each session's distinct texts in time order, long sessions in pieces."""
     session, order = ["user_id", "session_start"], ["started_at", "text"]
     texts = checkpoint(searches.groupBy("user_id", session_slot(), "text").agg(*span_bounds()))
-    in_order = F.sort_array(F.collect_list(F.struct("number", clean_tokens("text").alias("tokens"))))
+    in_order = F.sort_array(F.collect_list(F.struct("number", "tokens")))
     return (
         number_rows(assign_sessions(texts), session, order, "number")
+        .withColumn("tokens", clean_tokens("text"))
         .groupBy(*session, F.ceil(F.col("number") / SEARCHES_PER_SENTENCE))
         .agg(F.flatten(in_order["tokens"]).alias("tokens"))
         .select("tokens")
     )
 
 
-def nearest_neighbours(vectors: DataFrame, count: int) -> DataFrame:
-    """The ``count`` other tokens closest to each ``token`` by the cosine of its ``vector``.
+def nearest_neighbours(tokens: DataFrame, vocabulary: DataFrame, count: int) -> DataFrame:
+    """For each ``token``, the ``count`` other vocabulary tokens closest by cosine of ``vector``.
 
-    ``vectors`` must be of a model's bounded size: it is broadcast as one matrix, and each task
-    multiplies its share of the rows with it. The search is exact.
+    ``vocabulary`` must be of a model's bounded size. It is broadcast as one matrix, which each
+    task multiplies with its own tokens, so the search is exact. Zero vectors get no neighbours.
     """
-    spark = vectors.sparkSession
-    model = vectors.orderBy("token").toPandas()
-    matrix = np.stack(model["vector"]).astype(np.float32)
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    shared = spark.sparkContext.broadcast((model["token"].to_numpy(), matrix))
+
+    def directions(rows: pd.DataFrame) -> np.ndarray:
+        vectors = np.stack(rows["vector"].to_numpy()).astype(np.float32)
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    model = vocabulary.toPandas()
+    shared = tokens.sparkSession.sparkContext.broadcast((model["token"], directions(model)))
     count = min(count, len(model) - 1)
 
+    def closest(rows: pd.DataFrame, words: pd.Index, matrix: np.ndarray) -> pd.DataFrame:
+        cosines = (directions(rows) @ matrix.T).clip(-1, 1)
+        itself = words.get_indexer(rows["token"])
+        cosines[itself >= 0, itself[itself >= 0]] = -np.inf
+        best = np.argpartition(-cosines, range(count), axis=1)[:, :count]
+        return pd.DataFrame(
+            {
+                "token": rows["token"].to_numpy().repeat(count),
+                "neighbour_rank": np.tile(np.arange(1, count + 1), len(rows)),
+                "neighbour": words[best.ravel()],
+                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
+            }
+        )
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, directions = shared.value
-        for start in (start for batch in batches for start in batch["id"]):
-            own = np.arange(start, min(start + TOKENS_PER_PRODUCT, len(tokens)))
-            cosines = directions[own] @ directions.T
-            cosines[own - start, own] = -np.inf
-            closest = np.argsort(-cosines, axis=1)[:, :count]
-            yield pd.DataFrame(
-                {
-                    "token": tokens[own].repeat(count),
-                    "neighbour_rank": np.tile(np.arange(1, count + 1), len(own)),
-                    "neighbour": tokens[closest].ravel(),
-                    "similarity": np.take_along_axis(cosines, closest, 1).ravel().clip(-1, 1),
-                }
-            )
-
-    return spark.range(0, len(model), TOKENS_PER_PRODUCT).mapInPandas(search, NEIGHBOUR_SCHEMA)
+        names, matrix = shared.value
+        words = pd.Index(names)
+        for batch in batches:
+            for start in range(0, len(batch), TOKENS_PER_PRODUCT):
+                yield closest(batch[start : start + TOKENS_PER_PRODUCT], words, matrix)
+
+    has_direction = F.exists("vector", lambda coordinate: coordinate != 0)
+    return tokens.where(has_direction).mapInPandas(search, NEIGHBOUR_SCHEMA)
 
 
 def token_neighbours(
@@ -148,8 +158,9 @@ def token_neighbours(
 ) -> DataFrame:
     """Learn word vectors from search sessions, and list each token's closest ones as synonyms.
 
-    A token needs ``min_count`` occurrences to get a vector. That bar rises as far as it takes to
-    keep the model within ``vocabulary_size`` tokens.
+    Vectors are trained for the tokens with ``min_count`` occurrences, a bar that rises as far as
+    it takes to keep the model within ``vocabulary_size``. These are the words that a trend can be
+    merged into. Every rarer token is placed at the mean of the sessions in which it occurs.
     """
     sentences = checkpoint(session_sentences(clean_searches(spark, source_dir)))
     occurrences = sentences.select(F.explode("tokens").alias("token"))
@@ -162,6 +173,7 @@ def token_neighbours(
 
     learner = Word2Vec(
         inputCol="tokens",
+        outputCol="context",
         vectorSize=dimensions,
         minCount=min_count,
         numPartitions=spark.sparkContext.defaultParallelism,
@@ -169,9 +181,18 @@ def token_neighbours(
         stepSize=0.05,
         seed=seed,
     )
-    vectors = learner.fit(sentences).getVectors()
-    as_arrays = vectors.select("word", vector_to_array(F.col("vector"))).toDF("token", "vector")
-    return nearest_neighbours(as_arrays, num_neighbours)
+    model = learner.fit(sentences)
+    trained = model.getVectors().toDF("token", "vector")
+    placed = (
+        model.transform(sentences)
+        .select(F.explode("tokens").alias("token"), "context")
+        .join(F.broadcast(trained), "token", "left_anti")
+        .groupBy("token")
+        .agg(Summarizer.mean(F.col("context")).alias("vector"))
+    )
+    as_array = ["token", vector_to_array(F.col("vector")).alias("vector")]
+    every_token = trained.unionByName(placed).select(as_array)
+    return nearest_neighbours(every_token, trained.select(as_array), num_neighbours)
 
 
 def _most_frequent(rows: DataFrame, limit: int) -> DataFrame:

@@ -3,7 +3,8 @@ WITH seen AS (
     SELECT runs AS run, events.*
     FROM runs
     JOIN (FROM ${stream_clean_searches} UNION ALL BY NAME FROM ${clean_conversions}) AS events
-      ON created_at >= as_of - to_hours(CASE WHEN source IS NULL THEN hours ELSE conversion_hours END)
+      ON created_at
+         >= as_of - to_hours(CASE WHEN source IS NULL THEN hours ELSE conversion_hours END)
      AND (sees_future OR created_at < as_of)
      AND (sees_late OR arrived_at < as_of)
 ), credits AS (
@@ -19,8 +20,10 @@ WITH seen AS (
     GROUP BY run, search_id
 ), worded AS (
     SELECT *,
-           [w FOR w IN clean IF length(w) >= run.min_letters AND w NOT IN run.more_stop_words] AS used,
-           (clicks * run.per_click + saves * run.per_save) * pow(run.area_factor, area::INT) AS weight
+           [w FOR w IN clean IF length(w) >= run.min_letters AND w NOT IN run.more_stop_words]
+               AS used,
+           (clicks * run.per_click + saves * run.per_save) * pow(run.area_factor, area::INT)
+               AS weight
     FROM identities
     JOIN ${text_words} USING (text)
 ), scored AS (
@@ -32,7 +35,8 @@ WITH seen AS (
     FROM (SELECT *, unnest(range(1, len(used) - run.n + 2)) AS start FROM worded)
     GROUP BY run, ngram
 ), kept AS (
-    SELECT row_number() OVER (PARTITION BY run ORDER BY engagement_score DESC, ngram)::INT AS rank, *
+    SELECT row_number() OVER (PARTITION BY run ORDER BY engagement_score DESC, ngram)::INT AS rank,
+           *
     FROM scored
     QUALIFY rank <= run.k
 )

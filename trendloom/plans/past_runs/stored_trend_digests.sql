@@ -1,7 +1,8 @@
 -- An entry is null if one of its counts is.
 WITH shown AS ${top_display_rows}
 SELECT run_id, count(rank) AS num_entries,
-       concat(format(E'💅🏻 *Top {} Search Trends over the last {}*\n\n', top_k_display, lookback_label),
+       concat(format(E'💅🏻 *Top {} Search Trends over the last {}*\n\n',
+                     top_k_display, lookback_label),
               string_agg(entry, '' ORDER BY rank)) AS message
 FROM ${good_runs}
 LEFT JOIN ${shown_entries} USING (run_id)

@@ -45,7 +45,8 @@ def written_table_size(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = scratch_folder(spark)
     write_trends(unstored_trends(spark, source_dir), warehouse, DEFAULTS)
     stored = trend_table(spark, warehouse, DEFAULTS).read()
-    return stored.agg(F.lit(DEFAULTS.table_name).alias("table_name"), F.count("*").alias("num_rows"))
+    name = F.lit(DEFAULTS.table_name)
+    return stored.agg(name.alias("table_name"), F.count("*").alias("num_rows"))
 
 
 def reread_trends(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH tokens AS (
     SELECT token, count(DISTINCT user_id) AS num_users
-    FROM (SELECT user_id, unnest(clean) AS token FROM ${clean_searches} JOIN ${text_words} USING (text))
+    FROM ${clean_searches}
+    JOIN (SELECT text, unnest(clean) AS token FROM ${text_words}) USING (text)
     GROUP BY token
 )
 SELECT DISTINCT ON (rare.token)

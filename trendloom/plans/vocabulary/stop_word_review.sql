@@ -10,11 +10,13 @@ WITH uses AS (
     GROUP BY token, follower
 )
 SELECT token,
-       CASE WHEN token IN ${stop_words} THEN 'stop' WHEN length(token) < 3 THEN 'short' ELSE 'kept' END
-           AS treatment,
+       CASE WHEN token IN ${stop_words} THEN 'stop'
+            WHEN length(token) < 3 THEN 'short'
+            ELSE 'kept' END AS treatment,
        count(DISTINCT search_id) AS num_identities,
        count(DISTINCT search_id) FILTER (converted) / num_identities AS conversion_rate,
        next_entropy
 FROM uses
-LEFT JOIN (SELECT token, sum(p * log2(1 / p)) AS next_entropy FROM chances GROUP BY ALL) USING (token)
+LEFT JOIN (SELECT token, sum(p * log2(1 / p)) AS next_entropy FROM chances GROUP BY ALL)
+    USING (token)
 GROUP BY token, next_entropy

@@ -6,14 +6,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(path))
@@ -22,7 +23,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -32,8 +33,8 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is an error."""
-    file_system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    file_system, target = locate(spark, f"{folder}/{name}")
+    _, draft = locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendloom.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder on shared storage.
@@ -31,8 +33,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     Unlike ``DataFrame.checkpoint``, a table lets readers skip columns and tells the planner its
     true size. An inherited size estimate would be squared by every self-join of an iterative job,
-    until planning itself stalls.
+    until planning itself stalls. The table's folder, which this call creates, is removed when the
+    application ends.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder, mode="errorifexists")
+    file_system, own_folder = files.locate(spark, folder)
+    file_system.deleteOnExit(own_folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -17,19 +17,19 @@ class Feed:
     """How a job takes in the logs.
 
     Attributes:
-        files_per_batch: The most files that one batch reads from each log; all new ones if unset.
+        files_per_batch: The most files that one batch reads from each log, so that a backlog is
+            worked off in steps of bounded size.
         poll_interval: For example ``"1 minute"``, to keep running. If unset, the job ends once it
             has consumed the files that were there when it started.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     poll_interval: str | None = None
 
     def scan(self, spark: SparkSession, location: str, name: str) -> DataFrame:
         """A log as a stream, in its declared schema and after the same checks as a batch read."""
-        reader = spark.readStream.schema(scan_source(spark, location, name).schema)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        schema = scan_source(spark, location, name).schema
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         # The file source accepts a single file, and not only a folder, if it is given as a glob.
         return reader.parquet(f"{location}/{{{name}.parquet}}")
 

@@ -1,5 +1,6 @@
 WITH windowed AS (
-    SELECT *, time_bucket(INTERVAL 6 HOURS, created_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+    SELECT *, time_bucket(INTERVAL 6 HOURS, created_at) - to_hours(unnest([0, 6, 12, 18]))
+               AS window_start
     FROM ${clean_searches}
 )
 SELECT window_start, window_start + INTERVAL 24 HOURS AS window_end, ngram,
