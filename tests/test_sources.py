@@ -1,4 +1,3 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -37,10 +36,13 @@ def test_catalog_tables_without_load_stamps_give_the_same_trends(spark, example_
 
 def test_checkpoints_go_to_the_shared_folder(spark):
     files = checkpoint(spark.range(3)).inputFiles()
-    assert files and all(Path(shared_folder(spark)).name in file for file in files)
+    folder = shared_folder(spark).removeprefix("file:")
+    assert files and all(folder in file for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(named) == "hdfs:///shared"

@@ -23,16 +23,17 @@ MEDIAN_SHARES = (0.25, 0.5, 0.75)
 def least_squares(examples: DataFrame, predictors: list[str], target: str) -> DataFrame:
     """The coefficient of each predictor and of the intercept; no rows without examples.
 
-    One pass sums the products for the normal equations. If several fits tie, the one with the
-    smallest coefficients is returned.
+    One pass sums the products for the normal equations. If several fits tie, one is returned.
     """
     terms = [*(F.col(name).cast("double") for name in predictors), F.lit(1.0)]
     sums = F.array(*(F.array(*(F.sum(a * b) for b in [*terms, F.col(target)])) for a in terms))
     num_examples, equations = examples.agg(F.count("*"), sums).first()
     fit = []
     if num_examples:
-        equations = np.array(equations)
-        weights, *_ = np.linalg.lstsq(equations[:, :-1], equations[:, -1])
+        products, with_target = np.array(equations)[:, :-1], np.array(equations)[:, -1]
+        # Terms are brought to one scale first, or large counts would drown out the intercept.
+        norms = np.sqrt(np.maximum(products.diagonal(), 1))
+        weights = np.linalg.lstsq(products / np.outer(norms, norms), with_target / norms)[0] / norms
         fit = list(zip([*predictors, "intercept"], weights.tolist()))
     coefficients = examples.sparkSession.createDataFrame(fit, "term string, weight double")
     return coefficients.withColumn("num_examples", F.lit(num_examples).cast("long"))

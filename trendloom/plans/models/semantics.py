@@ -1,5 +1,6 @@
 """What words mean to users: style topics, and words that stand in for each other."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,10 @@ NEIGHBOUR_SCHEMA = "token string, neighbour_rank int, neighbour string, similari
 
 # Online LDA learns from a random batch of about this many users per iteration.
 USERS_PER_BATCH = 3000
+# Word2Vec passes over a small corpus several times, until it has seen about this many tokens.
+TRAINING_TOKENS = 3_000_000
 SEARCHES_PER_SENTENCE = 20
+# The rows of one matrix product in the neighbour search, which bounds a task's memory.
 TOKENS_PER_PRODUCT = 256
 
 
@@ -177,7 +181,7 @@ def token_neighbours(
         vectorSize=dimensions,
         minCount=min_count,
         numPartitions=spark.sparkContext.defaultParallelism,
-        maxIter=4,
+        maxIter=min(4, math.ceil(TRAINING_TOKENS / sum(counts))),
         stepSize=0.05,
         seed=seed,
     )

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendloom.operators.digest import format_trends, trend_digest
 from trendloom.operators.quality import check_not_null, check_range, check_unique, quality_gate
@@ -40,13 +39,11 @@ def unposted_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     return trend_digest(top_k(unstored_trends(spark, source_dir), DEFAULTS.top_k_display), DEFAULTS)
 
 
-def written_table_size(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the nightly table to a trial warehouse, and report its name and stored rows."""
+def written_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a trial warehouse holds after the nightly table is written to it without any test."""
     warehouse = scratch_folder(spark)
     write_trends(unstored_trends(spark, source_dir), warehouse, DEFAULTS)
-    stored = trend_table(spark, warehouse, DEFAULTS).read()
-    name = F.lit(DEFAULTS.table_name)
-    return stored.agg(name.alias("table_name"), F.count("*").alias("num_rows"))
+    return trend_table(spark, warehouse, DEFAULTS).read()
 
 
 def reread_trends(spark: SparkSession, source_dir: str) -> DataFrame:

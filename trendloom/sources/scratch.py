@@ -10,16 +10,16 @@ from trendloom.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's folder on shared storage.
+    """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a local session may go without ``spark.checkpoint.dir``; it gets a temporary folder.
+    Only a local session may go without one; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="trendloom-"))
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="trendloom-"))
     return context.getCheckpointDir()
 
 
