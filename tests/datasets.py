@@ -101,6 +101,7 @@ def _awkward_logs(rng: random.Random) -> Tables:
     users = [f"u{n}" for n in range(40)] + ["", "U1", "u2 ", "Staff", "staff", "ü", "😀", "～", None]
     items = [f"i{n}" for n in range(7)] + ["", "red dress", None]
     words = "red blue silk wool dress coat boots scarf the for xl y2k test décolleté".split()
+    # Misspellings made up for the test.
     typos = "dres drses dresss bress coats oat boot scraf".split()
     padding = ["", "", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}\n"]
     nudges = [timedelta(microseconds=n) for n in (0, 0, 0, 1, -1, 60_000_000)]

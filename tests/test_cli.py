@@ -23,6 +23,12 @@ def test_run_applies_settings_and_prints_the_digest(command, warehouse):
     )
 
 
+def test_the_view_follows_the_latest_run(spark, command, warehouse):
+    for as_of, num_rows in (("2024-01-31", 7), ("2024-02-01", 1)):
+        command(f"run --warehouse {warehouse} --as-of {as_of} --database default")
+        assert spark.table("default.trends_2grams_24h_top100").count() == num_rows
+
+
 def test_bad_settings_are_refused_before_anything_is_read(command, warehouse, monkeypatch):
     monkeypatch.delattr(cli, "build_session")
     with pytest.raises(SystemExit, match="2"):

@@ -14,11 +14,14 @@ from trendloom.plans.nightly.recovery import NightlyRuns
 from trendloom.plans.snapshots.daily import daily_snapshots
 from trendloom.session import build_session
 from trendloom.settings import TrendSettings
+from trendloom.sources.trend_tables import publish_view
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build, test and store one trend table, then post and print its digest."""
     result = run_trend_job(spark, args.sources, args.warehouse, args.as_of, args.settings)
+    if args.database:
+        publish_view(spark, args.warehouse, args.settings, args.database)
     print(result.digest.first().message)
     return 0
 
@@ -53,14 +56,15 @@ def freshness(spark: SparkSession, args: argparse.Namespace) -> int:
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per function above, with an option for each trend setting."""
     now = datetime.now(UTC)
-    sources, table, instant, nights, limits = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    sources, table, view, instant, nights, limits = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     sources.add_argument("--sources", required=True, help="a folder, or catalog:<database>")
     table.add_argument("--warehouse", required=True, help="the folder for tables and digests")
     for field in fields(TrendSettings):
         kind = {"nargs": "*"} if field.name == "stop_words" else {"type": field.type}
         table.add_argument(f"--{field.name.replace('_', '-')}", default=argparse.SUPPRESS, **kind)
+    view.add_argument("--database", help="also expose the table as a view in this database")
     instant.add_argument("--as-of", type=_instant, default=now, help="ISO time; default: now")
     nights.add_argument("--first-date", type=date.fromisoformat, required=True)
     nights.add_argument("--last-date", type=date.fromisoformat, default=now.date())
@@ -70,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trendloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
     for command, options in (
-        (run, [sources, table, instant]),
+        (run, [sources, table, view, instant]),
         (backfill, [sources, table, nights]),
         (catch_up, [sources, table, nights]),
         (freshness, [sources, instant, limits]),

@@ -91,7 +91,8 @@ class PhraseLedger:
         recredited = skew_join(old_rows, self.earliest.written_in(batch), PAIR, "left_semi")
         touched = new_rows.unionByName(recredited).select("search_id").distinct()
         rows = new_rows.unionByName(skew_join(old_rows, touched, ["search_id"], "left_semi"))
-        return collapse_searches(attribute(rows, self.earliest.read()))
+        earliest = self.earliest.lookup(rows.select(*PAIR).distinct())
+        return collapse_searches(attribute(rows, earliest))
 
     def _deltas(self, batch: int) -> DataFrame:
         """The change in each tally per phrase and converting user; a null user for the rest."""

@@ -1,6 +1,6 @@
 """Keeping the exclusion list right: what its entries do, and which accounts it may lack."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from trendloom.functions.times import shift, slot, utc_date
 from trendloom.operators.joins import skew_join
 from trendloom.operators.ordered import running_sum
 from trendloom.operators.searches import drop_anonymous, drop_undated, flag_listed
-from trendloom.period import HOUR
-from trendloom.sources.logs import read_events, read_exclusions, read_searches
+from trendloom.operators.trends import ranked_trends, seen_at
+from trendloom.period import HOUR, PERIOD_END
+from trendloom.settings import DEFAULTS, TrendSettings
+from trendloom.sources.logs import read_events, read_exclusions, read_logs, read_searches
 from trendloom.sources.schemas import SEARCH_LOGS
 from trendloom.sources.scratch import checkpoint
 
@@ -106,3 +108,25 @@ def suspect_users(
         .transform(flag_listed, read_exclusions(spark, source_dir))
         .select("user_id", "num_searches", "peak_minute", "peak_day_hours", "is_listed")
     )
+
+
+def suspect_user_impact(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: datetime = PERIOD_END,
+    settings: TrendSettings = DEFAULTS,
+) -> DataFrame:
+    """A run's list as it is and as it would be with all suspect users excluded.
+
+    One row per phrase on either list; rank and score are null on the list that lacks it.
+    """
+    logs = seen_at(read_logs(spark, source_dir), as_of, settings)
+    suspects = checkpoint(suspect_users(spark, source_dir).select("user_id"))
+
+    def standings(excluded: DataFrame) -> DataFrame:
+        listed = ranked_trends(logs._replace(excluded=excluded), settings)
+        return listed.select("ngram", "rank", "engagement_score")
+
+    stricter = standings(logs.excluded.union(suspects))
+    without_suspects = stricter.toDF("ngram", "rank_without_suspects", "score_without_suspects")
+    return standings(logs.excluded).join(without_suspects, "ngram", "full")

@@ -1,6 +1,7 @@
-"""Who stands behind a phrase: how broad, how satisfied and how like other audiences."""
+"""Who stands behind a phrase: how broad, satisfied and loyal they are, and how like others."""
 
 from collections.abc import Iterator
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -8,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.scores import has_conversions
+from trendloom.functions.times import utc_date
 from trendloom.operators.attribution import collapse_searches
 from trendloom.operators.phrases import explode_ngrams
 from trendloom.operators.ranking import first_rows
 from trendloom.operators.trends import leading_bigrams
-from trendloom.plans.history.tables import attributed_searches, search_identities
+from trendloom.period import LAST_DAY
+from trendloom.plans.history.tables import attributed_searches, clean_searches, search_identities
 from trendloom.settings import DEFAULTS
 from trendloom.sources.scratch import checkpoint
 
@@ -55,6 +58,33 @@ def unmet_demand(
     )
 
 
+def trend_retention(
+    spark: SparkSession,
+    source_dir: str,
+    last_day: date = LAST_DAY,
+    within_days: int = 7,
+    min_users: int = 10,
+) -> DataFrame:
+    """How many of a bigram's users search it again in the days after their first search of it.
+
+    This tells lasting demand from a passing fad. Users count only if all those days lie at or
+    before ``last_day``, so that recent phrases are not made to look worse than old ones.
+    """
+    # A user has at most one date per calendar day.
+    first_day, second_day = (F.get(F.sort_array("days"), index) for index in (0, 1))
+    returns = F.datediff(second_day, first_day) <= within_days
+    return (
+        explode_ngrams(clean_searches(spark, source_dir))
+        .groupBy("ngram", "user_id")
+        .agg(F.collect_set(utc_date("created_at")).alias("days"))
+        .where(F.date_add(first_day, within_days) <= last_day)
+        .groupBy("ngram")
+        .agg(F.count("*").alias("num_users"), F.count_if(returns).alias("num_returning_users"))
+        .where(F.col("num_users") >= min_users)
+        .withColumn("return_rate", F.col("num_returning_users") / F.col("num_users"))
+    )
+
+
 def overlap_counts(memberships: DataFrame, num_trends: int) -> DataFrame:
     """The ``shared_users`` of each two trends, from rows of ``user_id`` and a trend's ``rank``.
 

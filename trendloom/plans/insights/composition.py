@@ -1,4 +1,4 @@
-"""What a score is made of: kinds of search, weights, items and individual searches."""
+"""What a score is made of: kinds of search, weights, users, items and individual searches."""
 
 from collections.abc import Sequence
 from itertools import product
@@ -6,7 +6,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.scores import conversion_weight, is_converted, phrase_score
+from trendloom.functions.scores import (
+    conversion_weight,
+    has_conversions,
+    is_converted,
+    phrase_score,
+)
 from trendloom.operators.attribution import collapse_searches
 from trendloom.operators.ordered import number_rows
 from trendloom.operators.phrases import explode_distinct_bigrams, explode_ngrams
@@ -75,6 +80,30 @@ def weight_sensitivity(
     )
 
 
+def trend_rank_stability(
+    spark: SparkSession, source_dir: str, num_shown: int = DEFAULTS.top_k_display
+) -> DataFrame:
+    """How surely each bigram belongs among the best, judged on 64 random halves of the users.
+
+    One row per bigram that is among the ``num_shown`` best of some half. ``shown_share`` is the
+    share of halves in which it is: near 1 for a real trend, low for one that hangs on a few users.
+    """
+    # Each of the 64 hex digits of a user's hash tosses the coin for one half.
+    digits = F.split(F.sha2("user_id", 256), "")
+    return (
+        explode_ngrams(search_identities(spark, source_dir).where(has_conversions()))
+        .groupBy("ngram", "user_id")
+        .agg(F.sum("engagement_weight").alias("weight"))
+        .select("ngram", "weight", F.posexplode(digits).alias("half", "digit"))
+        .where(F.col("digit") < "8")
+        .groupBy("half", "ngram")
+        .agg((F.sum("weight") * F.count("*")).alias("engagement_score"))
+        .transform(top_k, num_shown, ["half"])
+        .groupBy("ngram")
+        .agg((F.count("*") / 64).alias("shown_share"), F.min("rank").alias("best_rank"))
+    )
+
+
 def trend_top_items(
     spark: SparkSession, source_dir: str, num_trends: int = DEFAULTS.top_k, num_items: int = 5
 ) -> DataFrame:

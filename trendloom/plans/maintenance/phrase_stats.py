@@ -16,7 +16,8 @@ def merge_arrivals(ledger: PhraseLedger, logs: Logs) -> None:
     """Merge the rows that were loaded after all those the ledger holds.
 
     A batch is numbered by the latest load stamp in it, in epoch microseconds. That tells the next
-    run where to go on, and lets it finish an interrupted batch with the very same rows.
+    run where to go on, and lets it finish an interrupted batch with the very same rows. The
+    loader must therefore make rows visible in the order of their stamps.
     """
 
     def unmerged() -> Logs:

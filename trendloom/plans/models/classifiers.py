@@ -20,13 +20,13 @@ from trendloom.sources.logs import read_events, read_exclusions
 from trendloom.sources.schemas import EVENT_LOGS, SEARCH_LOGS
 from trendloom.sources.scratch import checkpoint, scratch_folder
 
-NUM_FEATURES = 2**16
-WORD_BUCKETS = 2**14
+WORDING_FEATURES = 2**16
+ACCOUNT_FEATURES = 2**14
 # A habit is described by which of these shares of a user's events it exceeds.
 HABIT_LEVELS = (0.0, 0.1, 0.25, 0.5)
 
 
-def fit_classifier(examples: DataFrame, shrinkage: float) -> PipelineModel:
+def fit_classifier(examples: DataFrame, num_features: int, shrinkage: float) -> PipelineModel:
     """Fit a logistic regression of ``label`` on the presence of each of the hashed ``terms``.
 
     Rows count by their ``weight``. ``shrinkage`` is the precision of a normal prior on every
@@ -41,7 +41,7 @@ def fit_classifier(examples: DataFrame, shrinkage: float) -> PipelineModel:
     examples = examples.select(prior.columns).unionByName(prior)
     total_weight = examples.agg(F.sum("weight")).first()[0]
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features, binary=True),
         LogisticRegression(
             weightCol="weight",
             regParam=shrinkage / total_weight,
@@ -82,7 +82,7 @@ def conversion_propensity(
         .where(F.col("weight") > 0)
     )
     model_path = model_path or scratch_folder(spark)
-    fit_classifier(examples, shrinkage=20).save(model_path)
+    fit_classifier(examples, WORDING_FEATURES, shrinkage=20).save(model_path)
 
     scored = PipelineModel.load(model_path).transform(outcomes.where("is_held_out"))
     return scored.select("text", "is_image_area", searches, converted, _chance("probability"))
@@ -107,7 +107,7 @@ def account_profiles(events: DataFrame) -> DataFrame:
         events.where(F.col("source").isin(*SEARCH_LOGS))
         .select("user_id", F.explode_outer(clean_tokens(normalize("text"))).alias("token"))
         .groupBy("user_id")
-        .agg(token_buckets("token", WORD_BUCKETS).cast("array<string>").alias("words"))
+        .agg(token_buckets("token", ACCOUNT_FEATURES).cast("array<string>").alias("words"))
     )
     terms = F.concat("habits", "words").alias("terms")
     return habits.join(wording, "user_id").select("user_id", terms)
@@ -128,7 +128,7 @@ def exclusion_lookalikes(spark: SparkSession, source_dir: str, folds: int = 3) -
 
     def score(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold
-        model = fit_classifier(users.where(~in_fold), shrinkage=3)
+        model = fit_classifier(users.where(~in_fold), ACCOUNT_FEATURES, shrinkage=3)
         scored = model.transform(users.where(in_fold))
         return scored.select("user_id", "is_listed", _chance("score"))
 

@@ -8,7 +8,7 @@ from trendloom.operators.digest import trend_digests
 from trendloom.operators.joins import skew_join
 from trendloom.operators.quality import check_not_null
 from trendloom.operators.ranking import best_first, first_rows
-from trendloom.plans.past_runs.validation import good_runs
+from trendloom.plans.past_runs.validation import RUN_ORDER, good_runs
 from trendloom.settings import DEFAULTS
 from trendloom.sources.logs import scan_source
 from trendloom.sources.outbox import Outbox
@@ -62,7 +62,7 @@ def publish_current_tables(
     winners = (
         good_runs(scan_source(spark, source_dir, "trend_runs"), stored)
         .groupBy("table_name")
-        .agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
+        .agg(F.max_by("run_id", F.struct(*RUN_ORDER)).alias("run_id"))
     )
     published = current_tables(spark, warehouse or scratch_folder(spark))
     published.replace(skew_join(stored, winners, ["run_id"]))

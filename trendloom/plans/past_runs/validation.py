@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.wording import lookback_label
+from trendloom.operators.joins import skew_join
+from trendloom.operators.ordered import previous_value
 from trendloom.operators.quality import failed_tests, quality_gate
 from trendloom.settings import DEFAULTS, RUN_SETTINGS, TABLE_NAME_FORMAT
 from trendloom.sources.logs import scan_source
 
 # The status code of a run that finished without an error.
 SUCCEEDED = 10
+# Run ids are not reliably in time order, so they only break ties.
+RUN_ORDER = ("started_at", "run_id")
 
 
 def resolve_settings(runs: DataFrame) -> DataFrame:
@@ -53,3 +57,34 @@ def trend_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 def trend_test_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """The phrases behind each failed test, as a worklist for repairing damaged tables."""
     return failed_tests(scan_source(spark, source_dir, "stored_trends"), ["run_id"])
+
+
+def stored_run_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many phrases each good run added, kept and dropped against the good run it replaced.
+
+    A table can pass every test and still be wrong, say after a log stalled. A ``turnover`` near 1,
+    the share of the two runs' phrases that only one of them has, points to such a run.
+    """
+    stored = scan_source(spark, source_dir, "stored_trends")
+    runs = good_runs(scan_source(spark, source_dir, "trend_runs"), stored)
+    successions = (
+        previous_value(runs, F.col("run_id"), ["table_name"], RUN_ORDER, "previous_run_id")
+        .where(F.col("previous_run_id").isNotNull())
+        .select("table_name", "run_id", "previous_run_id")
+    )
+    both_runs = successions.withColumn("stored_by", F.explode(F.array("run_id", "previous_run_id")))
+    is_own = F.col("stored_by") == F.col("run_id")
+    in_new, in_old = F.col("in_new"), F.col("in_old")
+    changes = (
+        skew_join(stored.withColumnRenamed("run_id", "stored_by"), both_runs, ["stored_by"])
+        .groupBy("run_id", "ngram")
+        .agg(F.bool_or(is_own).alias("in_new"), F.bool_or(~is_own).alias("in_old"))
+        .groupBy("run_id")
+        .agg(
+            F.count_if(~in_old).alias("num_added"),
+            F.count_if(in_new & in_old).alias("num_kept"),
+            F.count_if(~in_new).alias("num_dropped"),
+            F.avg((in_new != in_old).cast("int")).alias("turnover"),
+        )
+    )
+    return successions.join(changes, "run_id", "left").fillna(0)

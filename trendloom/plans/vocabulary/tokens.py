@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from trendloom.functions.scores import has_conversions
 from trendloom.functions.text import clean_tokens, tokenize
 from trendloom.operators.joins import skew_join
+from trendloom.operators.trends import leading_bigrams, phrase_scores
 from trendloom.plans.history.tables import clean_searches, search_identities
 from trendloom.settings import DEFAULTS, TrendSettings
+from trendloom.sources.schemas import SCORED_COLUMNS
 from trendloom.sources.scratch import checkpoint
 
 # Stands for any one letter in an edit pattern. Tokens hold only a-z.
@@ -104,6 +106,34 @@ def spelling_variants(
     )
 
 
+def spelling_corrected_trends(
+    spark: SparkSession, source_dir: str, num_trends: int = DEFAULTS.top_k
+) -> DataFrame:
+    """The leading bigrams once misspellings count for the word that was meant.
+
+    ``score_as_typed`` is the score without corrections; null if nobody spelt the bigram right.
+    """
+    identities = checkpoint(search_identities(spark, source_dir))
+    word = F.coalesce("correction", "token").alias("word")
+    in_text_order = F.sort_array(F.collect_list(F.struct("offset", word)))
+    # Each distinct text is corrected once, and a group holds only the tokens of that text.
+    corrected_texts = (
+        identities.select("text")
+        .distinct()
+        .select("text", F.posexplode(clean_tokens("text")).alias("offset", "token"))
+        .transform(skew_join, spelling_variants(spark, source_dir), ["token"], "left")
+        .groupBy("text")
+        .agg(F.array_join(in_text_order["word"], " ").alias("corrected"))
+    )
+    corrected = skew_join(identities, corrected_texts, ["text"])
+    as_typed = phrase_scores(identities).select("ngram", "engagement_score")
+    return (
+        leading_bigrams(corrected.withColumn("text", F.col("corrected")), num_trends)
+        .join(as_typed.toDF("ngram", "score_as_typed"), "ngram", "left")
+        .select("rank", *SCORED_COLUMNS, "score_as_typed")
+    )
+
+
 def _edit_patterns(tokens: DataFrame, *patterns: Column) -> DataFrame:
     """One row per token, ``offset`` into it and given ``pattern``."""
     offsets = tokens.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("token"))))

@@ -53,6 +53,7 @@ class TrendSettings:
                 raise ValueError(f"{name} must be a finite number, not {value!r}")
         if isinstance(self.stop_words, str):
             raise ValueError("stop_words must be a sequence of words, not one string")
+        object.__setattr__(self, "stop_words", tuple(sorted(set(self.stop_words))))
 
     def _require_integer(self, name: str, at_least: int) -> None:
         value = getattr(self, name)

@@ -15,9 +15,14 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder; none if it does not exist."""
     file_system, path = locate(spark, folder)
-    if not file_system.exists(path):
+    statuses = file_system.listStatus(path) if file_system.exists(path) else []
+    if not statuses:
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    # Fetched as one string, "{parent/a,parent/b}", since each entry would cost calls into the JVM.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    listing = apache.commons.lang3.ArrayUtils.toString(paths)
+    names = (entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:])
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

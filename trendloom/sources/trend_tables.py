@@ -29,6 +29,16 @@ def write_trends(
     return table.path
 
 
+def publish_view(
+    spark: SparkSession, warehouse: str, settings: TrendSettings, database: str
+) -> None:
+    """Point a catalog view of the table's name at its present rows, for readers who use SQL."""
+    table = trend_table(spark, warehouse, settings)
+    (folder,) = table.folders()
+    path = f"{table.path}/{folder}".replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{settings.table_name} AS TABLE parquet.`{path}`")
+
+
 def read_trends(spark: SparkSession, warehouse: str, settings: TrendSettings) -> DataFrame:
     """Read a trend table back. A missing, null or wrongly typed field fails the query."""
     table = trend_table(spark, warehouse, settings)

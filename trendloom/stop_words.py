@@ -1,19 +1,14 @@
 """Words that say nothing about which product a user wants."""
 
-# English function words.
-FUNCTION_WORDS = """
-    a about am an and are as at be because been being both but by did do does doing during for
-    from had has have having he her hers him his how i if in into is it its just me my myself of
-    off on onto or our ours ourselves out over she so such than that the their them then these
-    they this those through to under was we were what when where which while who why with you
-    your yours
-""".split()
-
-# Generic shopping terms and audiences.
-RETAIL_WORDS = """
-    accessories apparel baby boy boys buy cheap clothes clothing collection discount fashion
-    female find fit free get girl girls item items kids look looking male men mens new online
-    outfit price product sale shipping shop size store style toddler unisex wear women womens
-""".split()
-
-STOP_WORDS = (*FUNCTION_WORDS, *RETAIL_WORDS)
+# English function words and generic shopping terms, in alphabetical order.
+STOP_WORDS = tuple(
+    """
+    a about accessories am an and apparel are as at baby be because been being both boy boys but
+    buy by cheap clothes clothing collection did discount do does doing during fashion female find
+    fit for free from get girl girls had has have having he her hers him his how i if in into is
+    it item items its just kids look looking male me men mens my myself new of off on online onto
+    or our ours ourselves out outfit over price product sale she shipping shop size so store style
+    such than that the their them then these they this those through to toddler under unisex was
+    we wear were what when where which while who why with women womens you your yours
+    """.split()
+)
