@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows
 from tests.datasets import ago
 from trendloom.functions.text import WHITE_SPACE, clean_tokens, ngrams, normalize, tokenize
-from trendloom.functions.times import (
-    MICROSECOND,
-    instants_between,
-    next_instant,
-    shift,
-    utc_date,
-)
+from trendloom.functions.times import MICROSECOND, next_run_time, run_numbers, shift, utc_date
 from trendloom.functions.wording import digest_entry, lookback_label
 from trendloom.period import DAY, HOUR, Cadence
 from trendloom.sources.schemas import TREND_SCHEMA
@@ -70,16 +64,15 @@ def test_shift_ignores_daylight_saving(value_of):
 
 @pytest.mark.parametrize(
     "after, until, expected",
-    [(12, 0, [6, 0]), (99, -99, [12, 6, 0]), (11, 7, []), (0, -9, []), (99, 13, [])],
+    [(12, 0, [1, 2]), (99, -99, [0, 1, 2]), (11, 7, []), (0, -9, []), (99, 13, [])],
 )
-def test_instants_between_exclude_the_start_and_include_the_end(value_of, after, until, expected):
-    found = value_of(instants_between(EVERY_SIX_HOURS, F.lit(ago(after)), F.lit(ago(until))))
-    assert found == [ago(hours) for hours in expected]
+def test_run_numbers_exclude_the_start_and_include_the_end(value_of, after, until, expected):
+    assert value_of(run_numbers(EVERY_SIX_HOURS, F.lit(ago(after)), F.lit(ago(until)))) == expected
 
 
 @pytest.mark.parametrize("age, expected", [(99, ago(12)), (6, ago(6)), (5.9, ago(0)), (-1, None)])
-def test_next_instant(value_of, age, expected):
-    assert value_of(next_instant(EVERY_SIX_HOURS, F.lit(ago(age)))) == expected
+def test_next_run_time(value_of, age, expected):
+    assert value_of(next_run_time(EVERY_SIX_HOURS, F.lit(ago(age)))) == expected
 
 
 @pytest.mark.parametrize(

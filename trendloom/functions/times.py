@@ -33,26 +33,27 @@ def shift(instant: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + by // MICROSECOND)
 
 
-def instants(cadence: Cadence) -> Column:
-    """An array of all the instants of a cadence."""
-    return instants_between(cadence, F.lit(cadence.first - MICROSECOND), F.lit(cadence.last))
+def run_time(cadence: Cadence, number: Column) -> Column:
+    """The instant of a cadence's run with this number, counting from 0."""
+    offset = number * (cadence.every // MICROSECOND)
+    return F.timestamp_micros(F.unix_micros(F.lit(cadence.first)) + offset)
+
+
+def run_times(cadence: Cadence) -> Column:
+    """An array of the instants of all the runs of a cadence."""
+    numbers = run_numbers(cadence, F.lit(cadence.first - MICROSECOND), F.lit(cadence.last))
+    return F.transform(numbers, lambda number: run_time(cadence, number))
 
 
-def instants_between(cadence: Cadence, after: Column, until: Column) -> Column:
-    """An array of the cadence's instants in ``(after, until]``."""
+def run_numbers(cadence: Cadence, after: Column, until: Column) -> Column:
+    """An array of the numbers of the cadence's runs in ``(after, until]``."""
     first = F.greatest(slot(after, cadence.every, cadence.first) + 1, F.lit(0))
     last = slot(F.least(until, F.lit(cadence.last)), cadence.every, cadence.first)
-    numbers = F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
-    return F.transform(numbers, lambda number: _nth_instant(cadence, number))
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
 
-def next_instant(cadence: Cadence, instant: Column | str) -> Column:
-    """The first instant of a cadence at or after the given one; null if the cadence has ended."""
+def next_run_time(cadence: Cadence, instant: Column | str) -> Column:
+    """The cadence's first run at or after an instant; null if the cadence has ended by then."""
     number = slot(shift(instant, -MICROSECOND), cadence.every, cadence.first) + 1
-    upcoming = _nth_instant(cadence, F.greatest(number, F.lit(0)))
+    upcoming = run_time(cadence, F.greatest(number, F.lit(0)))
     return F.when(upcoming <= cadence.last, upcoming)
-
-
-def _nth_instant(cadence: Cadence, number: Column) -> Column:
-    offset = number * (cadence.every // MICROSECOND)
-    return F.timestamp_micros(F.unix_micros(F.lit(cadence.first)) + offset)

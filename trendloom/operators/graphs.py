@@ -122,6 +122,7 @@ def hops_to_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     """
     distances = checkpoint(targets.select("node", F.lit(0).cast("long").alias("hops")))
     links = links.select(*ENDS, F.lit(1).cast("long").alias("length"))
+    num_links = links.count()
     for passes_done in count():
         # Distances up to the number of passes are final, so the links of those nodes can go.
         settled = distances.where(F.col("hops") <= passes_done).toDF("src", "hops")
@@ -138,7 +139,8 @@ def hops_to_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
         distances = relaxed.select("node", "hops")
         if relaxed.where(~F.col("is_unchanged")).isEmpty():
             break
-        links = _skip_single_exits(links)
+        # Links in a closed cycle would double in length for ever. No shortest path is that long.
+        links = _skip_single_exits(links).where(F.col("length") <= num_links)
     return distances
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.text import normalize, trim
-from trendloom.functions.times import instants_between, shift
+from trendloom.functions.times import run_numbers, run_time, shift
 from trendloom.operators.joins import skew_join
 from trendloom.period import DAY, HOUR, Cadence, as_utc, midnight
 
@@ -85,5 +85,6 @@ def assign_to_runs(rows: DataFrame, hours: int, runs: Cadence) -> DataFrame:
     """Repeat each row for every run ``as_of`` whose window ``[as_of - hours, as_of)`` holds it."""
     created_at = F.col("created_at")
     in_reach = within_lookback(rows, hours, runs.first).where(created_at < runs.last)
-    seen_by = instants_between(runs, after=created_at, until=shift(created_at, hours * HOUR))
-    return in_reach.withColumn("as_of", F.explode(seen_by))
+    seen_by = run_numbers(runs, after=created_at, until=shift(created_at, hours * HOUR))
+    copies = in_reach.withColumn("run", F.explode(seen_by))
+    return copies.withColumn("as_of", run_time(runs, F.col("run"))).drop("run")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from trendloom.operators.attribution import attribute, collapse_searches, earliest_conversions
 from trendloom.operators.phrases import explode_ngrams
@@ -37,10 +37,9 @@ def seen_by_runs(logs: Logs, runs: Cadence, settings: TrendSettings = DEFAULTS)
     )
 
 
-def credited_searches(logs: Logs, by: Sequence[str] = ()) -> DataFrame:
+def credited_searches(logs: Logs) -> DataFrame:
     """Every clean search row with the click-out and the save that it earned."""
-    searches = clean(logs.searches, logs.excluded)
-    return attribute(searches, earliest_conversions(logs.conversions, by), by)
+    return attribute(clean(logs.searches, logs.excluded), earliest_conversions(logs.conversions))
 
 
 def phrase_scores(
@@ -52,12 +51,11 @@ def phrase_scores(
 
 
 def ranked_trends(
-    logs: Logs, settings: TrendSettings = DEFAULTS, by: Sequence[str] = ()
+    credited: DataFrame, settings: TrendSettings = DEFAULTS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The trend table with ``rank`` over all given rows, or one table per value of ``by``."""
+    """The trend table of some credited searches with ``rank``, or one table per value of ``by``."""
     return (
-        credited_searches(logs, by)
-        .transform(collapse_searches, by)
+        collapse_searches(credited, by)
         .transform(phrase_scores, settings, by)
         .transform(top_k, settings.top_k, by)
         .transform(normalize_scores, by)
@@ -66,10 +64,27 @@ def ranked_trends(
 
 def trending_ngrams(logs: Logs, as_of: datetime, settings: TrendSettings = DEFAULTS) -> DataFrame:
     """The phrases that drew most engagement in the window before ``as_of``, best first."""
-    trends = ranked_trends(seen_at(logs, as_of, settings), settings)
+    trends = ranked_trends(credited_searches(seen_at(logs, as_of, settings)), settings)
     return trends.orderBy("rank").select(*TREND_COLUMNS)
 
 
+def replayed_trends(
+    logs: Logs, runs: Cadence, settings: TrendSettings = DEFAULTS, visible: Column | None = None
+) -> DataFrame:
+    """The ranked table of each of several past runs, keyed by ``as_of``.
+
+    Searches are cleaned once and only then copied to their runs. ``visible`` can further limit
+    what a run sees, by a condition on a log row and ``as_of``.
+    """
+    cleaned = logs._replace(searches=clean(logs.searches, logs.excluded))
+    seen = seen_by_runs(cleaned, runs, settings)
+    if visible is not None:
+        seen = seen.where(visible)
+    run = ["as_of"]
+    credited = attribute(seen.searches, earliest_conversions(seen.conversions, run), run)
+    return ranked_trends(credited, settings, run)
+
+
 def leading_bigrams(identities: DataFrame, count: int = DEFAULTS.top_k) -> DataFrame:
     """The ``count`` best-scoring bigrams with their ``rank``: few enough to broadcast."""
     return top_k(phrase_scores(identities), count)

@@ -10,7 +10,7 @@ from trendloom.functions.times import shift, slot, utc_date
 from trendloom.operators.joins import skew_join
 from trendloom.operators.ordered import running_sum
 from trendloom.operators.searches import drop_anonymous, drop_undated, flag_listed
-from trendloom.operators.trends import ranked_trends, seen_at
+from trendloom.operators.trends import credited_searches, ranked_trends, seen_at
 from trendloom.period import HOUR, PERIOD_END
 from trendloom.settings import DEFAULTS, TrendSettings
 from trendloom.sources.logs import read_events, read_exclusions, read_logs, read_searches
@@ -124,7 +124,7 @@ def suspect_user_impact(
     suspects = checkpoint(suspect_users(spark, source_dir).select("user_id"))
 
     def standings(excluded: DataFrame) -> DataFrame:
-        listed = ranked_trends(logs._replace(excluded=excluded), settings)
+        listed = ranked_trends(credited_searches(logs._replace(excluded=excluded)), settings)
         return listed.select("ngram", "rank", "engagement_score")
 
     stricter = standings(logs.excluded.union(suspects))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendloom.functions.times import elapsed, instants, next_instant, utc_date
+from trendloom.functions.times import elapsed, next_run_time, run_times, utc_date
 from trendloom.operators.joins import skew_join
 from trendloom.operators.ordered import running_sum
 from trendloom.operators.searches import drop_undated
@@ -59,7 +59,7 @@ def freshness_history(
     newly_loaded = (
         read_events(spark, source_dir)
         .where(F.col("arrived_at") <= checks.last)
-        .groupBy("source", next_instant(checks, "arrived_at").alias("checked_at"))
+        .groupBy("source", next_run_time(checks, "arrived_at").alias("checked_at"))
         .agg(F.count("*").alias("rows"), F.max("created_at").alias("newest"))
     )
     # One row per check is left in each window partition.
@@ -113,4 +113,4 @@ def arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
 def _every_check(spark: SparkSession, checks: Cadence) -> DataFrame:
     """One row per log and check time, so that a silent log is reported too."""
     logs = spark.range(1).select(F.explode(F.lit(list(EVENT_LOGS))).alias("source"))
-    return logs.withColumn("checked_at", F.explode(instants(checks)))
+    return logs.withColumn("checked_at", F.explode(run_times(checks)))

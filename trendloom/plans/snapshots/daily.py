@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.times import utc_date
 from trendloom.operators.quality import require_quality
-from trendloom.operators.trends import ranked_trends, seen_by_runs
+from trendloom.operators.trends import replayed_trends
 from trendloom.period import (
     FIRST_NIGHT,
     HOUR,
@@ -36,11 +36,10 @@ def snapshots(
 
     Without ``late_rows`` a run sees only what had been loaded by its midnight.
     """
-    seen = seen_by_runs(logs, Cadence.nightly(min(nights), max(nights)), settings)
-    seen = seen.where(F.col("as_of").isin([midnight(night) for night in nights]))
+    visible = F.col("as_of").isin([midnight(night) for night in nights])
     if not late_rows:
-        seen = seen.where(F.col("arrived_at") < F.col("as_of"))
-    ranked = ranked_trends(seen, settings, by=["as_of"])
+        visible &= F.col("arrived_at") < F.col("as_of")
+    ranked = replayed_trends(logs, Cadence.nightly(min(nights), max(nights)), settings, visible)
     return ranked.select(utc_date("as_of").alias("as_of_date"), "rank", *TREND_COLUMNS)
 
 
@@ -81,5 +80,5 @@ def intraday_trends(
     settings: TrendSettings = TOP_TEN,
 ) -> DataFrame:
     """The best phrases of the trailing window at several times of each day."""
-    seen = seen_by_runs(read_logs(spark, source_dir), runs, settings)
-    return ranked_trends(seen, settings, by=["as_of"]).select("as_of", "rank", *SCORED_COLUMNS)
+    ranked = replayed_trends(read_logs(spark, source_dir), runs, settings)
+    return ranked.select("as_of", "rank", *SCORED_COLUMNS)
