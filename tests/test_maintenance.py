@@ -1,5 +1,6 @@
 """Reruns and restarts of the jobs that keep stored tables current."""
 
+import re
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from trendloom.plans.maintenance.conversions import merge_first_conversions
 from trendloom.plans.maintenance.landing import (
     event_table,
     land_event_logs,
+    landed_trends,
     purge_excluded_users,
     quarantine_table,
 )
@@ -37,6 +39,20 @@ def test_landing_twice_stores_every_row_once_and_unchanged(spark, awkward_dir, w
     assert event_table(spark, warehouse).read().where("created_at IS NULL").isEmpty()
 
 
+def test_landing_some_days_leaves_the_others_alone(spark, tmp_path, warehouse):
+    saves = [conversion(1, "u", "i"), conversion(30, "u", "i")]
+    land_event_logs(spark, write_sources(tmp_path, saved=saves), warehouse)
+    source_dir = write_sources(tmp_path, saved=saves)
+    summary = land_event_logs(spark, source_dir, warehouse, days=[date(2024, 1, 30)])
+    assert rows(summary.select(F.day("event_date"), "num_rows")) == [(29, 1), (30, 2)]
+
+
+def test_trends_from_the_landed_copy_open_only_recent_days(spark, example_dir, warehouse, capsys):
+    landed_trends(spark, example_dir, warehouse).explain("formatted")
+    pruning = re.findall(r"PartitionFilters: .*event_date#\d+ >= ([\d-]+)", capsys.readouterr().out)
+    assert sorted(pruning) == ["2024-01-29", "2024-01-30"]
+
+
 def test_purge_keeps_all_other_rows_and_finds_nothing_the_second_time(spark, tmp_path, warehouse):
     source_dir = write_sources(
         tmp_path,
@@ -49,7 +65,11 @@ def test_purge_keeps_all_other_rows_and_finds_nothing_the_second_time(spark, tmp
     assert_matches_sql(report, source_dir, "purge_excluded_users")
     others = query(source_dir, f"{LANDED_ROWS} WHERE user_id IS DISTINCT FROM 'ux'")
     assert_same(landed(spark, warehouse), others)
-    assert len(event_table(spark, warehouse).superseded_folders()) == 2
+    for table in (event_table(spark, warehouse), quarantine_table(spark, warehouse)):
+        on_disk = spark.read.option("recursiveFileLookup", True).parquet(table.path)
+        folder = F.regexp_extract("_metadata.file_path", "file:(.*)/", 1)
+        holding_purged_rows = on_disk.where("user_id = 'ux'").select(folder).distinct()
+        assert [path for (path,) in rows(holding_purged_rows)] == table.superseded_folders()
 
     again = purge_excluded_users(spark, source_dir, warehouse)
     assert again.agg(F.sum("rows_removed"), F.sum("rows_kept")).first() == (0, others.num_rows)

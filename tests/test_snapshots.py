@@ -3,7 +3,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same, rows
-from tests.datasets import conversion, search, write_sources
+from tests.datasets import ago, conversion, search, write_sources
 from trendloom.plans.snapshots.changes import restate_late_snapshots
 from trendloom.plans.snapshots.daily import daily_snapshots
 from trendloom.plans.snapshots.spells import trend_rank_history
@@ -43,6 +43,10 @@ def test_restating_rewrites_only_the_nights_with_late_rows(spark, tmp_path, ware
     assert superseded.endswith("as_of_date=2024-01-27")
     assert rows(restate_late_snapshots(spark, source_dir, warehouse)) == []
 
+    version = history.last_version()
+    assert rows(restate_late_snapshots(spark, source_dir, warehouse, restated_at=ago(50))) == []
+    assert history.last_version() == version
+
 
 def test_spells_can_be_merged_in_several_runs_and_twice(spark, awkward_dir, warehouse):
     for last_date in (january(24), january(31), january(31), january(28)):

@@ -74,11 +74,17 @@ def test_upserts_and_deletes_with_and_without_folding(spark, warehouse, max_load
     assert len(table.changes.folders()) <= max_loads
 
 
-def test_a_second_writer_of_the_same_version_fails(spark, warehouse):
-    files.create_text(spark, warehouse, "1.json", "first")
+def test_the_slower_of_two_overlapping_writers_fails(spark, table):
     with pytest.raises(FileExistsError):
-        files.create_text(spark, warehouse, "1.json", "second")
-    assert files.read_text(spark, f"{warehouse}/1.json") == "first"
+        table.replace(spark.range(3), check=lambda _: table.append(spark.range(1)))
+    assert rows(table.read()) == [(0,)]
+
+
+def test_listing_copes_with_commas_and_spaces(spark, tmp_path):
+    folder = f"{tmp_path}/a, b"
+    for name in ("x,y", "z z", "_hidden"):
+        files.create_text(spark, folder, name, "")
+    assert files.list_names(spark, folder) == ["x,y", "z z"]
 
 
 def test_outbox_keeps_the_first_message_of_a_key(spark, warehouse):

@@ -54,34 +54,28 @@ def freshness(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per function above, with an option for each trend setting."""
+    """One subcommand per function above."""
     now = datetime.now(UTC)
-    sources, table, view, instant, nights, limits = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
-    )
-    sources.add_argument("--sources", required=True, help="a folder, or catalog:<database>")
-    table.add_argument("--warehouse", required=True, help="the folder for tables and digests")
-    for field in fields(TrendSettings):
-        kind = {"nargs": "*"} if field.name == "stop_words" else {"type": field.type}
-        table.add_argument(f"--{field.name.replace('_', '-')}", default=argparse.SUPPRESS, **kind)
-    view.add_argument("--database", help="also expose the table as a view in this database")
-    instant.add_argument("--as-of", type=_instant, default=now, help="ISO time; default: now")
-    nights.add_argument("--first-date", type=date.fromisoformat, required=True)
-    nights.add_argument("--last-date", type=date.fromisoformat, default=now.date())
-    limits.add_argument("--warn-hours", type=float, default=WARN_HOURS)
-    limits.add_argument("--error-hours", type=float, default=ERROR_HOURS)
-
     parser = argparse.ArgumentParser(prog="trendloom", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-    for command, options in (
-        (run, [sources, table, view, instant]),
-        (backfill, [sources, table, nights]),
-        (catch_up, [sources, table, nights]),
-        (freshness, [sources, instant, limits]),
-    ):
+    subparsers = parser.add_subparsers(required=True)
+    options = {}
+    for command in (run, backfill, catch_up, freshness):
         name = command.__name__.replace("_", "-")
-        subparser = commands.add_parser(name, parents=options, help=command.__doc__)
-        subparser.set_defaults(command=command)
+        options[command] = subparsers.add_parser(name, help=command.__doc__)
+        options[command].set_defaults(command=command)
+        options[command].add_argument("--sources", required=True, help="folder or catalog:<name>")
+
+    for command in (run, backfill, catch_up):
+        options[command].add_argument("--warehouse", required=True, help="folder for the output")
+        _add_trend_settings(options[command])
+    for command in (run, freshness):
+        options[command].add_argument("--as-of", type=_instant, default=now, help="default: now")
+    for command in (backfill, catch_up):
+        options[command].add_argument("--first-date", type=date.fromisoformat, required=True)
+        options[command].add_argument("--last-date", type=date.fromisoformat, default=now.date())
+    options[run].add_argument("--database", help="also expose the table as a view in this database")
+    options[freshness].add_argument("--warn-hours", type=float, default=WARN_HOURS)
+    options[freshness].add_argument("--error-hours", type=float, default=ERROR_HOURS)
     return parser
 
 
@@ -97,5 +91,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(build_session(), args)
 
 
+def _add_trend_settings(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("trend settings")
+    for field in fields(TrendSettings):
+        flag = f"--{field.name.replace('_', '-')}"
+        if field.name == "stop_words":
+            group.add_argument(flag, nargs="*", default=field.default, help="replaces the list")
+        else:
+            hint = f"default: {field.default}"
+            group.add_argument(flag, type=field.type, default=field.default, help=hint)
+
+
 def _instant(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))

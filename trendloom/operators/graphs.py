@@ -82,18 +82,7 @@ def page_rank(
         .fillna({"shards": 1})
         .withColumn("id", F.monotonically_increasing_id())
     )
-    senders = nodes.select(F.col("node").alias("src"), "id", "seed", "out_weight", "shards")
-    receivers = nodes.select("node", "id", "shards").toDF("dst", "to_id", "to_shards")
-    transitions = (
-        links.transform(skew_join, senders, ["src"])
-        .transform(skew_join, receivers, ["dst"])
-        .withColumn("shard", F.pmod(F.xxhash64("to_id"), "shards"))
-        .withColumn("share", F.col("weight") / F.col("out_weight"))
-        .select("id", "shard", "seed", "share", "to_id", "to_shards")
-        .repartition("id", "shard")
-        .sortWithinPartitions("id", "shard")
-        .persist()
-    )
+    transitions = _sharded_transitions(links, nodes).persist()
 
     # A node's value is its damped inflow plus its seed's part of all the rest, the restart.
     inflows = nodes.select("id", "shards", F.lit(0.0).alias("inflow"))
@@ -114,11 +103,26 @@ def page_rank(
     return nodes.join(inflows, "id", "left").select(*seeds.columns, value.alias("value"))
 
 
+def _sharded_transitions(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its sender's value that each link carries, partitioned by sender shard."""
+    senders = nodes.select(F.col("node").alias("src"), "id", "seed", "out_weight", "shards")
+    receivers = nodes.select("node", "id", "shards").toDF("dst", "to_id", "to_shards")
+    return (
+        links.transform(skew_join, senders, ["src"])
+        .transform(skew_join, receivers, ["dst"])
+        .withColumn("shard", F.pmod(F.xxhash64("to_id"), "shards"))
+        .withColumn("share", F.col("weight") / F.col("out_weight"))
+        .select("id", "shard", "seed", "share", "to_id", "to_shards")
+        .repartition("id", "shard")
+        .sortWithinPartitions("id", "shard")
+    )
+
+
 def hops_to_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     """The fewest ``hops`` from each ``node`` that can reach one of the distinct target nodes.
 
     Distances spread backwards from the targets until none improves. After every pass, links skip
-    over nodes with a single way out, so a chain takes a logarithmic number of passes.
+    over nodes with a single way out, so an unbranched chain takes only logarithmically many.
     """
     distances = checkpoint(targets.select("node", F.lit(0).cast("long").alias("hops")))
     links = links.select(*ENDS, F.lit(1).cast("long").alias("length"))

@@ -62,7 +62,7 @@ def trend_retention(
     spark: SparkSession,
     source_dir: str,
     last_day: date = LAST_DAY,
-    within_days: int = 7,
+    return_days: int = 7,
     min_users: int = 10,
 ) -> DataFrame:
     """How many of a bigram's users search it again in the days after their first search of it.
@@ -72,12 +72,12 @@ def trend_retention(
     """
     # A user has at most one date per calendar day.
     first_day, second_day = (F.get(F.sort_array("days"), index) for index in (0, 1))
-    returns = F.datediff(second_day, first_day) <= within_days
+    returns = F.datediff(second_day, first_day) <= return_days
     return (
         explode_ngrams(clean_searches(spark, source_dir))
         .groupBy("ngram", "user_id")
         .agg(F.collect_set(utc_date("created_at")).alias("days"))
-        .where(F.date_add(first_day, within_days) <= last_day)
+        .where(F.date_add(first_day, return_days) <= last_day)
         .groupBy("ngram")
         .agg(F.count("*").alias("num_users"), F.count_if(returns).alias("num_returning_users"))
         .where(F.col("num_users") >= min_users)

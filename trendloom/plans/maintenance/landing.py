@@ -1,18 +1,20 @@
 """A copy of the four logs laid out by source and event day, and purging users from it."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import utc_date
 from trendloom.operators.joins import skew_join
-from trendloom.operators.searches import drop_undated
+from trendloom.operators.searches import drop_undated, within_days
 from trendloom.operators.trends import trending_ngrams
 from trendloom.period import HOUR, PERIOD_END, as_utc
 from trendloom.settings import DEFAULTS, TrendSettings
 from trendloom.sources.logs import Logs, read_events, read_exclusions
-from trendloom.sources.schemas import CONVERSION_LOGS, SEARCH_LOGS
+from trendloom.sources.schemas import CONVERSION_LOGS, EVENT_LOGS, SEARCH_LOGS
 from trendloom.sources.scratch import checkpoint, scratch_folder
 from trendloom.sources.tables import StoredTable
 
@@ -33,22 +35,31 @@ def quarantine_table(spark: SparkSession, warehouse: str) -> StoredTable:
     return event_table(spark, warehouse, "quarantine")
 
 
-def land(events: DataFrame, warehouse: str) -> None:
-    """Replace the landed copy with these raw log rows, setting the undated ones aside."""
+def land(events: DataFrame, warehouse: str, days: Sequence[date] = ()) -> None:
+    """Replace the landed copy, or only some event ``days`` of it, setting undated rows aside."""
     spark = events.sparkSession
     rows = events.withColumns(
         {"image_url": F.col("search_image_url"), "event_date": utc_date("created_at")}
     )
     quarantine_table(spark, warehouse).replace(rows.where(F.col("created_at").isNull()))
-    event_table(spark, warehouse).replace(drop_undated(rows))
+    table = event_table(spark, warehouse)
+    if days:
+        in_range = within_days(rows, min(days), max(days))
+        of_days = in_range.where(F.col("event_date").isin(*days))
+        table.replace_partitions(of_days, product(EVENT_LOGS, days))
+    else:
+        table.replace(drop_undated(rows))
 
 
 def land_event_logs(
-    spark: SparkSession, source_dir: str, warehouse: str | None = None
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, days: Sequence[date] = ()
 ) -> DataFrame:
-    """Land the four logs unchanged, and summarise what each stored partition holds."""
+    """Land the four logs unchanged, and summarise what each stored partition holds.
+
+    After a first full load, pass the ``days`` that can still get rows; the others are left alone.
+    """
     warehouse = warehouse or scratch_folder(spark)
-    land(read_events(spark, source_dir), warehouse)
+    land(read_events(spark, source_dir), warehouse, days)
     dated, undated = event_table(spark, warehouse).read(), quarantine_table(spark, warehouse).read()
     return (
         dated.unionByName(undated)

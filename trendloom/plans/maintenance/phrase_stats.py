@@ -19,20 +19,11 @@ def merge_arrivals(ledger: PhraseLedger, logs: Logs) -> None:
     run where to go on, and lets it finish an interrupted batch with the very same rows. The
     loader must therefore make rows visible in the order of their stamps.
     """
-
-    def unmerged() -> Logs:
-        done = ledger.last_finished()
-        return logs if done is None else logs.where(arrived_at > F.timestamp_micros(F.lit(done)))
-
-    def merge_through(stamp: int | None) -> None:
-        if stamp is not None:
-            ledger.merge(unmerged().where(arrived_at <= F.timestamp_micros(F.lit(stamp))), stamp)
-
-    arrived_at = F.col("arrived_at")
-    merge_through(ledger.last_started())
-    searches, conversions, _ = unmerged()
-    stamps = searches.select(arrived_at).union(conversions.select(arrived_at))
-    merge_through(stamps.agg(F.unix_micros(F.max(arrived_at))).first()[0])
+    _merge_through(ledger, logs, ledger.last_started())
+    searches, conversions, _ = _unmerged(ledger, logs)
+    stamps = searches.select("arrived_at").union(conversions.select("arrived_at"))
+    (latest,) = stamps.agg(F.unix_micros(F.max("arrived_at"))).first()
+    _merge_through(ledger, logs, latest)
 
 
 def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -74,3 +65,16 @@ def refresh_ngram_stats(
     before = ledger.scores()
     merge_arrivals(ledger, logs)
     return score_changes(before, ledger.scores())
+
+
+def _unmerged(ledger: PhraseLedger, logs: Logs) -> Logs:
+    merged_through = ledger.last_finished()
+    if merged_through is None:
+        return logs
+    return logs.where(F.col("arrived_at") > F.timestamp_micros(F.lit(merged_through)))
+
+
+def _merge_through(ledger: PhraseLedger, logs: Logs, stamp: int | None) -> None:
+    if stamp is not None:
+        in_batch = F.col("arrived_at") <= F.timestamp_micros(F.lit(stamp))
+        ledger.merge(_unmerged(ledger, logs).where(in_batch), batch=stamp)

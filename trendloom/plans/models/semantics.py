@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -26,8 +26,9 @@ TOPIC_SCHEMA = (
 )
 NEIGHBOUR_SCHEMA = "token string, neighbour_rank int, neighbour string, similarity double"
 
-# Online LDA learns from a random batch of about this many users per iteration.
+# Each iteration of online LDA learns from a random batch of users: this many, or this share.
 USERS_PER_BATCH = 3000
+MIN_BATCH_SHARE = 0.05
 # Word2Vec passes over a small corpus several times, until it has seen about this many tokens.
 TRAINING_TOKENS = 3_000_000
 SEARCHES_PER_SENTENCE = 20
@@ -35,6 +36,14 @@ SEARCHES_PER_SENTENCE = 20
 TOKENS_PER_PRODUCT = 256
 
 
+def fit_topics(documents: DataFrame, num_topics: int, seed: int) -> LDAModel:
+    """Fit online LDA to one ``features`` vector of word counts per user."""
+    batch_share = min(1.0, max(MIN_BATCH_SHARE, USERS_PER_BATCH / documents.count()))
+    lda = LDA(k=num_topics, maxIter=30, subsamplingRate=batch_share, learningOffset=4, seed=seed)
+    # Fitting costs far more than the documents' size in bytes suggests, so use every core.
+    return lda.fit(documents.repartition(documents.sparkSession.sparkContext.defaultParallelism))
+
+
 def query_topics(
     spark: SparkSession,
     source_dir: str,
@@ -71,11 +80,7 @@ def query_topics(
         .groupBy("user_id")
         .agg(F.collect_list("token").alias("tokens"))
     )
-    batch_share = min(1.0, max(0.05, USERS_PER_BATCH / documents.count()))
-    lda = LDA(k=num_topics, maxIter=30, subsamplingRate=batch_share, learningOffset=4, seed=seed)
-    # Fitting costs far more than the documents' size in bytes suggests, so use every core.
-    documents = documents.repartition(spark.sparkContext.defaultParallelism)
-    model = lda.fit(vectorizer.transform(documents))
+    model = fit_topics(vectorizer.transform(documents), num_topics, seed)
 
     words = F.split(F.lit(" ".join(vocabulary)), " ")
     top_words = F.array_join(F.transform("termIndices", lambda index: words[index]), " ")

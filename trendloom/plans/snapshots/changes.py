@@ -1,13 +1,13 @@
 """Differences between nightly lists: from one night to the next, and after late rows came in."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import utc_date
 from trendloom.operators.trends import seen_by_runs
-from trendloom.period import DAY, FIRST_NIGHT, LAST_NIGHT, Cadence, date_range
+from trendloom.period import DAY, FIRST_NIGHT, LAST_NIGHT, Cadence, as_utc, date_range
 from trendloom.plans.snapshots.daily import snapshots, store_snapshots
 from trendloom.settings import DEFAULTS, TrendSettings
 from trendloom.sources.logs import Logs, read_logs
@@ -77,11 +77,13 @@ def restate_late_snapshots(
     first_date: date = FIRST_NIGHT,
     last_date: date = LAST_NIGHT,
     settings: TrendSettings = DEFAULTS,
+    restated_at: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the stored nights that late rows affect, and return the entries that changed.
 
     A warehouse without a history first gets the lists as they were published: each from the rows
-    that had been loaded by its midnight.
+    that had been loaded by its midnight. Give the time of the previous restatement as
+    ``restated_at`` to skip the nights that have had no arrivals since.
     """
     logs = read_logs(spark, source_dir)
     history = history_table(spark, warehouse or scratch_folder(spark), settings)
@@ -89,7 +91,8 @@ def restate_late_snapshots(
         store_snapshots(logs, date_range(first_date, last_date), history, settings, late_rows=False)
     published = history.read()
 
-    affected = nights_with_late_rows(logs, Cadence.nightly(first_date, last_date), settings)
+    arrivals = logs.where(F.col("arrived_at") >= as_utc(restated_at)) if restated_at else logs
+    affected = nights_with_late_rows(arrivals, Cadence.nightly(first_date, last_date), settings)
     if affected:
         store_snapshots(logs, affected, history, settings)
 

@@ -52,9 +52,9 @@ class StoredTable:
         versions = (int(name.removesuffix(".json")) for name in names)
         return max((v for v in versions if before is None or v < before), default=None)
 
-    def has_reached(self, version: int | None) -> bool:
+    def has_reached(self, version: int) -> bool:
         """Whether the write with this number, or a later one, has taken effect."""
-        last = None if version is None else self.last_version()
+        last = self.last_version()
         return last is not None and last >= version
 
     def folders(self, before: int | None = None) -> list[str]:
@@ -86,20 +86,27 @@ class StoredTable:
         self, rows: DataFrame, version: int | None = None, check: Check | None = None
     ) -> None:
         """Make ``rows`` the whole content of the table."""
-        if not self.has_reached(version):
+        if version is None or not self.has_reached(version):
+            version = self._next_version() if version is None else version
             self._publish(self._write(rows, check), version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        if not self.has_reached(version):
+        if version is None or not self.has_reached(version):
+            version = self._next_version() if version is None else version
             self._publish(self.folders() + self._write(rows), version)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[Partition], check: Check | None = None
     ) -> None:
         """Put ``rows`` in the place of the listed partitions, emptying those that get none."""
+        version = self._next_version()
         kept = sorted(set(self.folders()) - set(self._folders_of(partitions)))
-        self._publish(kept + self._write(rows, check))
+        self._publish(kept + self._write(rows, check), version)
+
+    def _next_version(self) -> int:
+        # Chosen before the write starts, so that of two overlapping writers the slower one fails.
+        return (self.last_version() or 0) + 1
 
     def _folders_of(self, partitions: Iterable[Partition]) -> list[str]:
         def relative_path(partition: Partition) -> str:
@@ -140,9 +147,7 @@ class StoredTable:
             check(self._scan(folders))
         return folders
 
-    def _publish(self, folders: list[str], version: int | None = None) -> None:
-        if version is None:
-            version = (self.last_version() or 0) + 1
+    def _publish(self, folders: list[str], version: int) -> None:
         listing = json.dumps(folders)
         files.create_text(self.spark, f"{self.path}/_versions", f"{version}.json", listing)
 
