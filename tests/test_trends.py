@@ -9,9 +9,11 @@ from tests.comparing import assert_same, rows
 from tests.datasets import conversion, search, worked_example, write_sources
 from trendloom import Logs, TrendSettings, read_logs, trending_ngrams
 from trendloom.operators.attribution import collapse_searches, engagement_weight
+from trendloom.operators.phrases import explode_distinct_bigrams, explode_ngrams
 from trendloom.operators.scoring import normalize_scores
 from trendloom.operators.trends import credited_searches, seen_at
 from trendloom.period import PERIOD_END
+from trendloom.sources.logs import scan_source
 
 EXPECTED = [
     ("leather jacket", 3, 3, 3, 2, 32.0, 1.0),
@@ -122,6 +124,12 @@ def test_plan_filters_at_the_scans_and_stays_in_the_jvm(spark, sample_dir, capsy
         assert unwanted not in plan
 
 
+@pytest.mark.parametrize("explode", [explode_ngrams, explode_distinct_bigrams])
+def test_each_text_is_tokenised_once(spark, example_dir, capsys, explode):
+    explode(scan_source(spark, example_dir, "search_history")).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
 def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, sample_dir, set_conf, capsys):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     trending_ngrams(read_logs(spark, sample_dir), PERIOD_END).explain()

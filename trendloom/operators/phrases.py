@@ -1,4 +1,8 @@
-"""Turning rows with a normalised ``text`` into rows per phrase."""
+"""Turning rows with a normalised ``text`` into rows per phrase.
+
+Both explosions are outer ones followed by a filter. For an inner one the optimizer adds a check
+for empty arrays and pushes it towards the scan, which tokenises every text three times.
+"""
 
 from collections.abc import Sequence
 
@@ -24,7 +28,7 @@ def explode_ngrams(
     position, n = F.col("offset") + 1, F.col("n")
     return (
         rows.withColumn("tokens", clean_tokens("text", settings))
-        .select("*", F.posexplode("tokens").alias("offset", "token"))
+        .select("*", F.posexplode_outer("tokens").alias("offset", "token"))
         .withColumn("n", F.explode(F.lit(list(sizes))))
         .where(F.col("offset") + n <= F.size("tokens"))
         .select(
@@ -39,8 +43,13 @@ def explode_ngrams(
 def explode_distinct_bigrams(rows: DataFrame) -> DataFrame:
     """Repeat each row once per different bigram in its text, added as ``ngram``."""
     bigrams = F.array_distinct(ngrams(F.col("tokens"), 2))
-    with_tokens = rows.withColumn("tokens", clean_tokens("text"))
-    return with_tokens.select(*rows.columns, F.explode(bigrams).alias("ngram"))
+    # Exploding a finished column stays in generated code, which copies no long text per bigram.
+    return (
+        rows.withColumn("tokens", clean_tokens("text"))
+        .withColumn("bigrams", bigrams)
+        .select(*rows.columns, F.explode_outer("bigrams").alias("ngram"))
+        .where(F.col("ngram").isNotNull())
+    )
 
 
 def daily_audiences(searches: DataFrame) -> DataFrame:

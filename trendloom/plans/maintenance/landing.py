@@ -78,9 +78,15 @@ def purge(table: StoredTable, users: DataFrame) -> DataFrame:
     Only partitions that hold such a row are rewritten. Their former files are then among the
     table's ``superseded_folders``, which must be expired to erase the rows for good.
     """
-    rows, users = table.read(), users.select("user_id").distinct()
-    doomed = skew_join(rows, users, ["user_id"], "left_semi")
-    removed = checkpoint(doomed.groupBy(PARTITION).agg(F.count("*").alias("rows_removed")))
+    users = users.select("user_id").distinct()
+    removed = checkpoint(
+        table.read()
+        .groupBy(*PARTITION, "user_id")
+        .count()
+        .join(users, "user_id", "left_semi")
+        .groupBy(PARTITION)
+        .agg(F.sum("count").alias("rows_removed"))
+    )
     if touched := removed.select(PARTITION).collect():
         kept = skew_join(table.read_partitions(touched), users, ["user_id"], "left_anti")
         table.replace_partitions(kept, touched)

@@ -113,19 +113,21 @@ def spelling_corrected_trends(
 
     ``score_as_typed`` is the score without corrections; null if nobody spelt the bigram right.
     """
-    identities = checkpoint(search_identities(spark, source_dir))
+    # A digest stands in for the text, which would otherwise travel with each of its tokens.
+    text_key = F.unhex(F.sha2("text", 256))
+    identities = checkpoint(search_identities(spark, source_dir)).withColumn("text_key", text_key)
     word = F.coalesce("correction", "token").alias("word")
     in_text_order = F.sort_array(F.collect_list(F.struct("offset", word)))
     # Each distinct text is corrected once, and a group holds only the tokens of that text.
     corrected_texts = (
-        identities.select("text")
+        identities.select("text_key", "text")
         .distinct()
-        .select("text", F.posexplode(clean_tokens("text")).alias("offset", "token"))
+        .select("text_key", F.posexplode(clean_tokens("text")).alias("offset", "token"))
         .transform(skew_join, spelling_variants(spark, source_dir), ["token"], "left")
-        .groupBy("text")
+        .groupBy("text_key")
         .agg(F.array_join(in_text_order["word"], " ").alias("corrected"))
     )
-    corrected = skew_join(identities, corrected_texts, ["text"])
+    corrected = skew_join(identities, corrected_texts, ["text_key"])
     as_typed = phrase_scores(identities).select("ngram", "engagement_score")
     return (
         leading_bigrams(corrected.withColumn("text", F.col("corrected")), num_trends)
