@@ -21,15 +21,17 @@ def with_kernel_columns(
     fields = StructType.fromDDL(added)
     name = unused_name(rows, "kernel_argument")
     given = rows.withColumn(name, argument).drop(*fields.names)
+    # Columns pass through by position, since Arrow functions cannot take names that need quoting.
+    numbered = given.toDF(*(f"_{position}" for position in range(len(given.columns))))
+    schema = StructType([*numbered.schema.fields[:-1], *fields])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in _pieces(batch):
                 *kept, values = piece.columns
-                names = [*piece.schema.names[:-1], *fields.names]
-                yield pa.RecordBatch.from_arrays([*kept, *kernel(values)], names)
+                yield pa.RecordBatch.from_arrays([*kept, *kernel(values)], schema.names)
 
-    return given.mapInArrow(apply, StructType([*given.schema.fields[:-1], *fields]))
+    return numbered.mapInArrow(apply, schema).toDF(*given.columns[:-1], *fields.names)
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
