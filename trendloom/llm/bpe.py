@@ -101,9 +101,12 @@ class Tokenizer:
         """The ids of texts that are not null. Each distinct word among them is encoded once."""
         words, first_words = _cut_before_words(texts)
         coded = words.dictionary_encode()
-        pre_tokens, packed_ids = regex.compile(SPLIT_PATTERN).findall, self._packed_ids.__getitem__
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = [b"".join(map(packed_ids, pre_tokens(word))) for word in distinct]
+        pre_tokens, memory = regex.compile(SPLIT_PATTERN).findall, self._packed_ids
+        # Most words are a single pre-token that is already known, and need no splitting.
+        packed = [
+            memory.get(word) or b"".join([memory[piece] for piece in pre_tokens(word)])
+            for word in coded.dictionary.to_numpy(zero_copy_only=False)
+        ]
         in_order = pa.array(packed, pa.large_binary()).take(coded.indices)
         _, offsets, ids = in_order.buffers()
         first_ids = np.frombuffer(offsets, np.int64)[first_words] // 4
