@@ -136,22 +136,34 @@ def clause_words(clause: Column) -> Column:
 def abusive_clauses(text: Column, lexicon: Lexicon, insult_stems: Sequence[str] = ()) -> Column:
     """Each lower-cased ``clause`` of a text that the grammar matches, with its ``weight``.
 
-    A word that starts with one of ``insult_stems`` is an insult, whatever its ending. No arc can
-    score without an insult or a violent verb, so only clauses that hold one are run.
+    A word that starts with one of ``insult_stems`` is an insult, whatever its ending;
+    ``listed_weight`` is the weight without those. No arc can score without an insult or a violent
+    verb, so only clauses that hold one are run.
     """
     stems = _any_of(insult_stems)
     listed = _any_of([*lexicon[Symbol.INSULT], *lexicon[Symbol.VIOLENCE]])
     trigger = rf"(?<!\p{{L}})(?:{listed}(?!\p{{L}})|{stems})"
 
-    def symbol_of(word: Column) -> Column:
+    def listed_symbol(word: Column) -> Column:
         known = (F.when(word.isin(*words), int(symbol)) for symbol, words in lexicon.items())
-        derived = F.when(word.rlike(f"^{stems}"), int(Symbol.INSULT))
-        return F.coalesce(*known, derived, F.lit(int(Symbol.OTHER)))
+        return F.coalesce(*known, F.lit(int(Symbol.OTHER)))
+
+    def symbol_with_stems(word: Column, symbol: Column) -> Column:
+        is_derived = (symbol == int(Symbol.OTHER)) & word.rlike(f"^{stems}")
+        return F.when(is_derived, int(Symbol.INSULT)).otherwise(symbol)
+
+    def both_readings(words: Column) -> Column:
+        return let(
+            F.transform(words, listed_symbol),
+            lambda symbols: F.array(F.zip_with(words, symbols, symbol_with_stems), symbols),
+        )
 
     def weigh(clause: Column) -> Column:
-        symbols = F.transform(clause_words(F.translate(clause, "’", "'")), symbol_of)
-        weight = GRAMMAR.total_weight(symbols, list(Symbol), Symbol.ATTACK)
-        return record(clause=F.trim(clause), weight=weight)
+        readings = let(clause_words(F.translate(clause, "’", "'")), both_readings)
+        return let(
+            F.transform(readings, lambda one: GRAMMAR.total_weight(one, [*Symbol], Symbol.ATTACK)),
+            lambda both: record(clause=F.trim(clause), weight=both[0], listed_weight=both[1]),
+        )
 
     suspect = let(F.lower(text), lambda whole: F.when(whole.rlike(trigger), whole).otherwise(""))
     triggered = F.filter(F.split(suspect, _CLAUSE_END), lambda clause: clause.rlike(trigger))

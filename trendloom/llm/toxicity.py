@@ -3,67 +3,104 @@
 import math
 from collections import Counter
 from dataclasses import dataclass, field, replace
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trendloom.llm.abuse_grammar import SEED_LEXICON, Lexicon, abusive_clauses, clause_words
-from trendloom.llm.columns import text_or_empty
-from trendloom.sources.scratch import checkpoint
+from trendloom.llm.columns import let, text_or_empty
+from trendloom.sources.scratch import temporary
 
 THRESHOLD = 0.3
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 # A toxic example counts as explained once it shows this many insults.
 _INSULTS_TO_EXPLAIN = 2
-# Even at the highest gain, one denied or reported insult stays below the threshold.
-_GAINS = (0.25, 0.05, 0.1, 0.5, 1.0, 1.5)
+_STEEPNESS = 4
+# The calibrations to choose from, defaults first. Under none of them does a denied or reported
+# insult reach the threshold.
+_MIDPOINTS = (2.0, 0.75, 1.0, 1.25, 1.5, 3.0, 5.0)
+_INNOCENT_RATES = (0.0, 0.05, 0.1, 0.2, 0.4, 0.8)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The grammar's vocabulary, and the ``gain`` in ``score = 1 - exp(-gain * clause weights)``.
+    """The grammar's vocabulary, and how the summed weight of a text's clauses becomes its score.
 
-    Unfitted, it rejects a threat, an aimed insult or two stray ones, but not one stray word.
+    A weight of ``midpoint`` scores one half. Learnt stems may also begin harmless words, so up to
+    ``innocent_rate`` of their weight is forgiven per thousand characters; listed words never are.
+    Unfitted, the model rejects a threat, an aimed insult or two stray ones, but not one stray word.
     """
 
     lexicon: Lexicon = field(default_factory=lambda: SEED_LEXICON)
     insult_stems: tuple[str, ...] = ()
-    gain: float = 0.25
+    midpoint: float = _MIDPOINTS[0]
+    innocent_rate: float = _INNOCENT_RATES[0]
+
+    def clauses(self) -> Column:
+        """The matched clauses of ``text``."""
+        return abusive_clauses(F.col("text"), self.lexicon, self.insult_stems)
+
+    def score(self, clauses: Column) -> Column:
+        """The score of ``text``, given its matched clauses."""
+        weight, listed_weight, thousands = _measures(clauses)
+        evidence = F.greatest(listed_weight, weight - self.innocent_rate * thousands)
+        return _saturate(evidence / self.midpoint)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Add each ``text``'s ``toxic_clauses`` and its ``toxicity``, from 0 to 1, without a shuffle.
+    """Add each whole ``text``'s ``toxic_clauses`` and ``toxicity``, from 0 to 1, without a shuffle.
 
-    Whole texts are read, and clean prose around a clause does not dilute it. A null or empty text
-    scores 0. Every row is scored by its text alone, so repeated rows get the same score.
+    A null or empty text scores 0. A row is scored by its text alone, so repeats score the same.
     """
-    clauses = abusive_clauses(F.col("text"), model.lexicon, model.insult_stems)
-    score = 1 - F.exp(-model.gain * _total_weight())
-    return docs.withColumn("toxic_clauses", clauses).withColumn("toxicity", score)
+    matched = docs.withColumn("toxic_clauses", model.clauses())
+    return matched.withColumn("toxicity", model.score(F.col("toxic_clauses")))
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score below the threshold, unchanged. Rows without text stay."""
-    clauses = abusive_clauses(F.col("text"), model.lexicon, model.insult_stems)
-    return docs.where(1 - F.exp(-model.gain * _total_weight(clauses)) < threshold)
+    return docs.where(let(model.clauses(), model.score) < threshold)
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     lexicon: Lexicon = SEED_LEXICON,
-    max_examples: int = 20_000,
-    min_support: int = 3,
-    min_precision: float = 0.95,
+    max_examples: int = 10_000,
+    min_precision: float = 0.6,
 ) -> ToxicityModel:
-    """Learn the insult stems that the lexicon lacks, and the gain, from labelled documents.
+    """Learn the insult stems that the lexicon lacks, and the calibration, from labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); nulls are skipped, and an id with both labels
-    is toxic. The fit uses the ``max_examples`` labelled ids of lowest hash. A stem must occur in
-    ``min_support`` toxic examples, and these must be ``min_precision`` of all that hold it.
-    Without labels the model is the unfitted one.
+    is toxic. The fit uses the ``max_examples`` labelled ids of lowest hash. Toxic examples must
+    hold ``min_precision`` of the words that a stem begins. Without labels nothing is fitted.
+    """
+    with temporary(_examples(docs, labels, max_examples)) as examples:
+        model = ToxicityModel(lexicon)
+        unexplained = _unexplained_examples(examples, model, min_precision)
+        return _calibrated(replace(model, insult_stems=_covering_stems(unexplained)), examples)
+
+
+def _measures(clauses: Column) -> tuple[Column, Column, Column]:
+    """The clauses' weight, the part of it due to listed words, and the text's length in 1000s."""
+    weight, listed_weight = (
+        F.aggregate(clauses[name], F.lit(0.0), lambda total, each: total + each)
+        for name in ("weight", "listed_weight")
+    )
+    return weight, listed_weight, F.length(text_or_empty()) / 1000
+
+
+def _saturate(ratio: Column | np.ndarray) -> Column | np.ndarray:
+    return 1 - 1 / (1 + ratio**_STEEPNESS)
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Labelled texts with their distinct ``words``, one for each ``family`` of near copies.
+
+    Copies would make all their words look toxic. Most of them share their long word of lowest hash.
     """
     chosen = (
         labels.select("doc_id", "toxic")
@@ -73,51 +110,45 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    examples = checkpoint(
-        texts.join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "is_toxic")
-        .agg(F.max("text").alias("text"))
+    long_words = F.filter("words", lambda word: F.length(word) > STEM_LENGTHS[-1])
+    lowest_hash = F.array_min(F.transform(long_words, lambda word: F.xxhash64(word)))
+    return (
+        docs.select("doc_id", text_or_empty().alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .withColumn("words", F.array_distinct(clause_words(F.lower("text"))))
+        .groupBy("is_toxic", F.coalesce(lowest_hash, F.xxhash64("text")).alias("family"))
+        .agg(F.max(F.struct("text", "words")).alias("example"))
+        .select("is_toxic", "family", "example.*")
     )
-    model = ToxicityModel(lexicon)
-    unexplained = _unexplained_examples(examples, model, min_support, min_precision)
-    model = replace(model, insult_stems=_covering_stems(unexplained))
-    return replace(model, gain=_likeliest_gain(examples, model))
-
-
-def _total_weight(clauses: Column | str = "toxic_clauses") -> Column:
-    return F.aggregate(clauses, F.lit(0.0), lambda total, match: total + match["weight"])
-
-
-def _stems(words: Column) -> Column:
-    def cut_to(length: int) -> Column:
-        long_enough = F.filter(words, lambda word: F.length(word) >= length)
-        return F.transform(long_enough, lambda word: F.substring(word, 1, length))
-
-    return F.concat(*map(cut_to, STEM_LENGTHS))
 
 
 def _unexplained_examples(
-    examples: DataFrame, model: ToxicityModel, min_support: int, min_precision: float
+    examples: DataFrame, model: ToxicityModel, min_precision: float
 ) -> list[Row]:
     """The telling ``stems`` and the ``length`` of each toxic example in which nothing matches."""
-    worded = examples.withColumn("words", clause_words(F.lower("text")))
-    support = F.count_if("is_toxic")
+
+    def with_stems(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select("is_toxic", "family", F.size("words").alias("length"), "words")
+            .withColumn("word", F.explode("words"))
+            .withColumn("letters", F.explode(F.lit(list(STEM_LENGTHS))))
+            .where(F.col("letters") <= F.length("word"))
+            .withColumn("stem", F.left("word", "letters"))
+        )
+
     telling = (
-        worded.select("is_toxic", F.explode(F.array_distinct(_stems(F.col("words")))).alias("stem"))
+        with_stems(examples)
         .groupBy("stem")
-        .agg(support.alias("support"), (support / F.count("*")).alias("precision"))
-        .where((F.col("support") >= min_support) & (F.col("precision") >= min_precision))
+        .agg((F.count_if("is_toxic") / (F.count("*") + 1)).alias("precision"))
+        .where(F.col("precision") >= min_precision)
     )
     return (
-        score_toxicity(worded.where("is_toxic"), model)
-        .where(F.col("toxicity") == 0)
-        .select("doc_id", F.size("words").alias("length"), F.explode(_stems(F.col("words"))))
-        .groupBy("doc_id", "length", F.col("col").alias("stem"))
-        .agg(F.count("*").alias("uses"))
+        with_stems(examples.where(F.col("is_toxic") & (F.size(model.clauses()) == 0)))
+        .groupBy("family", "length", "stem")
+        .agg(F.count("*").alias("forms"))
         .join(telling, "stem")
-        .groupBy("doc_id", "length")
-        .agg(F.sort_array(F.collect_list(F.struct("stem", "uses", "precision"))).alias("stems"))
+        .groupBy("family", "length")
+        .agg(F.sort_array(F.collect_list(F.struct("stem", "forms", "precision"))).alias("stems"))
         .collect()
     )
 
@@ -125,40 +156,42 @@ def _unexplained_examples(
 def _covering_stems(examples: list[Row]) -> tuple[str, ...]:
     """Few stems that explain the examples, chosen greedily.
 
-    Words that merely accompany insults, as in the copies of a toxic text, explain nothing more and
-    so stay out. A long text holds rare stems by chance, so dense uses count for more. Among equals
-    the longest stem wins, since it is the least likely to begin an innocent word.
+    A stem must show several forms in several examples. Words that merely accompany insults explain
+    nothing more, and so stay out. A long text holds rare stems by chance, so dense use counts for
+    more. Among equals the longest stem wins, as the least likely to begin a harmless word.
     """
+    inflected = Counter(each.stem for row in examples for each in row.stems if each.forms > 1)
+    candidates = {stem for stem, count in inflected.items() if count > 1}
     wanting = [(example, _INSULTS_TO_EXPLAIN) for example in sorted(examples)]
-    chosen: list[str] = []
+    chosen = []
     while True:
         merit, explained = Counter(), Counter()
         for example, missing in wanting:
-            for stem, uses, precision in example.stems:
-                explained[stem] += min(uses, missing)
-                merit[stem] += min(uses, missing) * precision * math.sqrt(uses / example.length)
-        useful = [s for s in merit if explained[s] >= _INSULTS_TO_EXPLAIN and _is_new(s, chosen)]
-        if not useful:
+            for stem, forms, precision in example.stems:
+                explained[stem] += min(forms, missing)
+                merit[stem] += min(forms, missing) * precision * math.sqrt(forms / example.length)
+        if not (useful := [stem for stem in candidates if explained[stem] >= _INSULTS_TO_EXPLAIN]):
             return tuple(sorted(chosen))
         best = max(useful, key=lambda stem: (merit[stem], len(stem), stem))
         chosen.append(best)
+        candidates = {s for s in candidates if not s.startswith(best) and not best.startswith(s)}
         wanting = [
             (example, left)
             for example, missing in wanting
-            if (left := missing - sum(s.uses for s in example.stems if s.stem == best)) > 0
+            if (left := missing - sum(s.forms for s in example.stems if s.stem == best)) > 0
         ]
 
 
-def _is_new(stem: str, chosen: list[str]) -> bool:
-    return not any(stem.startswith(other) or other.startswith(stem) for other in chosen)
-
+def _calibrated(model: ToxicityModel, examples: DataFrame, noise: float = 0.02) -> ToxicityModel:
+    """The calibration under which the labels are likeliest, allowing for a few wrong ones."""
+    matched = examples.withColumn("clauses", model.clauses())
+    rows = matched.select("is_toxic", *_measures(F.col("clauses"))).collect()
+    is_toxic, weight, listed_weight, thousands = np.array(sorted(rows), float).reshape(-1, 4).T
 
-def _likeliest_gain(examples: DataFrame, model: ToxicityModel, label_noise: float = 0.01) -> float:
-    def log_likelihood(gain: float) -> Column:
-        clean = F.exp(-gain * F.col("weight"))
-        right = F.when(F.col("is_toxic"), 1 - clean).otherwise(clean)
-        return F.coalesce(F.sum(F.log(label_noise + right) * F.col("count")), F.lit(0.0))
+    def log_likelihood(calibration: tuple[float, float]) -> float:
+        midpoint, innocent_rate = calibration
+        score = _saturate(np.maximum(listed_weight, weight - innocent_rate * thousands) / midpoint)
+        return np.log(noise + np.where(is_toxic, score, 1 - score)).sum()
 
-    weights = score_toxicity(examples, model).groupBy("is_toxic", _total_weight().alias("weight"))
-    likelihoods = weights.count().agg(*map(log_likelihood, _GAINS)).first()
-    return max(zip(_GAINS, likelihoods), key=lambda pair: pair[1])[0]
+    midpoint, innocent_rate = max(product(_MIDPOINTS, _INNOCENT_RATES), key=log_likelihood)
+    return replace(model, midpoint=midpoint, innocent_rate=innocent_rate)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendloom.llm.columns import constant, record
+from trendloom.llm.columns import constant, let, record
 
 # The next state, the symbol written and the weight.
 Arc = tuple[Hashable, int, float]
@@ -34,18 +34,19 @@ class Transducer:
 
         The alphabet is numbered from 0. All reachable states are laid out in one table of arcs.
         """
-        states, targets, weights = [self.start], [], []
+        states, table = [self.start], []
         for state in states:
             for symbol in alphabet:
                 target, written, weight = self.step(state, symbol)
                 if target not in states:
                     states.append(target)
-                targets.append(states.index(target))
-                weights.append(weight if written == counted else 0.0)
+                table.append({"to": states.index(target), "weight": weight * (written == counted)})
 
-        def follow(path: Column, symbol: Column) -> Column:
-            arc = path["state"] * len(alphabet) + symbol
-            total = path["total"] + constant(weights, "double")[arc]
-            return record(state=constant(targets, "int")[arc], total=total)
+        def run(arcs: Column) -> Column:
+            def follow(path: Column, symbol: Column) -> Column:
+                arc = arcs[path["state"] * len(alphabet) + symbol]
+                return record(state=arc["to"], total=path["total"] + arc["weight"])
 
-        return F.aggregate(symbols, record(state=F.lit(0), total=F.lit(0.0)), follow)["total"]
+            return F.aggregate(symbols, record(state=F.lit(0), total=F.lit(0.0)), follow)["total"]
+
+        return let(constant(table, "struct<to:int, weight:double>"), run)
