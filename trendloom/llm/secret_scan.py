@@ -34,7 +34,8 @@ DICTIONARY = """
     """.split()
 _SECRET_NAME = r"(?i)(?:pass(?:word|wd)?|pwd|secret|token|key|credentials?|auth\w*|bearer)\W*$"
 _HARMLESS_NAME = r"(?i)(?:sha\d*|md5|hash|checksum|digest|commit|etag|version|id|integrity)\W*$"
-_DISCLAIMER = r"(?i)\b(?:example|sample|dummy|fake|placeholder|replace)\b"
+# As a word of its own: within a host name it says nothing about a key nearby.
+_DISCLAIMER = r"(?i)\b(?:example|sample|dummy|fake|placeholder|replace)\b(?!\.\w)"
 _PROVIDER_PREFIX = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|glpat-|sk[-_]|xox[abprs]-|-----BEGIN)"
 _SAMPLE_PATH = r"(?i)(?:^|[/_.-])(?:tests?|examples?|samples?|fixtures?|docs?|mocks?)(?:$|[/_.-])"
 _CONFIG_PATH = r"(?i)\.env|config|settings|credentials|\.(?:ya?ml|ini|properties|toml|pem)$"
