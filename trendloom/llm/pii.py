@@ -39,7 +39,7 @@ def fit_pii_model(
     num_trees: int = 12,
     max_depth: int = 6,
 ) -> PiiModel:
-    """Train on rows of a ``text`` and its true ``spans``, each with ``kind``, ``start`` and ``end``.
+    """Train on rows of a ``text`` and its true ``spans`` of ``kind``, ``start`` and ``end``.
 
     A candidate is positive if it equals a span. The fit uses the ``max_examples`` candidates of
     lowest hash; both labels must occur. A quarter of the texts is set aside to calibrate the

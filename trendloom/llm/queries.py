@@ -102,7 +102,7 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document's spans as ``kind:start:end``, with counts and a digest of the certain ones."""
+    """Every document's spans as ``kind:start:end``, and counts and a digest of certain ones."""
 
     def of_kind(spans: Column, kind: str) -> Column:
         return F.filter(spans, lambda span: span["kind"] == kind)

@@ -1,4 +1,4 @@
-"""The array work inside the tasks of near-duplicate detection: shingles, signatures and overlaps."""
+"""What the tasks of near-duplicate detection compute: shingles, signatures and overlaps."""
 
 import math
 from collections.abc import Iterator

@@ -47,9 +47,8 @@ class TreeEnsemble:
 
     def total(self, features: Column) -> Column:
         """The sum of the leaves reached: a forest's votes, or the margin of boosted trees."""
-        nodes = constant(self.nodes, _NODE_TYPE)
 
-        def over_trees(values: Column) -> Column:
+        def over_trees(nodes: Column, values: Column) -> Column:
             def descend(node: Column, _: Column) -> Column:
                 goes_left = values[node["feature"]] <= node["threshold"]
                 return nodes[F.when(goes_left, node["left"]).otherwise(node["right"])]
@@ -60,7 +59,8 @@ class TreeEnsemble:
 
             return F.aggregate(constant(self.roots, "int"), F.lit(0.0), add_leaf)
 
-        return let(features, over_trees)
+        table = constant(self.nodes, _NODE_TYPE)
+        return let(table, lambda nodes: let(features, lambda values: over_trees(nodes, values)))
 
 
 def feature_array(*features: Column) -> Column:
