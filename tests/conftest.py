@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from tests.datasets import awkward_tables, worked_example, write_sources
 from trendloom.session import build_session
+from trendloom.sources import files
+from trendloom.sources.scratch import shared_folder
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +49,8 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -65,6 +69,14 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def scratch_left(spark: SparkSession) -> Callable[[], set[str]]:
+    """Lists what the test has left in the shared folder so far."""
+    folder = shared_folder(spark)
+    before = set(files.list_names(spark, folder))
+    return lambda: set(files.list_names(spark, folder)) - before
+
+
 @pytest.fixture
 def warehouse(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")

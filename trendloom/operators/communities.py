@@ -1,15 +1,19 @@
 """Community detection by the Louvain method (Blondel et al., 2008), with parallel moves."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.graphs import contract
 from trendloom.operators.joins import skew_join
-from trendloom.sources.scratch import checkpoint
+from trendloom.sources.scratch import advance, checkpoint, release
 
 # If all nodes moved at once, neighbours would keep trading places.
 MOVING_PERCENT = 65
 
+logger = logging.getLogger(__name__)
+
 
 def louvain(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 12) -> DataFrame:
     """Each ``node`` with its ``strength`` and its ``community``, aiming at high modularity.
@@ -23,6 +27,7 @@ def louvain(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 12) -> D
     )
     (total,) = nodes.agg(F.sum("strength").cast("double")).first()
     members = nodes.withColumn("community", F.col("node"))
+    links = links.select("src", "dst", "weight")
     gain = min_gain if total else 0
     while gain >= min_gain:
         placed, gain = _move_nodes(links, nodes, total, min_gain, max_sweeps)
@@ -33,9 +38,9 @@ def louvain(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 12) -> D
         nodes = placed.groupBy(F.col("community").alias("node")).agg(
             F.sum("strength").alias("strength")
         )
-        links = checkpoint(
-            contract(links, groups).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        )
+        merged = contract(links, groups).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        links = advance(links, merged)
+    release(links)
     return members
 
 
@@ -57,7 +62,10 @@ def _move_nodes(
         moves = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < MOVING_PERCENT
         destination = F.when(moves, F.col("best.option")).otherwise(F.col("community"))
         placed = choices.select("node", "strength", destination.alias("community"))
+    else:
+        logger.warning("nodes were still moving after max_sweeps=%d", max_sweeps)
     highest, best = max(tried, key=lambda attempt: attempt[0])
+    release(*(choices for _, choices in tried if choices is not best))
     return best, highest - tried[0][0]
 
 

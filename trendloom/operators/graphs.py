@@ -1,7 +1,7 @@
 """Graph algorithms as loops of joins and aggregations over ``links`` from ``src`` to ``dst``.
 
 No step gathers a node's neighbours in one place, so hubs are safe. Every iteration ends in a
-checkpoint, so the loss of an executor costs at most that iteration.
+checkpoint, so the loss of an executor costs at most that iteration, and frees the one before.
 """
 
 from itertools import count
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.joins import skew_join
-from trendloom.sources.scratch import checkpoint
+from trendloom.sources.scratch import advance, checkpoint, release
 
 ENDS = ("src", "dst")
 LINKS_PER_SHARD = 100_000
@@ -40,9 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.min(F.least(*lots))["leader"].alias("leader"))
         )
         contractions.append(leaders)
-        links = checkpoint(contract(links, leaders).distinct())
+        links = advance(links, contract(links, leaders).distinct())
         if links.isEmpty():
             break
+    release(links)
 
     components = contractions.pop().toDF("node", "component")
     for leaders in reversed(contractions):
@@ -91,10 +92,11 @@ def page_rank(
     try:
         for _ in range(iterations):
             copies = inflows.withColumn("shard", F.explode(all_shards))
-            inflows = checkpoint(
+            inflows = advance(
+                inflows,
                 transitions.join(copies, ["id", "shard"], "left")
                 .groupBy(F.col("to_id").alias("id"), F.col("to_shards").alias("shards"))
-                .agg(F.sum(value * F.col("share")).alias("inflow"))
+                .agg(F.sum(value * F.col("share")).alias("inflow")),
             )
             restart = 1 - damping * inflows.agg(F.coalesce(F.sum("inflow"), F.lit(0.0))).scalar()
             value = damping * F.coalesce("inflow", F.lit(0.0)) + restart * F.col("seed")
@@ -127,24 +129,27 @@ def hops_to_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     distances = checkpoint(targets.select("node", F.lit(0).cast("long").alias("hops")))
     links = links.select(*ENDS, F.lit(1).cast("long").alias("length"))
     num_links = links.count()
+    unsettled, relaxed = links, distances
     for passes_done in count():
         # Distances up to the number of passes are final, so the links of those nodes can go.
         settled = distances.where(F.col("hops") <= passes_done).toDF("src", "hops")
-        links = checkpoint(skew_join(links, settled, ["src"], "left_anti"))
-        offers = skew_join(links, distances.toDF("dst", "hops"), ["dst"]).select(
+        unsettled = advance(unsettled, skew_join(links, settled, ["src"], "left_anti"))
+        offers = skew_join(unsettled, distances.toDF("dst", "hops"), ["dst"]).select(
             F.col("src").alias("node"), (F.col("hops") + F.col("length")).alias("offer")
         )
         known, best = F.min("hops"), F.least(F.min("hops"), F.min("offer"))
-        relaxed = checkpoint(
+        relaxed = advance(
+            relaxed,
             distances.unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
-            .agg(best.alias("hops"), F.equal_null(known, best).alias("is_unchanged"))
+            .agg(best.alias("hops"), F.equal_null(known, best).alias("is_unchanged")),
         )
         distances = relaxed.select("node", "hops")
         if relaxed.where(~F.col("is_unchanged")).isEmpty():
             break
         # Links in a closed cycle would double in length for ever. No shortest path is that long.
-        links = _skip_single_exits(links).where(F.col("length") <= num_links)
+        links = _skip_single_exits(unsettled).where(F.col("length") <= num_links)
+    release(unsettled)
     return distances
 
 

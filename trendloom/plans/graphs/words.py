@@ -12,7 +12,7 @@ from trendloom.plans.history.tables import clean_searches
 from trendloom.sources.scratch import checkpoint
 
 
-def token_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+def token_communities(spark: SparkSession, source_dir: str, max_sweeps: int = 12) -> DataFrame:
     """Divide the vocabulary into themes of words that are used together.
 
     A community is named after its smallest token. ``strength`` is how often a token stands next
@@ -26,7 +26,7 @@ def token_communities(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.sum("num_occurrences").alias("weight"))
     )
-    tokens = checkpoint(louvain(links))
+    tokens = checkpoint(louvain(links, max_sweeps=max_sweeps))
     names = tokens.groupBy("community").agg(F.min("node").alias("name"))
     named = skew_join(tokens, names, ["community"]).select("node", "name", "strength")
     return named.toDF("token", "community", "strength")

@@ -3,11 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.sources import files
 
+_CHECKPOINT_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -28,17 +33,48 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/trendloom-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` now and keep them as a table in the shared folder, cutting their lineage.
 
     Unlike ``DataFrame.checkpoint``, a table lets readers skip columns and tells the planner its
     true size. An inherited size estimate would be squared by every self-join of an iterative job,
-    until planning itself stalls. The table's folder, which this call creates, is removed when the
-    application ends.
+    until planning itself stalls. The table's folder, which this call creates, is removed by
+    ``release`` or else when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.partitionBy(*partition_by).parquet(folder, mode="errorifexists")
     file_system, own_folder = files.locate(spark, folder)
     file_system.deleteOnExit(own_folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _CHECKPOINT_FOLDERS[stored] = folder
+    return stored
+
+
+def release(*checkpoints: DataFrame) -> None:
+    """Remove the tables behind results of ``checkpoint`` that nothing will read again.
+
+    Any other DataFrame is ignored, so only folders that this application made can be removed.
+    """
+    for stored in checkpoints:
+        if folder := _CHECKPOINT_FOLDERS.pop(stored, None):
+            file_system, own_folder = files.locate(stored.sparkSession, folder)
+            file_system.delete(own_folder, True)
+            file_system.cancelDeleteOnExit(own_folder)
+
+
+@contextmanager
+def temporary(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """A checkpoint that lasts for a ``with`` block, such as one micro-batch."""
+    stored = checkpoint(rows, partition_by)
+    try:
+        yield stored
+    finally:
+        release(stored)
+
+
+def advance(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Checkpoint the next state of a loop, and release the state that it replaces."""
+    stored = checkpoint(rows)
+    release(previous)
+    return stored
