@@ -4,15 +4,19 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
 from tests.comparing import query, rows
 from tests.datasets import conversion, search, write_sources
+from trendloom.operators.neighbours import cosine_neighbours
+from trendloom.operators.phrases import explode_ngrams
+from trendloom.plans.history.tables import clean_searches
 from trendloom.plans.models.classifiers import conversion_propensity, exclusion_lookalikes
 from trendloom.plans.models.forecasts import fit_engagement_weights, ngram_audience_forecast
-from trendloom.plans.models.picks import personal_trend_picks
-from trendloom.plans.models.semantics import nearest_neighbours, query_topics, token_neighbours
+from trendloom.plans.models.picks import personal_trend_picks, taste_segments
+from trendloom.plans.models.semantics import query_topics, token_neighbours
 
 THEMES = [
     "wool fleece parka mittens beanie thermal".split(),
@@ -172,34 +176,83 @@ def test_a_user_who_searched_nearly_everything_gets_what_remains(spark, awkward_
     assert sum(user == "shared" for user, _, _ in picks) < 10
 
 
+def test_a_few_users_still_get_picks_by_taste(spark, tmp_path):
+    winter, summer = ["wool hat", "fur coat", "ski boots"], ["linen top", "straw bag"]
+    wordings = [winter] * 5 + [summer] * 9 + [winter[:2]]
+    searches = [search(99, f"u{n}", None, text) for n, own in enumerate(wordings) for text in own]
+    source_dir = write_sources(tmp_path, search_history=searches)
+    searched = explode_ngrams(clean_searches(spark, source_dir))
+    segments = taste_segments(searched, num_segments=24, seed=0, max_iterations=5)
+    assert sorted(size for _, size in rows(segments.groupBy("segment").count())) == [1, 5, 9]
+
+
 def test_topics_recover_planted_themes_and_count_every_search(spark, themed_dir):
     report = query_topics(spark, themed_dir, num_topics=6, num_words=3).toPandas()
     searches = report.groupby("top_words").num_searches.sum()
     large_topics = searches[searches > 200].index
     themes = [{THEME_OF[word] for word in words.split()} for words in large_topics]
     assert all(len(theme) == 1 for theme in themes) and set.union(*themes) == {0, 1, 2}
-    assert (report.num_searches.sum(), searches.sum()) == (4802, 4800)
+    assert (report.num_searches.sum(), searches.sum()) == (4802, 4801)
+
+
+@pytest.mark.parametrize("texts", [["hat", "red coat", "42"], ["42", "xl"]])
+def test_topics_count_every_search_of_a_tiny_log(spark, tmp_path, texts):
+    searches = [search(1, text, None, text) for text in texts]
+    report = query_topics(spark, write_sources(tmp_path, search_history=searches), passes=2)
+    counted = report.toPandas()
+    assert counted.num_searches.sum() == len(texts)
+    assert counted.dropna().num_searches.sum() == len({"hat", "red coat"} & set(texts))
+
+
+def test_only_searches_without_tokens_lack_a_topic(spark, sample_dir):
+    report = query_topics(spark, sample_dir, passes=3).toPandas()
+    sql = """
+        SELECT count(*), count(*) FILTER (len(clean) > 0)
+        FROM ${clean_searches} JOIN ${text_words} USING (text)
+    """
+    totals = report.num_searches.sum(), report.dropna().num_searches.sum()
+    assert [totals] == rows(query(sample_dir, sql))
 
 
 def test_neighbours_come_from_the_same_theme(spark, themed_dir):
     found = rows(token_neighbours(spark, themed_dir))
     with_typo = {**THEME_OF, "flece": THEME_OF["fleece"]}
     assert len(found) == 5 * len(with_typo)
-    assert all(with_typo[token] == THEME_OF[neighbour] for token, _, neighbour, _ in found)
+    assert all(with_typo[token] == with_typo[neighbour] for token, _, neighbour, _ in found)
 
 
-def test_neighbour_search_equals_brute_force(spark):
-    vectors = np.random.default_rng(0).normal(size=(300, 4))
-    named = [(f"t{n:03}", vector) for n, vector in enumerate(vectors.tolist())]
-    tokens = spark.createDataFrame(named, "token string, vector array<double>")
-    found = nearest_neighbours(tokens, tokens, 2)
+def test_every_token_that_shares_a_text_has_neighbours(spark, sample_dir):
+    sql = """
+        SELECT DISTINCT unnest(clean) FROM ${clean_searches} JOIN ${text_words} USING (text)
+        WHERE len(list_distinct(clean)) > 1
+    """
+    found = token_neighbours(spark, sample_dir).toPandas()
+    assert {token for (token,) in rows(query(sample_dir, sql))} <= set(found.token)
+    assert found.groupby("token").size().eq(5).all()
 
+
+def true_and_found_neighbours(spark, vectors, **options):
+    tokens = [{"token": f"t{n:04}", "vector": vector} for n, vector in enumerate(vectors)]
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    assert rows(found) == [
-        (f"t{n:03}", rank, f"t{other:03}", pytest.approx(cosines[other], abs=1e-5))
+    true = [
+        (f"t{n:04}", rank, f"t{other:04}", pytest.approx(cosines[other]))
         for n, cosines in enumerate(directions @ directions.T)
         for rank, other in enumerate(np.argsort(-cosines)[1:3], 1)
     ]
+    frame = spark.createDataFrame(pa.Table.from_pylist(tokens))
+    return true, rows(cosine_neighbours(frame, 2, **options))
+
+
+def test_neighbour_search_within_one_block_equals_brute_force(spark):
+    true, found = true_and_found_neighbours(spark, np.random.default_rng(0).normal(size=(300, 4)))
+    assert found == true
+
+
+def test_neighbour_search_over_many_blocks_has_high_recall(spark):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(100, 64)).repeat(30, axis=0) + rng.normal(0, 0.5, (3000, 64))
+    true, found = true_and_found_neighbours(spark, vectors, block_size=150)
+    assert len({row[::2] for row in true} & {row[::2] for row in found}) >= 0.9 * len(true)
 
 
 @pytest.mark.parametrize(

@@ -68,6 +68,11 @@ def last_words(phrase: Column | str, count: int = 1) -> Column:
     return F.substring_index(phrase, " ", -count)
 
 
+def token_bucket(token: Column | str, buckets: int) -> Column:
+    """The hash bucket of a token, from 0."""
+    return F.pmod(F.xxhash64(token), F.lit(buckets))
+
+
 def token_buckets(token: Column | str, buckets: int) -> Column:
     """The aggregate of a group's distinct tokens as hash buckets, so at most ``buckets`` values."""
-    return F.collect_set(F.pmod(F.xxhash64(token), F.lit(buckets)))
+    return F.collect_set(token_bucket(token, buckets))

@@ -1,5 +1,6 @@
 """Logistic models of which searches convert and of which accounts belong on the exclusion list."""
 
+import logging
 from datetime import datetime
 from functools import reduce
 
@@ -25,8 +26,12 @@ ACCOUNT_FEATURES = 2**14
 # A habit is described by which of these shares of a user's events it exceeds.
 HABIT_LEVELS = (0.0, 0.1, 0.25, 0.5)
 
+logger = logging.getLogger(__name__)
 
-def fit_classifier(examples: DataFrame, num_features: int, shrinkage: float) -> PipelineModel:
+
+def fit_classifier(
+    examples: DataFrame, num_features: int, max_iterations: int, shrinkage: float
+) -> PipelineModel:
     """Fit a logistic regression of ``label`` on the presence of each of the hashed ``terms``.
 
     Rows count by their ``weight``. ``shrinkage`` is the precision of a normal prior on every
@@ -46,11 +51,14 @@ def fit_classifier(examples: DataFrame, num_features: int, shrinkage: float) ->
             weightCol="weight",
             regParam=shrinkage / total_weight,
             standardization=False,
-            maxIter=40,
+            maxIter=max_iterations,
             tol=1e-4,
         ),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    model = Pipeline(stages=stages).fit(examples)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        logger.warning("the fit had not converged after max_iterations=%d", max_iterations)
+    return model
 
 
 def conversion_propensity(
@@ -58,6 +66,7 @@ def conversion_propensity(
     source_dir: str,
     model_path: str | None = None,
     train_until: datetime = RECENT_START,
+    max_iterations: int = 40,
 ) -> DataFrame:
     """Learn from wording and kind how likely a search is to convert, and score the later searches.
 
@@ -82,7 +91,7 @@ def conversion_propensity(
         .where(F.col("weight") > 0)
     )
     model_path = model_path or scratch_folder(spark)
-    fit_classifier(examples, WORDING_FEATURES, shrinkage=20).save(model_path)
+    fit_classifier(examples, WORDING_FEATURES, max_iterations, shrinkage=20).save(model_path)
 
     scored = PipelineModel.load(model_path).transform(outcomes.where("is_held_out"))
     return scored.select("text", "is_image_area", searches, converted, _chance("probability"))
@@ -113,7 +122,9 @@ def account_profiles(events: DataFrame) -> DataFrame:
     return habits.join(wording, "user_id").select("user_id", terms)
 
 
-def exclusion_lookalikes(spark: SparkSession, source_dir: str, folds: int = 3) -> DataFrame:
+def exclusion_lookalikes(
+    spark: SparkSession, source_dir: str, folds: int = 3, max_iterations: int = 40
+) -> DataFrame:
     """Score how much each user behaves like the listed accounts, to find those the list lacks.
 
     Users are split into folds, and each fold is scored by a model fitted on the others, so that
@@ -128,7 +139,7 @@ def exclusion_lookalikes(spark: SparkSession, source_dir: str, folds: int = 3) -
 
     def score(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold
-        model = fit_classifier(users.where(~in_fold), ACCOUNT_FEATURES, shrinkage=3)
+        model = fit_classifier(users.where(~in_fold), ACCOUNT_FEATURES, max_iterations, shrinkage=3)
         scored = model.transform(users.where(in_fold))
         return scored.select("user_id", "is_listed", _chance("score"))
 

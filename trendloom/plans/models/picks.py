@@ -1,5 +1,6 @@
 """Personal picks of phrases, from what users with a similar taste search."""
 
+import logging
 from datetime import datetime
 
 from pyspark.ml import Pipeline
@@ -21,6 +22,8 @@ TASTE_FEATURES = 2**14
 # A segment's preferences are blended with those of this many average users.
 PRIOR_USERS = 100
 
+logger = logging.getLogger(__name__)
+
 
 def personal_trend_picks(
     spark: SparkSession,
@@ -30,6 +33,7 @@ def personal_trend_picks(
     min_users: int = 5,
     num_segments: int = 24,
     seed: int = 0,
+    max_iterations: int = 20,
 ) -> DataFrame:
     """For each user, the bigrams most liked in their taste segment that they have not searched.
 
@@ -45,7 +49,7 @@ def personal_trend_picks(
     )
     searched = skew_join(searched, candidates, ["ngram"], "left_semi")
 
-    users = checkpoint(taste_segments(searched, num_segments, seed))
+    users = checkpoint(taste_segments(searched, num_segments, seed, max_iterations))
     searched = checkpoint(skew_join(searched, users, ["user_id"]))
     liking = F.col("segment_users") + F.col("all_users") * (PRIOR_USERS / max(users.count(), 1))
     per_segment = searched.groupBy("segment", "ngram").agg(F.count("*").alias("segment_users"))
@@ -62,8 +66,13 @@ def personal_trend_picks(
     return skew_join(free, lists, ["segment", "place"]).select("user_id", "pick_rank", "ngram")
 
 
-def taste_segments(searched: DataFrame, num_segments: int, seed: int) -> DataFrame:
-    """Cluster users by the words of their phrases: ``user_id``, ``num_searched``, ``segment``."""
+def taste_segments(
+    searched: DataFrame, num_segments: int, seed: int, max_iterations: int
+) -> DataFrame:
+    """Cluster users by the words of their phrases: ``user_id``, ``num_searched``, ``segment``.
+
+    With fewer tastes than segments, each taste is a segment of its own.
+    """
     profiles = checkpoint(
         searched.select("user_id", F.posexplode(F.split("ngram", " ")).alias("offset", "token"))
         .groupBy("user_id")
@@ -72,16 +81,17 @@ def taste_segments(searched: DataFrame, num_segments: int, seed: int) -> DataFra
             token_buckets("token", TASTE_FEATURES).alias("terms"),
         )
     )
-    if profiles.count() < num_segments:
+    if profiles.isEmpty():
         return profiles.select("user_id", "num_searched", F.lit(0).alias("segment"))
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=TASTE_FEATURES, binary=True),
-        KMeans(
-            k=num_segments, distanceMeasure="cosine", maxIter=12, seed=seed, predictionCol="segment"
-        ),
+        KMeans(k=num_segments, distanceMeasure="cosine", maxIter=max_iterations, seed=seed),
     ]
-    segmented = Pipeline(stages=stages).fit(profiles).transform(profiles)
-    return segmented.select("user_id", "num_searched", "segment")
+    model = Pipeline(stages=stages).fit(profiles)
+    if model.stages[-1].summary.numIter >= max_iterations:
+        logger.warning("taste segments were still moving after max_iterations=%d", max_iterations)
+    segment = F.col("prediction").alias("segment")
+    return model.transform(profiles).select("user_id", "num_searched", segment)
 
 
 def _first_free_places(users: DataFrame, taken: DataFrame, count: int) -> DataFrame:

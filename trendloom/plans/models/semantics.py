@@ -1,47 +1,27 @@
-"""What words mean to users: style topics, and words that stand in for each other."""
+"""What words mean to users: style topics, and words that stand in for each other.
 
-import math
-from collections.abc import Iterator
+Neither job has a vocabulary limit, and no token passes through the driver.
+"""
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, Word2Vec
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.scores import image_factor, is_converted, row_weight
-from trendloom.functions.text import clean_tokens
+from trendloom.functions.text import clean_tokens, token_bucket, token_buckets
 from trendloom.functions.times import utc_date
-from trendloom.operators.ordered import number_rows
+from trendloom.operators.joins import skew_join
+from trendloom.operators.neighbours import cosine_neighbours
+from trendloom.operators.ranking import first_rows
 from trendloom.operators.sessions import assign_sessions, session_slot, span_bounds
 from trendloom.plans.history.tables import attributed_searches, clean_searches
 from trendloom.sources.scratch import checkpoint
 
-TOPIC_SCHEMA = (
-    "topic int, top_words string, search_date date, num_searches bigint, num_converted bigint, "
-    "engagement_weight double"
-)
-NEIGHBOUR_SCHEMA = "token string, neighbour_rank int, neighbour string, similarity double"
-
-# Each iteration of online LDA learns from a random batch of users: this many, or this share.
-USERS_PER_BATCH = 3000
-MIN_BATCH_SHARE = 0.05
-# Word2Vec passes over a small corpus several times, until it has seen about this many tokens.
-TRAINING_TOKENS = 3_000_000
-SEARCHES_PER_SENTENCE = 20
-# The rows of one matrix product in the neighbour search, which bounds a task's memory.
-TOKENS_PER_PRODUCT = 256
-
-
-def fit_topics(documents: DataFrame, num_topics: int, seed: int) -> LDAModel:
-    """Fit online LDA to one ``features`` vector of word counts per user."""
-    batch_share = min(1.0, max(MIN_BATCH_SHARE, USERS_PER_BATCH / documents.count()))
-    lda = LDA(k=num_topics, maxIter=30, subsamplingRate=batch_share, learningOffset=4, seed=seed)
-    # Fitting costs far more than the documents' size in bytes suggests, so use every core.
-    return lda.fit(documents.repartition(documents.sparkSession.sparkContext.defaultParallelism))
+TOTALS = ("num_searches", "num_converted", "engagement_weight")
+# One dimension for each bit of a token's hash.
+DIMENSIONS = 64
 
 
 def query_topics(
@@ -49,161 +29,124 @@ def query_topics(
     source_dir: str,
     num_topics: int = 16,
     num_words: int = 8,
-    vocabulary_size: int = 20_000,
-    min_users: int = 3,
+    num_features: int = 2**14,
+    passes: int = 15,
     seed: int = 0,
 ) -> DataFrame:
     """Learn style topics from the words that each user searches, and follow them day by day.
 
-    One row per topic and UTC day. Each search counts for its likeliest topic; those without any
-    word of the model's vocabulary are reported under a null topic, so every search is counted.
+    One row per topic and UTC day. Every token is hashed to one of ``num_features`` features, and
+    each of the ``passes`` of LDA learns from every user. A search counts for its likeliest topic,
+    or for the null topic if it has no clean token, so every search is counted. ``top_words`` are
+    the tokens in most of a topic's searches.
     """
     searches = checkpoint(
         attributed_searches(spark, source_dir).select(
             "user_id",
-            clean_tokens("text").alias("tokens"),
+            F.array_distinct(clean_tokens("text")).alias("tokens"),
             utc_date("created_at").alias("search_date"),
             is_converted().alias("is_converted"),
             (row_weight() * image_factor()).alias("weight"),
         )
     )
-    used = checkpoint(searches.select("user_id", F.explode("tokens").alias("token")).distinct())
-    common = checkpoint(_most_frequent(used, vocabulary_size).where(F.col("count") >= min_users))
-    vocabulary = sorted(row.token for row in common.collect())
-    if not vocabulary:
-        return spark.createDataFrame([], TOPIC_SCHEMA)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    # A user's words are a subset of the vocabulary, however much they search.
-    documents = checkpoint(
-        used.join(F.broadcast(common), "token", "left_semi")
+    users = checkpoint(
+        searches.select("user_id", F.explode("tokens").alias("token"))
         .groupBy("user_id")
-        .agg(F.collect_list("token").alias("tokens"))
+        .agg(token_buckets("token", num_features).alias("terms"))
     )
-    model = fit_topics(vectorizer.transform(documents), num_topics, seed)
-
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
-    top_words = F.array_join(F.transform("termIndices", lambda index: words[index]), " ")
-    topics = model.describeTopics(num_words).select("topic", top_words.alias("top_words"))
-    shares = F.col("shares")
-    likeliest = F.when(F.array_max(shares) > 0, F.array_position(shares, F.array_max(shares)) - 1)
-    totals = ("num_searches", "num_converted", "engagement_weight")
-    return (
+    wordings = (
         searches.groupBy("search_date", "tokens")
         .agg(F.count("*"), F.count_if("is_converted"), F.sum("weight"))
-        .toDF("search_date", "tokens", *totals)
-        .transform(vectorizer.transform)
-        .transform(model.transform)
-        .withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        .groupBy(likeliest.cast("int").alias("topic"), "search_date")
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .join(topics, "topic", "left")
-        .select("topic", "top_words", "search_date", *totals)
+        .toDF("search_date", "tokens", *TOTALS)
+        .withColumn("terms", F.transform("tokens", lambda token: token_bucket(token, num_features)))
     )
-
-
-def session_sentences(searches: DataFrame) -> DataFrame:
-    """The ``tokens`` of each session's distinct texts in time order, long sessions in pieces."""
-    session, order = ["user_id", "session_start"], ["started_at", "text"]
-    texts = checkpoint(searches.groupBy("user_id", session_slot(), "text").agg(*span_bounds()))
-    in_order = F.sort_array(F.collect_list(F.struct("number", "tokens")))
+    lda = LDA(
+        k=num_topics,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        seed=seed,
+        # The random start and the prior cover unused features too, and must not drown the words.
+        learningOffset=0.01,
+        topicConcentration=0.001,
+        # Users who were pressed into single topics early on would lock unrelated themes together.
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
+    )
+    assigned = checkpoint(_with_topics(wordings, users, lda, num_features))
     return (
-        number_rows(assign_sessions(texts), session, order, "number")
-        .withColumn("tokens", clean_tokens("text"))
-        .groupBy(*session, F.ceil(F.col("number") / SEARCHES_PER_SENTENCE))
-        .agg(F.flatten(in_order["tokens"]).alias("tokens"))
-        .select("tokens")
+        assigned.groupBy("topic", "search_date")
+        .agg(*(F.sum(name).alias(name) for name in TOTALS))
+        .join(_top_words(assigned, num_words), "topic", "left")
+        .select("topic", "top_words", "search_date", *TOTALS)
     )
 
 
-def nearest_neighbours(tokens: DataFrame, vocabulary: DataFrame, count: int) -> DataFrame:
-    """For each ``token``, the ``count`` other vocabulary tokens closest by cosine of ``vector``.
+def token_neighbours(spark: SparkSession, source_dir: str, num_neighbours: int = 5) -> DataFrame:
+    """Learn word vectors from search sessions, and list each token's closest ones as synonyms.
 
-    ``vocabulary`` must be of a model's bounded size. It is broadcast as one matrix, which each
-    task multiplies with its own tokens, so the search is exact. Zero vectors get no neighbours.
+    Any token, however rare, has neighbours and can be one, provided that it ever shared a session
+    with another.
     """
+    return cosine_neighbours(word_vectors(clean_searches(spark, source_dir)), num_neighbours)
 
-    def directions(rows: pd.DataFrame) -> np.ndarray:
-        vectors = np.stack(rows["vector"].to_numpy()).astype(np.float32)
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-    model = vocabulary.toPandas()
-    shared = tokens.sparkSession.sparkContext.broadcast((model["token"], directions(model)))
-    count = min(count, len(model) - 1)
-
-    def closest(rows: pd.DataFrame, words: pd.Index, matrix: np.ndarray) -> pd.DataFrame:
-        cosines = (directions(rows) @ matrix.T).clip(-1, 1)
-        itself = words.get_indexer(rows["token"])
-        cosines[itself >= 0, itself[itself >= 0]] = -np.inf
-        best = np.argpartition(-cosines, range(count), axis=1)[:, :count]
-        return pd.DataFrame(
-            {
-                "token": rows["token"].to_numpy().repeat(count),
-                "neighbour_rank": np.tile(np.arange(1, count + 1), len(rows)),
-                "neighbour": words[best.ravel()],
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, matrix = shared.value
-        words = pd.Index(names)
-        for batch in batches:
-            for start in range(0, len(batch), TOKENS_PER_PRODUCT):
-                yield closest(batch[start : start + TOKENS_PER_PRODUCT], words, matrix)
-
-    has_direction = F.exists("vector", lambda coordinate: coordinate != 0)
-    return tokens.where(has_direction).mapInPandas(search, NEIGHBOUR_SCHEMA)
 
+def word_vectors(searches: DataFrame) -> DataFrame:
+    """A ``vector`` for each ``token``, by random indexing (Kanerva et al., 2000).
 
-def token_neighbours(
-    spark: SparkSession,
-    source_dir: str,
-    num_neighbours: int = 5,
-    vocabulary_size: int = 100_000,
-    min_count: int = 5,
-    dimensions: int = 32,
-    seed: int = 0,
-) -> DataFrame:
-    """Learn word vectors from search sessions, and list each token's closest ones as synonyms.
-
-    Vectors are trained for the tokens with ``min_count`` occurrences, a bar that rises as far as
-    it takes to keep the model within ``vocabulary_size``. These are the words that a trend can be
-    merged into. Every rarer token is placed at the mean of the sessions in which it occurs.
+    The bits of its hash give every token a random code. Its vector is the mean code of the other
+    tokens in its sessions, less the mean over all tokens: a random projection of the company it
+    keeps. Sessions are only ever summed, so they stay whole however long they are.
     """
-    sentences = checkpoint(session_sentences(clean_searches(spark, source_dir)))
-    occurrences = sentences.select(F.explode("tokens").alias("token"))
-    leading = _most_frequent(occurrences, vocabulary_size + 1).select("count")
-    counts = [count for (count,) in leading.collect()]
-    if len(counts) > vocabulary_size:
-        min_count = max(min_count, min(counts) + 1)
-    if sum(count >= min_count for count in counts) < 2:
-        return spark.createDataFrame([], NEIGHBOUR_SCHEMA)
-
-    learner = Word2Vec(
-        inputCol="tokens",
-        outputCol="context",
-        vectorSize=dimensions,
-        minCount=min_count,
-        numPartitions=spark.sparkContext.defaultParallelism,
-        maxIter=min(4, math.ceil(TRAINING_TOKENS / sum(counts))),
-        stepSize=0.05,
-        seed=seed,
+    session = ["user_id", "session_start"]
+    texts = checkpoint(searches.groupBy("user_id", session_slot(), "text").agg(*span_bounds()))
+    uses = checkpoint(
+        assign_sessions(texts)
+        .select(*session, F.explode_outer(clean_tokens("text")).alias("token"))
+        .dropna()
+        .distinct()
     )
-    model = learner.fit(sentences)
-    trained = model.getVectors().toDF("token", "vector")
-    placed = (
-        model.transform(sentences)
-        .select(F.explode("tokens").alias("token"), "context")
-        .join(F.broadcast(trained), "token", "left_anti")
+    codes = {f"d{bit}": F.expr(f"bit_get(code, {bit})") for bit in range(DIMENSIONS)}
+    coded = uses.withColumn("code", F.xxhash64("token"))
+    companies = (
+        coded.groupBy(session)
+        .agg((F.count("*") - 1).alias("others"), *(F.sum(c).alias(d) for d, c in codes.items()))
+        .where(F.col("others") > 0)
+    )
+    company = (F.avg((F.col(d) - own) / F.col("others")).alias(d) for d, own in codes.items())
+    means = checkpoint(
+        skew_join(coded, companies, session)
         .groupBy("token")
-        .agg(Summarizer.mean(F.col("context")).alias("vector"))
+        .agg(F.count("*").alias("uses"), *company)
+    )
+    centre = means.selectExpr(*(f"coalesce(sum({d} * uses) / sum(uses), 0)" for d in codes)).first()
+    vector = F.array(*(F.col(d) - mean for d, mean in zip(codes, centre)))
+    return means.select("token", vector.alias("vector"))
+
+
+def _with_topics(wordings: DataFrame, users: DataFrame, lda: LDA, num_features: int) -> DataFrame:
+    """Fit topics to the users' ``terms``, and add the likeliest ``topic`` of each wording."""
+    if users.isEmpty():
+        return wordings.withColumn("topic", F.lit(None).cast("int"))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features)
+    # Fitting costs far more than the users' size in bytes suggests, so use every core.
+    partitions = users.sparkSession.sparkContext.defaultParallelism
+    model = lda.fit(hasher.transform(users.repartition(partitions, "user_id")))
+    shares = F.col("shares")
+    likeliest = F.array_position(shares, F.array_max(shares)).cast("int") - 1
+    return (
+        model.transform(hasher.transform(wordings))
+        .withColumn("shares", vector_to_array(F.col("topicDistribution")))
+        .select(*wordings.columns, F.when(F.size("terms") > 0, likeliest).alias("topic"))
     )
-    as_array = ["token", vector_to_array(F.col("vector")).alias("vector")]
-    every_token = trained.unionByName(placed).select(as_array)
-    return nearest_neighbours(every_token, trained.select(as_array), num_neighbours)
 
 
-def _most_frequent(rows: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` tokens with most rows, with their ``count``."""
-    return rows.groupBy("token").count().orderBy(F.desc("count"), "token").limit(limit)
+def _top_words(assigned: DataFrame, count: int) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "token")))
+    return (
+        assigned.withColumn("token", F.explode("tokens"))
+        .groupBy("topic", "token")
+        .agg(F.sum("num_searches").alias("searches"))
+        .transform(first_rows, count, ["topic"], [F.desc("searches"), "token"])
+        .groupBy("topic")
+        .agg(F.array_join(in_order["token"], " ").alias("top_words"))
+    )
