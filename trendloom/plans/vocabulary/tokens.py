@@ -1,19 +1,23 @@
 """Single tokens: which deserve a place on the stop list, and which are misspellings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.scores import has_conversions
 from trendloom.functions.text import clean_tokens, tokenize
 from trendloom.operators.joins import skew_join
+from trendloom.operators.ordered import number_rows
 from trendloom.operators.trends import leading_bigrams, phrase_scores
 from trendloom.plans.history.tables import clean_searches, search_identities
 from trendloom.settings import DEFAULTS, TrendSettings
 from trendloom.sources.schemas import SCORED_COLUMNS
 from trendloom.sources.scratch import checkpoint
 
-# Stands for any one letter in an edit pattern. Tokens hold only a-z.
+# In an edit pattern, these stand for any one letter and for the end. Tokens hold only a-z.
 WILDCARD = "?"
+END = "$"
 
 
 def stop_word_review(
@@ -65,44 +69,39 @@ def spelling_variants(
     An edit inserts, deletes or replaces a letter, or swaps two neighbours. Instead of comparing
     tokens with each other, both sides spell out patterns with at most one wildcard, which are
     equal exactly when one edit connects them. Only the most used token of each pattern matters,
-    so the join has one match per row.
+    so the join has one match per row. A pattern is a 64-bit digest and a token travels as its
+    rank, so the work is linear in a token's length.
     """
-    users, length = F.col("num_users"), F.length("token")
+    users = F.col("num_users")
     tokens = checkpoint(
         clean_searches(spark, source_dir)
         .select("user_id", F.explode(clean_tokens("text")).alias("token"))
         .groupBy("token")
         .agg(F.count_distinct("user_id").alias("num_users"))
+        .transform(number_rows, [], [users.desc(), "token"])
     )
-    frequent = tokens.where(users >= min_ratio)
-    best_of_pattern = (
-        _edit_patterns(frequent, F.col("token"), _spliced(F.lit(WILDCARD), replacing=1))
-        .withColumnsRenamed({"token": "correction", "num_users": "correction_users"})
-        .groupBy("pattern")
-        .agg(*_most_used_correction())
-    )
-
-    # A token's patterns grow with the square of its length, so pasted junk that no frequent
-    # token comes close to in length is set aside first.
-    near_lengths = frequent.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
-    suspects = (
-        tokens.withColumn("length", length)
-        .where(length >= min_length)
-        .transform(skew_join, near_lengths.distinct(), ["length"], "left_semi")
+    unedited_or_replaced = F.when(F.col("letter") == END, F.col("unedited")).otherwise(
+        F.col("replaced")
     )
-    next_two = F.substring("token", F.col("offset") + 1, F.lit(2))
-    edits = (
-        _spliced(F.lit(WILDCARD), replacing=0),
-        _spliced(F.lit(WILDCARD), replacing=1),
-        _spliced(F.lit(""), replacing=1),
-        _spliced(F.reverse(next_two), replacing=2),
+    best_of_pattern = (
+        _edit_patterns(tokens.where(users >= min_ratio))
+        .groupBy(unedited_or_replaced.alias("pattern"))
+        .agg(F.min("rank").alias("correction_rank"), F.max(users).alias("correction_users"))
     )
-    return (
-        _edit_patterns(suspects, *edits)
+    edits = F.array("inserted", "replaced", "deleted", "swapped")
+    corrections = (
+        _edit_patterns(tokens.where(F.length("token") >= min_length))
+        .select("rank", users, F.explode(edits).alias("pattern"))
         .join(best_of_pattern, "pattern")
         .where(F.col("correction_users") >= users * min_ratio)
-        .groupBy("token", users)
-        .agg(*_most_used_correction())
+        .groupBy("rank")
+        .agg(F.min("correction_rank").alias("correction_rank"))
+    )
+    meant = tokens.select("rank", "token", users).toDF(
+        "correction_rank", "correction", "correction_users"
+    )
+    return skew_join(corrections.join(tokens, "rank"), meant, ["correction_rank"]).select(
+        "token", "num_users", "correction", "correction_users"
     )
 
 
@@ -136,20 +135,39 @@ def spelling_corrected_trends(
     )
 
 
-def _edit_patterns(tokens: DataFrame, *patterns: Column) -> DataFrame:
-    """One row per token, ``offset`` into it and given ``pattern``."""
-    offsets = tokens.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("token"))))
-    return offsets.withColumn("pattern", F.explode(F.array(*patterns)))
-
+def _edit_patterns(tokens: DataFrame) -> DataFrame:
+    """One row per ``letter`` of a token and for its end, with the digest of each edit there.
 
-def _spliced(letters: Column, replacing: int) -> Column:
-    """The token with ``letters`` in the place of ``replacing`` letters at ``offset``."""
-    return F.overlay("token", letters, F.col("offset") + 1, replacing)
-
-
-def _most_used_correction() -> list[Column]:
-    preference = F.struct(-F.col("correction_users"), "correction")
-    return [
-        F.min_by("correction", preference).alias("correction"),
-        F.max("correction_users").alias("correction_users"),
-    ]
+    A digest is the XOR of the hashes of all letters at their positions. An edit keeps the part
+    before it and moves the part after it by at most one, so running XORs give both.
+    """
+    letter, offset, wildcard = F.col("letter"), F.col("offset"), F.lit(WILDCARD)
+    whole = Window.partitionBy("rank")
+    in_order = whole.orderBy(offset)
+
+    def placed(char: Column, shift: int = 0) -> Column:
+        return F.xxhash64(char, offset + shift)
+
+    def xor(*terms: Column) -> Column:
+        return reduce(lambda left, right: left.bitwiseXOR(right), terms)
+
+    def rest(shift: int) -> Column:
+        return xor(*(F.bit_xor(placed(letter, shift)).over(part) for part in (whole, in_order)))
+
+    letters = F.posexplode(F.split(F.concat("token", F.lit(END)), "")).alias("offset", "letter")
+    parts = {
+        "unedited": F.bit_xor(placed(letter)).over(whole),
+        "head": xor(F.bit_xor(placed(letter)).over(in_order), placed(letter)),
+        "pulled": rest(-1),
+        "pushed": rest(1),
+        "next": F.lead(letter, default=END).over(in_order),
+    }
+    unedited, head, pulled, pushed, following = map(F.col, parts)
+    others = xor(unedited, placed(letter))
+    edits = {
+        "inserted": xor(head, placed(wildcard), placed(letter, 1), pushed),
+        "replaced": xor(others, placed(wildcard)),
+        "deleted": xor(head, pulled),
+        "swapped": xor(others, placed(following, 1), placed(following), placed(letter, 1)),
+    }
+    return tokens.select("rank", "num_users", letters).withColumns(parts).withColumns(edits)
