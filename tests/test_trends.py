@@ -1,5 +1,6 @@
 """The scoring rules, on an example that is small enough to work out by hand."""
 
+import re
 import uuid
 
 import pytest
@@ -116,10 +117,15 @@ def test_every_exact_half_rounds_up(spark):
     assert_same(normalize_scores(scores), rounded_up)
 
 
-def test_plan_filters_at_the_scans_and_stays_in_the_jvm(spark, sample_dir, capsys):
-    trending_ngrams(read_logs(spark, sample_dir), PERIOD_END).explain("formatted")
-    plan = capsys.readouterr().out
+def test_plan_scans_once_hashes_and_stays_in_the_jvm(spark, sample_dir, set_conf, capsys):
+    set_conf("spark.sql.maxMetadataStringLength", 10_000)
+    trends = trending_ngrams(read_logs(spark, sample_dir), PERIOD_END)
+    trends.collect()
+    trends.explain()
+    plan = capsys.readouterr().out.split("\n+- == Initial Plan")[0]
     assert plan.count("GreaterThanOrEqual(created_at") == 4
+    assert re.search(r"HashAggregate\(keys=\[search_id.*partial_count", plan)
+    assert not re.search(r"SortAggregate.*partial_count", plan)
     for unwanted in ("arrived_at", "Python", "Cartesian", "NestedLoop"):
         assert unwanted not in plan
 

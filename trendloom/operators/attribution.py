@@ -79,15 +79,31 @@ def collapse_searches(attributed: DataFrame, by: Sequence[str] = ()) -> DataFram
 
     An identity found in both logs counts as an image-area search. Where unescaped pipes make
     different users or texts share an identity, the smallest of each represents it.
+
+    The user and the text are a prefix and a suffix of ``search_id``, so only their lengths are
+    aggregated. Unlike strings, these need no sort and add little to the shuffle. Just the rare
+    identities with extra pipes can have several texts, and are merged once more by string.
     """
-    return attributed.groupBy(*by, "search_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.min("text").alias("text"),
+    counts = ("num_rows", "num_click_out_events", "num_save_events")
+    has_extra_pipes = F.substring_index("search_id", "|", 3) != F.col("search_id")
+    per_text = attributed.groupBy(*by, "search_id", F.length("text")).agg(
+        F.left("search_id", F.min(F.length("user_id"))).alias("user_id"),
+        F.right("search_id", F.min(F.length("text"))).alias("text"),
         F.bool_or("is_image_area").alias("is_image_area"),
-        F.count("*").alias("num_rows"),
-        F.count("clicked_at").alias("num_click_out_events"),
-        F.count("saved_at").alias("num_save_events"),
+        *(F.count(of).alias(name) for of, name in zip(("*", "clicked_at", "saved_at"), counts)),
+        F.bool_or(has_extra_pipes).alias("has_extra_pipes"),
+    )
+    merged = (
+        per_text.where("has_extra_pipes")
+        .groupBy(*by, "search_id")
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.min("text").alias("text"),
+            F.bool_or("is_image_area").alias("is_image_area"),
+            *(F.sum(name).alias(name) for name in counts),
+        )
     )
+    return per_text.where(~F.col("has_extra_pipes")).select(merged.columns).union(merged)
 
 
 def engagement_weight(identities: DataFrame, settings: TrendSettings = DEFAULTS) -> DataFrame:
