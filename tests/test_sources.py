@@ -1,13 +1,24 @@
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same
+from trendloom.functions.times import utc_date
+from trendloom.operators.trends import trending_ngrams
+from trendloom.period import PERIOD_END
 from trendloom.plans.stages.publishing import unstored_trends
-from trendloom.sources.logs import MissingColumnsError, scan_source
+from trendloom.settings import DEFAULTS
+from trendloom.sources.logs import (
+    DAY_COLUMN,
+    MissingColumnsError,
+    read_exclusions,
+    read_logs_for_runs,
+    scan_source,
+)
 from trendloom.sources.schemas import EVENT_LOGS
-from trendloom.sources.scratch import checkpoint, shared_folder
+from trendloom.sources.scratch import checkpoint, release, shared_folder, temporary
 
 
 def test_a_missing_table_stops_the_read(spark, tmp_path):
@@ -40,6 +51,30 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
+def test_only_checkpoints_are_ever_released(spark, example_dir, scratch_left):
+    with pytest.raises(InterruptedError), temporary(spark.range(3)):
+        assert len(scratch_left()) == 1
+        raise InterruptedError
+    assert not scratch_left()
+    source = spark.read.parquet(f"{example_dir}/saved.parquet")
+    release(source)
+    assert source.count() == 3
+
+
+def test_runs_open_only_the_days_that_their_windows_reach(spark, example_dir, tmp_path, capsys):
+    for name in EVENT_LOGS:
+        log = scan_source(spark, example_dir, name).withColumn(DAY_COLUMN, utc_date("created_at"))
+        log.write.partitionBy(DAY_COLUMN).parquet(f"{tmp_path}/{name}.parquet")
+    read_exclusions(spark, example_dir).write.parquet(f"{tmp_path}/excluded_user_ids.parquet")
+
+    logs = read_logs_for_runs(spark, str(tmp_path), DEFAULTS, PERIOD_END)
+    trends = trending_ngrams(logs, PERIOD_END)
+    trends.explain("formatted")
+    pruning = re.findall(r"PartitionFilters: .*event_date#\d+ >= ([\d-]+)", capsys.readouterr().out)
+    assert set(pruning) == {"2024-01-29", "2024-01-30"}
+    assert_same(trends, unstored_trends(spark, example_dir))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

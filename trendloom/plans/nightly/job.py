@@ -13,7 +13,7 @@ from trendloom.operators.ranking import top_k
 from trendloom.operators.trends import trending_ngrams
 from trendloom.period import PERIOD_END, as_utc
 from trendloom.settings import DEFAULTS, TrendSettings
-from trendloom.sources.logs import read_logs
+from trendloom.sources.logs import read_logs_for_runs
 from trendloom.sources.outbox import Outbox
 from trendloom.sources.scratch import scratch_folder
 from trendloom.sources.trend_tables import read_trends, write_trends
@@ -58,8 +58,8 @@ def build_trends_table(
     A table that fails a test raises ``QualityError`` and leaves the previous one in place.
     """
     warehouse = warehouse or scratch_folder(spark)
-    trends = trending_ngrams(read_logs(spark, source_dir), as_of, settings)
-    write_trends(trends, warehouse, settings, check=require_quality)
+    logs = read_logs_for_runs(spark, source_dir, settings, as_of)
+    write_trends(trending_ngrams(logs, as_of, settings), warehouse, settings, check=require_quality)
     return read_trends(spark, warehouse, settings)
 
 

@@ -19,7 +19,7 @@ from trendloom.period import (
     midnight,
 )
 from trendloom.settings import DEFAULTS, TrendSettings
-from trendloom.sources.logs import Logs, read_logs
+from trendloom.sources.logs import Logs, read_logs_for_runs
 from trendloom.sources.schemas import SCORED_COLUMNS, TREND_COLUMNS
 from trendloom.sources.scratch import scratch_folder
 from trendloom.sources.tables import StoredTable
@@ -68,8 +68,8 @@ def daily_snapshots(
 ) -> DataFrame:
     """Backfill a range of nights in the history table and return them. Other nights are kept."""
     history = history_table(spark, warehouse or scratch_folder(spark), settings)
-    nights = date_range(first_date, last_date)
-    store_snapshots(read_logs(spark, source_dir), nights, history, settings)
+    logs = read_logs_for_runs(spark, source_dir, settings, *map(midnight, (first_date, last_date)))
+    store_snapshots(logs, date_range(first_date, last_date), history, settings)
     return history.read().where(F.col("as_of_date").between(first_date, last_date))
 
 
@@ -80,5 +80,5 @@ def intraday_trends(
     settings: TrendSettings = TOP_TEN,
 ) -> DataFrame:
     """The best phrases of the trailing window at several times of each day."""
-    ranked = replayed_trends(read_logs(spark, source_dir), runs, settings)
-    return ranked.select("as_of", "rank", *SCORED_COLUMNS)
+    logs = read_logs_for_runs(spark, source_dir, settings, runs.first, runs.last)
+    return replayed_trends(logs, runs, settings).select("as_of", "rank", *SCORED_COLUMNS)

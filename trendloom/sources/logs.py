@@ -1,15 +1,20 @@
 """Batch readers for the search logs, the conversion logs and the exclusion list."""
 
 from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendloom.sources.schemas import OPTIONAL_COLUMNS, SOURCE_SCHEMAS
+from trendloom.period import HOUR, as_utc
+from trendloom.settings import TrendSettings
+from trendloom.sources.schemas import OPTIONAL_COLUMNS, SEARCH_LOGS, SOURCE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
+# A log may be partitioned by this column, which must then be the UTC day of ``created_at``.
+DAY_COLUMN = "event_date"
 
 Scan = Callable[[SparkSession, str, str], DataFrame]
 
@@ -31,11 +36,14 @@ class Logs(NamedTuple):
         return Logs(searches, conversions, self.excluded)
 
 
-def scan_source(spark: SparkSession, location: str, name: str) -> DataFrame:
+def scan_source(
+    spark: SparkSession, location: str, name: str, days: Column | None = None
+) -> DataFrame:
     """Read a source table in its declared schema, failing at once if it does not fit.
 
     ``location`` is a folder that holds ``<name>.parquet``, or ``catalog:<database>``. The stored
-    schema is looked at first because Parquet would read a missing column as all nulls.
+    schema is looked at first because Parquet would read a missing column as all nulls. If the
+    table has day partitions, only those that meet the condition ``days`` are opened.
     """
     declared = StructType.fromDDL(SOURCE_SCHEMAS[name])
     if location.startswith(CATALOG_PREFIX):
@@ -45,6 +53,8 @@ def scan_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     present = set(table.columns)
     if missing := set(declared.names) - present - OPTIONAL_COLUMNS:
         raise MissingColumnsError(f"{name} in {location} lacks {', '.join(sorted(missing))}")
+    if days is not None and DAY_COLUMN in present:
+        table = table.where(days)
     return table.to(StructType([field for field in declared if field.name in present]))
 
 
@@ -101,3 +111,26 @@ def read_logs(spark: SparkSession, location: str, scan: Scan = scan_source) -> L
         read_conversions(spark, location, scan),
         read_exclusions(spark, location),
     )
+
+
+def read_logs_for_runs(
+    spark: SparkSession,
+    location: str,
+    settings: TrendSettings,
+    first_run: datetime,
+    last_run: datetime | None = None,
+) -> Logs:
+    """The five sources, without the day partitions that no window of these runs reaches.
+
+    A live run has no ``last_run``, because it also sees rows that are dated after it.
+    """
+
+    def scan(spark: SparkSession, location: str, name: str) -> DataFrame:
+        is_search = name in SEARCH_LOGS
+        hours = settings.lookback_hours if is_search else settings.attribution_lookback_hours
+        days = F.col(DAY_COLUMN) >= (as_utc(first_run) - hours * HOUR).date()
+        if last_run:
+            days &= F.col(DAY_COLUMN) <= as_utc(last_run).date()
+        return scan_source(spark, location, name, days)
+
+    return read_logs(spark, location, scan)
