@@ -2,7 +2,9 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ from trendloom.plans.maintenance.landing import (
     quarantine_table,
 )
 from trendloom.plans.maintenance.phrase_stats import merge_arrivals, refresh_ngram_stats
+from trendloom.plans.maintenance.retention import archive_expired_logs
 from trendloom.plans.past_runs.reporting import publish_current_tables
 from trendloom.sources.logs import read_logs
+from trendloom.sources.tables import StoredTable
 
 LANDED_ROWS = """
     SELECT source, created_at::DATE AS event_date, created_at, user_id, item_id, text,
@@ -32,6 +36,11 @@ def landed(spark, warehouse):
     return event_table(spark, warehouse).read().union(quarantine_table(spark, warehouse).read())
 
 
+def rows_on_disk(folder):
+    files = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def test_landing_twice_stores_every_row_once_and_unchanged(spark, awkward_dir, warehouse):
     land_event_logs(spark, awkward_dir, warehouse)
     land_event_logs(spark, awkward_dir, warehouse)
@@ -49,8 +58,10 @@ def test_landing_some_days_leaves_the_others_alone(spark, tmp_path, warehouse):
 
 def test_trends_from_the_landed_copy_open_only_recent_days(spark, example_dir, warehouse, capsys):
     landed_trends(spark, example_dir, warehouse).explain("formatted")
-    pruning = re.findall(r"PartitionFilters: .*event_date#\d+ >= ([\d-]+)", capsys.readouterr().out)
-    assert sorted(pruning) == ["2024-01-29", "2024-01-30"]
+    plan = capsys.readouterr().out
+    pruning = re.findall(r"PartitionFilters: .*event_date#\d+ >= ([\d-]+)", plan)
+    assert set(pruning) == {"2024-01-29", "2024-01-30"}
+    assert len(pruning) == plan.count("PartitionFilters")
 
 
 def test_purge_keeps_all_other_rows_and_finds_nothing_the_second_time(spark, tmp_path, warehouse):
@@ -65,16 +76,87 @@ def test_purge_keeps_all_other_rows_and_finds_nothing_the_second_time(spark, tmp
     assert_matches_sql(report, source_dir, "purge_excluded_users")
     others = query(source_dir, f"{LANDED_ROWS} WHERE user_id IS DISTINCT FROM 'ux'")
     assert_same(landed(spark, warehouse), others)
-    for table in (event_table(spark, warehouse), quarantine_table(spark, warehouse)):
-        on_disk = spark.read.option("recursiveFileLookup", True).parquet(table.path)
-        folder = F.regexp_extract("_metadata.file_path", "file:(.*)/", 1)
-        holding_purged_rows = on_disk.where("user_id = 'ux'").select(folder).distinct()
-        assert [path for (path,) in rows(holding_purged_rows)] == table.superseded_folders()
+    assert rows_on_disk(warehouse) == others.num_rows
+    assert rows_on_disk(source_dir + "/click_out.parquet") == 3
 
     again = purge_excluded_users(spark, source_dir, warehouse)
     assert again.agg(F.sum("rows_removed"), F.sum("rows_kept")).first() == (0, others.num_rows)
 
 
+def test_purge_names_the_files_of_an_earlier_run(spark, example_dir, warehouse, caplog):
+    land_event_logs(spark, example_dir, warehouse)
+    purge_excluded_users(spark, example_dir, warehouse)
+    assert landed(spark, warehouse).where("user_id = 'ux'").isEmpty()
+    left = event_table(spark, warehouse).superseded_folders()
+    assert len(left) == 2 and all(folder in caplog.text for folder in left)
+
+
+@pytest.fixture
+def ageing_dir(tmp_path):
+    """One search just before the week that is kept, one at its start, and a later save."""
+    return write_sources(
+        tmp_path,
+        search_history=[search(169, "u", "i", "red coat"), search(168, "u", "j", "wool hat")],
+        click_out=[conversion(200, None, "i"), (None, "u", "i", ago(200))],
+        saved=[conversion(1, "u", "i")],
+    )
+
+
+def test_archiving_erases_the_expired_days_and_nothing_else(spark, ageing_dir, warehouse):
+    for _ in range(2):
+        archive = archive_expired_logs(spark, ageing_dir, warehouse)
+        assert rows(archive) == [(date(2024, 1, 23), "red coat", 1, 0, 1, 1, 3.0)]
+        assert [rows_on_disk(f"{warehouse}/{name}") for name in ("events", "quarantine")] == [2, 1]
+
+
+def test_a_rerun_finishes_dropping_without_archiving_twice(spark, ageing_dir, warehouse):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(StoredTable, "drop_partitions")
+        archive_expired_logs(spark, ageing_dir, warehouse)
+    assert archive_expired_logs(spark, ageing_dir, warehouse).count() == 1
+    assert event_table(spark, warehouse).read().count() == 2
+
+
+def test_a_null_exclusion_stops_archiving(spark, ageing_dir, warehouse):
+    write_sources(Path(ageing_dir), excluded_user_ids=[(None,)])
+    assert rows(archive_expired_logs(spark, ageing_dir, warehouse)) == []
+    assert landed(spark, warehouse).count() == 5
+
+
+def test_first_conversions_take_later_arrivals_of_an_open_day(
+    spark, tmp_path, warehouse, scratch_left
+):
+    source_dir = write_sources(tmp_path, saved=[conversion(40, "a", "i")])
+    merge_first_conversions(spark, source_dir, warehouse)
+    write_sources(tmp_path, saved=[conversion(30, "b", "i"), conversion(5, "c", "i")])
+    merged = merge_first_conversions(spark, source_dir, warehouse)
+    assert rows(merged.select("user_id", F.day("inserted_on"))) == [("a", 29), ("b", 29), ("c", 30)]
+    assert not scratch_left()
+
+
+def test_refresh_takes_rows_that_tie_with_the_last_stamp(spark, tmp_path, warehouse):
+    def changes_after(**tables):
+        changes = refresh_ngram_stats(spark, write_sources(tmp_path, **tables), warehouse)
+        return rows(changes.select("change", "engagement_score"))
+
+    searched = [search(5, "u", "i", "red coat")]
+    assert changes_after(search_history=searched) == [("insert", 0.0)]
+    both_tied = changes_after(search_history=searched, saved=[conversion(5, "u", "i")])
+    assert both_tied == [("update", 6.0)]
+
+
+def test_the_ledger_equals_the_batch_result_across_folds(
+    spark, awkward_dir, warehouse, scratch_left
+):
+    logs = read_logs(spark, awkward_dir)
+    ledger = PhraseLedger(spark, warehouse, buckets=3, max_loads=2)
+    for batch in range(4):
+        ledger.merge(logs.where(F.pmod(F.hash("created_at", "item_id"), 4) == batch), batch)
+    assert_matches_sql(ledger.scores(), awkward_dir, "bigram_scores")
+    assert max(ledger.searches.changes.loads_per_partition().values()) == 2
+    assert not scratch_left()
+
+
 def test_first_conversions_go_on_from_the_last_day_applied(spark, awkward_dir, warehouse):
     partial = merge_first_conversions(spark, awkward_dir, warehouse, through=date(2024, 1, 28))
     assert partial.agg(F.max("changed_on")).first()[0] == date(2024, 1, 28)

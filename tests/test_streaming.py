@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_sql, rows
-from tests.datasets import ago, awkward_tables, search, write_sources
+from tests.datasets import ago, awkward_tables, conversion, search, write_sources
 from trendloom.sources.schemas import EVENT_LOGS
 from trendloom.streaming import events, trends
 from trendloom.streaming.feeds import ROCKSDB_STORE, STATE_STORE_SETTING, Feed
@@ -54,7 +54,7 @@ def test_restart_and_replay_lose_and_double_nothing(spark, tmp_path, warehouse,
     assert_matches_sql(stream(spark, source_dir, warehouse), source_dir, statement)
 
 
-def test_a_late_search_joins_two_sessions(spark, tmp_path, warehouse):
+def test_a_late_search_joins_two_sessions(spark, tmp_path, warehouse, scratch_left):
     def sessions_after(*ages):
         searches = [search(age, "u", None, "hat") for age in ages]
         source_dir = write_sources(tmp_path, search_history=searches)
@@ -62,6 +62,37 @@ def test_a_late_search_joins_two_sessions(spark, tmp_path, warehouse):
 
     assert sessions_after(10, 9) == [("u", ago(10), ago(10), 1, 0), ("u", ago(9), ago(9), 1, 0)]
     assert sessions_after(9.5, 10.5) == [("u", ago(10.5), ago(9), 4, 0)]
+    assert not scratch_left()
+
+
+def test_a_long_stream_crosses_a_fold_and_leaves_no_scratch(
+    spark, tmp_path, warehouse, scratch_left
+):
+    for number in range(30):
+        searches = [search(1 + number * 7 % 30 / 2, f"u{number % 9}", None, "wool hat")]
+        source_dir = write_sources(tmp_path, search_history=searches)
+    alerts = trends.stream_trend_alerts(spark, source_dir, warehouse, Feed(files_per_batch=1))
+    assert_matches_sql(alerts, source_dir, "stream_trend_alerts")
+    assert len({Path(file).parent for file in alerts.inputFiles()}) == 6
+    assert not scratch_left()
+
+
+def test_a_burst_on_one_user_item_and_hour_is_paired_in_several_partitions(
+    spark, tmp_path, warehouse
+):
+    source_dir = write_sources(
+        tmp_path,
+        search_history=[search(2 - n / 1000, "shared", "i", "hat") for n in range(200)] * 2,
+        saved=[conversion(1.9 - n / 100, "shared", "i") for n in range(20)],
+    )
+    pairs = events.stream_search_conversions(spark, source_dir, warehouse)
+    assert_matches_sql(pairs, source_dir, "stream_search_conversions")
+
+    checkpoint = f"{warehouse}/checkpoints/search_conversions"
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    join = operators.where("operatorName = 'symmetricHashJoin'").first().operatorId
+    held = spark.read.format("statestore").load(checkpoint, operatorId=join, joinSide="left")
+    assert held.select("partition_id").distinct().count() > 1
 
 
 def test_an_alert_comes_with_the_fifth_user_and_can_move_back(spark, tmp_path, warehouse):

@@ -27,7 +27,7 @@ def test_replace_leaves_earlier_readers_undisturbed(spark, table):
     earlier, (earlier_folder,) = table.read(), table.folders()
     table.replace(spark.range(5, 6))
     assert (rows(earlier), rows(table.read())) == ([(0,), (1,)], [(5,)])
-    assert table.superseded_folders() == [f"{table.path}/{earlier_folder}"]
+    assert table.superseded_folders() == [f"{table.data_path}/{earlier_folder}"]
 
 
 def test_a_write_that_dies_or_is_refused_changes_nothing(spark, table):
@@ -71,7 +71,35 @@ def test_upserts_and_deletes_with_and_without_folding(spark, warehouse, max_load
     assert rows(table.read()) == [("a", 2), ("b", 4)]
     assert rows(table.read(before=3)) == [("a", 2)]
     assert rows(table.lookup(spark.sql("SELECT 'c' AS key"), before=2)) == [("c", 1)]
-    assert len(table.changes.folders()) <= max_loads
+    assert max(table.changes.loads_per_partition().values()) <= max_loads
+
+
+def test_a_batch_reads_and_folds_only_its_own_partitions(spark, warehouse):
+    def upsert(version, *keys):
+        table.upsert(spark.range(1).select(F.explode(F.lit(list(keys))).alias("key")), version)
+
+    table = KeyedTable(spark, warehouse, "key string", ["key"], 2, F.substring("key", 1, 1))
+    upsert(0, "a1", "b1")
+    (untouched,) = (folder for folder in table.changes.folders() if folder.endswith("part=b"))
+    upsert(1, "a2")
+    upsert(2, "a3")
+
+    assert table.changes.loads_per_partition() == {("a",): 1, ("b",): 1}
+    assert untouched in table.changes.folders()
+    assert rows(table.written_in(2)) == [("a3",)]
+    found = table.lookup(spark.sql("SELECT 'a1' AS key"))
+    assert rows(found) == [("a1",)] and all("part=a" in file for file in found.inputFiles())
+
+
+def test_a_table_erases_only_what_it_wrote_itself(spark, table):
+    table.replace(spark.range(1))
+    later_run = StoredTable(spark, table.path, "id bigint")
+    later_run.replace(spark.range(2))
+    of_earlier_run = later_run.superseded_folders()
+    later_run.replace(spark.range(3))
+    later_run.erase_own_superseded()
+    assert later_run.superseded_folders() == of_earlier_run != []
+    assert later_run.read().count() == 3
 
 
 def test_the_slower_of_two_overlapping_writers_fails(spark, table):

@@ -1,6 +1,6 @@
 """Phrase scores that follow batches of new log rows without rereading the logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.scores import phrase_score
@@ -18,9 +18,9 @@ from trendloom.operators.scoring import converting_user, tally_terms
 from trendloom.operators.searches import clean, drop_anonymous
 from trendloom.settings import DEFAULTS, TrendSettings
 from trendloom.sources.logs import Logs
-from trendloom.sources.schemas import SCORED_COLUMNS, SEARCH_SCHEMA
-from trendloom.sources.scratch import checkpoint
-from trendloom.sources.tables import KeyedTable, StoredTable
+from trendloom.sources.schemas import SCORED_COLUMNS, SEARCH_COLUMNS, SEARCH_SCHEMA
+from trendloom.sources.scratch import temporary
+from trendloom.sources.tables import BUCKETS, BatchLog, KeyedTable, bucket_of
 
 IDENTITY_SCHEMA = (
     "search_id string, user_id string, text string, is_image_area boolean, "
@@ -46,19 +46,30 @@ class PhraseLedger:
     died half-way is finished by running it again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: TrendSettings = DEFAULTS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        settings: TrendSettings = DEFAULTS,
+        buckets: int = BUCKETS,
+        max_loads: int = 24,
+    ) -> None:
+        def keyed(name: str, schema: str, *key: str, part: Column | None = None) -> KeyedTable:
+            part = bucket_of(*key, buckets=buckets) if part is None else part
+            return KeyedTable(spark, f"{path}/{name}", schema, key, max_loads, part)
+
+        def owner(column: str) -> Column:
+            # An identity and its user agree up to the first pipe, so either finds the partition.
+            return bucket_of(F.substring_index(column, "|", 1), buckets=buckets)
+
+        self.path = path
         self.settings = settings
-        self.searches = StoredTable(spark, f"{path}/searches", SEARCH_SCHEMA)
-        self.earliest = KeyedTable(spark, f"{path}/earliest", FIRST_CONVERSION_SCHEMA, PAIR)
-        self.identities = KeyedTable(spark, f"{path}/identities", IDENTITY_SCHEMA, ["search_id"])
-        self.converters = KeyedTable(
-            spark, f"{path}/converters", CONVERTER_SCHEMA, ["ngram", "user_id"]
-        )
-        self.stats = KeyedTable(spark, f"{path}/stats", STATS_SCHEMA, ["ngram"])
-
-    def last_started(self) -> int | None:
-        """The number of the last batch of which anything is stored."""
-        return self.searches.last_version()
+        user, identity = owner("user_id"), owner("search_id")
+        self.searches = BatchLog(spark, f"{path}/searches", SEARCH_SCHEMA, user, max_loads)
+        self.earliest = keyed("earliest", FIRST_CONVERSION_SCHEMA, *PAIR, part=user)
+        self.identities = keyed("identities", IDENTITY_SCHEMA, "search_id", part=identity)
+        self.converters = keyed("converters", CONVERTER_SCHEMA, "ngram", "user_id")
+        self.stats = keyed("stats", STATS_SCHEMA, "ngram")
 
     def last_finished(self) -> int | None:
         """The number of the last batch that the scores reflect."""
@@ -76,9 +87,12 @@ class PhraseLedger:
         self._merge_conversions(arrivals.conversions, batch)
         self.identities.upsert(self._recounted_identities(batch), batch)
 
-        deltas = checkpoint(self._with_user_changes(self._deltas(batch), batch))
-        self._merge_converters(deltas, batch)
-        self._merge_stats(deltas, batch)
+        with (
+            temporary(self._deltas(batch)) as tallies,
+            temporary(self._with_user_changes(tallies, batch)) as deltas,
+        ):
+            self._merge_converters(deltas, batch)
+            self._merge_stats(deltas, batch)
 
     def _merge_conversions(self, conversions: DataFrame, batch: int) -> None:
         arrivals = earliest_conversions(conversions)
@@ -87,8 +101,10 @@ class PhraseLedger:
 
     def _recounted_identities(self, batch: int) -> DataFrame:
         """The identities that got a new row, or have a row whose first conversion moved."""
-        old_rows, new_rows = self.searches.read(before=batch), self.searches.written_in(batch)
-        recredited = skew_join(old_rows, self.earliest.written_in(batch), PAIR, "left_semi")
+        new_rows, moved = self.searches.written_in(batch), self.earliest.written_in(batch)
+        users = new_rows.select("user_id").union(moved.select("user_id"))
+        old_rows = self.searches.near(users, before=batch).select(*SEARCH_COLUMNS)
+        recredited = skew_join(old_rows, moved, PAIR, "left_semi")
         touched = new_rows.unionByName(recredited).select("search_id").distinct()
         rows = new_rows.unionByName(skew_join(old_rows, touched, ["search_id"], "left_semi"))
         earliest = self.earliest.lookup(rows.select(*PAIR).distinct())

@@ -15,46 +15,46 @@ from trendloom.operators.attribution import (
 from trendloom.operators.searches import exclude_users
 from trendloom.period import DAY, midnight
 from trendloom.sources.logs import read_conversions, read_exclusions
-from trendloom.sources.scratch import scratch_folder
-from trendloom.sources.tables import KeyedTable, StoredTable
+from trendloom.sources.scratch import scratch_folder, temporary
+from trendloom.sources.tables import KeyedTable
+
+# A version is the ordinal of a day times this, plus how often that day was applied before.
+VERSIONS_PER_DAY = 10**6
 
 
 def first_conversion_table(spark: SparkSession, warehouse: str) -> KeyedTable:
-    """The stored first conversions. Its version is the ordinal of the last day applied."""
+    """The stored first conversions. Its version tells the last day applied."""
     schema = f"{FIRST_CONVERSION_SCHEMA}, inserted_on date, changed_on date"
     return KeyedTable(spark, f"{warehouse}/first_conversions", schema, PAIR)
 
 
 def apply_arrivals(table: KeyedTable, arrivals: DataFrame, day: date) -> None:
-    """Upsert the earliest conversions among one day's arrivals, unless that day is applied."""
+    """Upsert the earliest conversions among one day's arrivals. Repeats change nothing."""
     moved = moved_first_conversions(table.lookup(arrivals.select(*PAIR)), arrivals)
     stamps = {"inserted_on": F.coalesce("inserted_on", F.lit(day)), "changed_on": F.lit(day)}
-    table.upsert(moved.withColumns(stamps), version=day.toordinal())
+    version = max(day.toordinal() * VERSIONS_PER_DAY, (table.last_version() or 0) + 1)
+    table.upsert(moved.withColumns(stamps), version)
 
 
 def merge_first_conversions(
     spark: SparkSession, source_dir: str, warehouse: str | None = None, through: date | None = None
 ) -> DataFrame:
-    """Apply each day of arrivals after the last one applied, and return the table.
+    """Apply each day of arrivals up to ``through``, and return the table.
 
-    A day is applied once. While the logs are still being loaded, pass the last complete day as
-    ``through``.
+    A restart begins with the last day applied, since that day may have had more arrivals since.
     """
     table = first_conversion_table(spark, warehouse or scratch_folder(spark))
     conversions = read_conversions(spark, source_dir)
     if applied := table.last_version():
-        resume_at = midnight(date.fromordinal(applied) + DAY)
+        resume_at = midnight(date.fromordinal(applied // VERSIONS_PER_DAY))
         conversions = conversions.where(F.col("arrived_at") >= resume_at)
     if through:
         conversions = conversions.where(F.col("arrived_at") < midnight(through + DAY))
 
-    # Staging reads the logs once, however many days are due; each batch then reads only its own.
-    schema = f"{FIRST_CONVERSION_SCHEMA}, day date"
-    staged = StoredTable(spark, scratch_folder(spark), schema, partition_by=["day"])
     by_day = earliest_conversions(conversions.withColumn("day", utc_date("arrived_at")), ["day"])
-    staged.replace(exclude_users(by_day, read_exclusions(spark, source_dir)))
-
-    batches = staged.read()
-    for (day,) in sorted(batches.select("day").distinct().collect()):
-        apply_arrivals(table, batches.where(F.col("day") == day).drop("day"), day)
+    counted = exclude_users(by_day, read_exclusions(spark, source_dir)).hint("rebalance", "day")
+    # Staging reads the logs once, however many days are due; each batch then reads only its own.
+    with temporary(counted, partition_by=["day"]) as batches:
+        for (day,) in sorted(batches.select("day").distinct().collect()):
+            apply_arrivals(table, batches.where(F.col("day") == day).drop("day"), day)
     return table.read()

@@ -1,8 +1,10 @@
 """A copy of the four logs laid out by source and event day, and purging users from it."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ EVENT_SCHEMA = (
 )
 PARTITION = ["source", "event_date"]
 
+logger = logging.getLogger(__name__)
+
 
 def event_table(spark: SparkSession, warehouse: str, name: str = "events") -> StoredTable:
     """A table of raw log rows with one partition per log and UTC day."""
@@ -35,20 +39,49 @@ def quarantine_table(spark: SparkSession, warehouse: str) -> StoredTable:
     return event_table(spark, warehouse, "quarantine")
 
 
-def land(events: DataFrame, warehouse: str, days: Sequence[date] = ()) -> None:
+class LandedLogs(NamedTuple):
+    """The two tables of the landed copy."""
+
+    dated: StoredTable
+    undated: StoredTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, warehouse: str | None) -> "LandedLogs":
+        """The copy in a warehouse, or in a new scratch folder."""
+        warehouse = warehouse or scratch_folder(spark)
+        return cls(event_table(spark, warehouse), quarantine_table(spark, warehouse))
+
+
+def landed_logs(spark: SparkSession, source_dir: str, warehouse: str | None) -> LandedLogs:
+    """A warehouse's copy of the logs, after landing them if it has none yet."""
+    copy = LandedLogs.at(spark, warehouse)
+    if copy.dated.last_version() is None:
+        land(read_events(spark, source_dir), copy)
+    return copy
+
+
+def erase_superseded(table: StoredTable) -> None:
+    """Erase the replaced files that this run wrote, and warn of any that earlier runs wrote.
+
+    The library never deletes what it did not make itself, so those are a retention job's task.
+    """
+    table.erase_own_superseded()
+    if left := table.superseded_folders():
+        logger.warning("removed rows stay on disk until these folders are expired: %s", left)
+
+
+def land(events: DataFrame, copy: LandedLogs, days: Sequence[date] = ()) -> None:
     """Replace the landed copy, or only some event ``days`` of it, setting undated rows aside."""
-    spark = events.sparkSession
     rows = events.withColumns(
         {"image_url": F.col("search_image_url"), "event_date": utc_date("created_at")}
     )
-    quarantine_table(spark, warehouse).replace(rows.where(F.col("created_at").isNull()))
-    table = event_table(spark, warehouse)
+    copy.undated.replace(rows.where(F.col("created_at").isNull()))
     if days:
         in_range = within_days(rows, min(days), max(days))
         of_days = in_range.where(F.col("event_date").isin(*days))
-        table.replace_partitions(of_days, product(EVENT_LOGS, days))
+        copy.dated.replace_partitions(of_days, product(EVENT_LOGS, days))
     else:
-        table.replace(drop_undated(rows))
+        copy.dated.replace(drop_undated(rows))
 
 
 def land_event_logs(
@@ -58,11 +91,11 @@ def land_event_logs(
 
     After a first full load, pass the ``days`` that can still get rows; the others are left alone.
     """
-    warehouse = warehouse or scratch_folder(spark)
-    land(read_events(spark, source_dir), warehouse, days)
-    dated, undated = event_table(spark, warehouse).read(), quarantine_table(spark, warehouse).read()
+    copy = LandedLogs.at(spark, warehouse)
+    land(read_events(spark, source_dir), copy, days)
     return (
-        dated.unionByName(undated)
+        copy.dated.read()
+        .unionByName(copy.undated.read())
         .groupBy(PARTITION)
         .agg(
             F.count("*").alias("num_rows"),
@@ -75,8 +108,8 @@ def land_event_logs(
 def purge(table: StoredTable, users: DataFrame) -> DataFrame:
     """Remove the rows of the given users, and return ``rows_removed`` per partition.
 
-    Only partitions that hold such a row are rewritten. Their former files are then among the
-    table's ``superseded_folders``, which must be expired to erase the rows for good.
+    Only partitions that hold such a row are rewritten. For their former files, see
+    ``erase_superseded``.
     """
     users = users.select("user_id").distinct()
     removed = checkpoint(
@@ -90,6 +123,7 @@ def purge(table: StoredTable, users: DataFrame) -> DataFrame:
     if touched := removed.select(PARTITION).collect():
         kept = skew_join(table.read_partitions(touched), users, ["user_id"], "left_anti")
         table.replace_partitions(kept, touched)
+    erase_superseded(table)
     return removed
 
 
@@ -100,7 +134,7 @@ def purge_excluded_users(
 
     Because this deletes data, a null on the exclusion list matches nobody here.
     """
-    warehouse = _landed(spark, source_dir, warehouse)
+    copy = landed_logs(spark, source_dir, warehouse)
     excluded = read_exclusions(spark, source_dir)
 
     def purge_and_count(table: StoredTable) -> DataFrame:
@@ -109,8 +143,8 @@ def purge_excluded_users(
         return removed.unionByName(kept, allowMissingColumns=True)
 
     return (
-        purge_and_count(event_table(spark, warehouse))
-        .unionByName(purge_and_count(quarantine_table(spark, warehouse)))
+        purge_and_count(copy.dated)
+        .unionByName(purge_and_count(copy.undated))
         .groupBy(PARTITION)
         .agg(F.sum("rows_removed").alias("rows_removed"), F.sum("rows_kept").alias("rows_kept"))
         .fillna(0)
@@ -125,25 +159,25 @@ def landed_trends(
     settings: TrendSettings = DEFAULTS,
 ) -> DataFrame:
     """The trend table from the landed logs, opening only the days that its windows reach."""
-    events = event_table(spark, _landed(spark, source_dir, warehouse)).read()
+    events = landed_logs(spark, source_dir, warehouse).dated.read()
 
-    def recent(logs: tuple[str, ...], hours: int) -> DataFrame:
-        first_day = (as_utc(as_of) - hours * HOUR).date()
-        return events.where(F.col("source").isin(*logs) & (F.col("event_date") >= first_day))
+    def recent(rows: DataFrame, hours: int) -> DataFrame:
+        return rows.where(F.col("event_date") >= (as_utc(as_of) - hours * HOUR).date())
 
-    searches = (
-        recent(SEARCH_LOGS, settings.lookback_hours)
-        .withColumnRenamed("image_url", "search_image_url")
-        .withColumn("is_image_area", F.col("source") == "search_area_history")
+    searches, conversions, excluded = as_logs(events, read_exclusions(spark, source_dir))
+    logs = Logs(
+        recent(searches, settings.lookback_hours),
+        recent(conversions, settings.attribution_lookback_hours),
+        excluded,
     )
-    conversions = recent(CONVERSION_LOGS, settings.attribution_lookback_hours)
-    logs = Logs(searches, conversions, read_exclusions(spark, source_dir))
     return trending_ngrams(logs, as_of, settings)
 
 
-def _landed(spark: SparkSession, source_dir: str, warehouse: str | None) -> str:
-    """The warehouse to work in, after landing the logs if it has no copy of them yet."""
-    warehouse = warehouse or scratch_folder(spark)
-    if event_table(spark, warehouse).last_version() is None:
-        land(read_events(spark, source_dir), warehouse)
-    return warehouse
+def as_logs(events: DataFrame, excluded: DataFrame) -> Logs:
+    """Landed rows as the input of a trend run."""
+    searches = (
+        events.where(F.col("source").isin(*SEARCH_LOGS))
+        .withColumnRenamed("image_url", "search_image_url")
+        .withColumn("is_image_area", F.col("source") == "search_area_history")
+    )
+    return Logs(searches, events.where(F.col("source").isin(*CONVERSION_LOGS)), excluded)

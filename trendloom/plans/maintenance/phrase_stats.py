@@ -1,29 +1,56 @@
 """Refreshing the stored statistics of every bigram from newly arrived rows."""
 
+import operator
+from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.operators.incremental import PhraseLedger
 from trendloom.period import DAY, PERIOD_END, as_utc
-from trendloom.sources.logs import Logs, read_logs
-from trendloom.sources.schemas import COUNT_COLUMNS
+from trendloom.sources.logs import Logs, read_logs, search_log_name
+from trendloom.sources.schemas import COUNT_COLUMNS, EVENT_LOGS, SEARCH_LOGS
 from trendloom.sources.scratch import scratch_folder
+from trendloom.sources.tables import StoredTable
+
+EVENT_SCHEMA = (
+    "source string, created_at timestamp, user_id string, item_id string, text string, "
+    "search_image_url string, is_image_area boolean, arrived_at timestamp"
+)
+
+
+class Mark(NamedTuple):
+    """A log's latest load stamp in epoch microseconds, and how many rows bear it."""
+
+    stamp: int
+    rows: int
 
 
 def merge_arrivals(ledger: PhraseLedger, logs: Logs) -> None:
-    """Merge the rows that were loaded after all those the ledger holds.
+    """Merge the rows that the ledger does not hold yet.
 
-    A batch is numbered by the latest load stamp in it, in epoch microseconds. That tells the next
-    run where to go on, and lets it finish an interrupted batch with the very same rows. The
-    loader must therefore make rows visible in the order of their stamps.
+    Each batch first records its *frontier*: the rows that bear the latest load stamp of their log.
+    That tells the next run where each log goes on, even among rows with that very stamp, and lets
+    it finish an interrupted batch with the same rows. Within a log, the loader must never make a
+    row visible after one with a later stamp.
     """
-    _merge_through(ledger, logs, ledger.last_started())
-    searches, conversions, _ = _unmerged(ledger, logs)
-    stamps = searches.select("arrived_at").union(conversions.select("arrived_at"))
-    (latest,) = stamps.agg(F.unix_micros(F.max("arrived_at"))).first()
-    _merge_through(ledger, logs, latest)
+    frontier = StoredTable(logs.searches.sparkSession, f"{ledger.path}/frontier", EVENT_SCHEMA)
+    events = (
+        logs.searches.withColumn("source", search_log_name())
+        .unionByName(logs.conversions, allowMissingColumns=True)
+        .select(frontier.schema.names)
+    )
+    _merge_last_batch(ledger, frontier, events, logs.excluded)
+
+    old = _marks(frontier.read())
+    latest = _marks(events.where(_compares(operator.ge, old, without_mark=True)))
+    if moved := {log: mark for log, mark in latest.items() if mark != old.get(log)}:
+        unmoved = frontier.read().where(~F.col("source").isin(*moved))
+        frontier.replace(events.where(_compares(operator.eq, moved)).union(unmoved))
+        _merge_last_batch(ledger, frontier, events, logs.excluded)
 
 
 def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -60,21 +87,43 @@ def refresh_ngram_stats(
     """
     logs = read_logs(spark, source_dir)
     ledger = PhraseLedger(spark, f"{warehouse or scratch_folder(spark)}/bigram_stats")
-    if ledger.last_started() is None:
+    if ledger.last_finished() is None:
         merge_arrivals(ledger, logs.where(F.col("arrived_at") < as_utc(initial_load_until)))
     before = ledger.scores()
     merge_arrivals(ledger, logs)
     return score_changes(before, ledger.scores())
 
 
-def _unmerged(ledger: PhraseLedger, logs: Logs) -> Logs:
-    merged_through = ledger.last_finished()
-    if merged_through is None:
-        return logs
-    return logs.where(F.col("arrived_at") > F.timestamp_micros(F.lit(merged_through)))
+def _merge_last_batch(
+    ledger: PhraseLedger, frontier: StoredTable, events: DataFrame, excluded: DataFrame
+) -> None:
+    """Merge the rows between the last two frontiers, unless the ledger has them."""
+    batch = frontier.last_version()
+    if batch == ledger.last_finished():
+        return
+    previous, current = frontier.read(before=batch), frontier.read()
+    old = _marks(previous)
+    closed = events.where(_compares(operator.lt, _marks(current)))
+    at_marks = closed.where(_compares(operator.eq, old)).union(current).exceptAll(previous)
+    rows = closed.where(_compares(operator.gt, old, without_mark=True)).union(at_marks)
+    is_search = F.col("source").isin(*SEARCH_LOGS)
+    ledger.merge(Logs(rows.where(is_search), rows.where(~is_search), excluded), batch)
+
+
+def _marks(events: DataFrame) -> dict[str, Mark]:
+    per_stamp = events.groupBy("source", F.unix_micros("arrived_at").alias("stamp")).count()
+    latest = per_stamp.groupBy("source").agg(F.max("stamp"), F.max_by("count", "stamp"))
+    return {log: Mark(*mark) for log, *mark in latest.collect()}
+
+
+def _compares(
+    relation: Callable[[Column, Column], Column], marks: dict[str, Mark], without_mark: bool = False
+) -> Column:
+    """Whether a row's load stamp stands in this relation to the mark of its own log."""
 
+    def holds_in(log: str) -> Column:
+        if log not in marks:
+            return F.lit(without_mark)
+        return relation(F.col("arrived_at"), F.timestamp_micros(F.lit(marks[log].stamp)))
 
-def _merge_through(ledger: PhraseLedger, logs: Logs, stamp: int | None) -> None:
-    if stamp is not None:
-        in_batch = F.col("arrived_at") <= F.timestamp_micros(F.lit(stamp))
-        ledger.merge(_unmerged(ledger, logs).where(in_batch), batch=stamp)
+    return reduce(operator.or_, ((F.col("source") == log) & holds_in(log) for log in EVENT_LOGS))

@@ -3,15 +3,17 @@
 Overwriting a Parquet folder first deletes it. Here each write goes to a new folder instead, and
 takes effect when a small version file names the folders that now make up the table::
 
-    <table>/load=<id>/...         data, written once by Spark
-    <table>/_versions/<n>.json    the folders of version n
+    <table>/_loads/load=<id>/...    data, written once by Spark
+    <table>/_versions/<n>.json      the folders of version n
 
-Nothing is ever deleted: ``superseded_folders`` tells a retention job what it may expire. A table
-has one writer at a time.
+Both folders are hidden, so a plain read of ``<table>`` fails rather than mix versions. The data of
+earlier runs is never deleted: ``superseded_folders`` tells a retention job what it may expire. A
+table has one writer at a time.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
@@ -23,6 +25,7 @@ from trendloom.sources import files
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+BUCKETS = 16
 
 Check = Callable[[DataFrame], None]
 
@@ -45,6 +48,8 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self.data_path = f"{path}/_loads"
+        self._own_folders: set[str] = set()
 
     def last_version(self, before: int | None = None) -> int | None:
         """The newest version, or the newest below ``before``; ``None`` if there is none."""
@@ -66,17 +71,31 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The paths of data that was replaced, refused by a check or left by a failed write."""
-        loads = files.list_names(self.spark, self.path)
+        loads = files.list_names(self.spark, self.data_path)
         written = {folder for load in loads for folder in self._data_folders(load)}
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(self.folders()))]
+        return [f"{self.data_path}/{folder}" for folder in sorted(written - set(self.folders()))]
+
+    def erase_own_superseded(self) -> None:
+        """Remove the superseded folders that this very object wrote, and no others."""
+        for folder in self._own_folders - set(self.folders()):
+            file_system, path = files.locate(self.spark, f"{self.data_path}/{folder}")
+            file_system.delete(path, True)
+            self._own_folders.remove(folder)
+
+    def loads_per_partition(self) -> Counter[tuple[str, ...]]:
+        """How many folders make up each partition, whose values are spelt as in its path."""
+        levels = (folder.split("/")[1:] for folder in self.folders())
+        return Counter(tuple(level.partition("=")[2] for level in each) for each in levels)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a version. Later writes don't show."""
         return self._scan(self.folders(before))
 
-    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """The rows of the listed partitions."""
-        return self._scan(self._folders_of(partitions))
+    def read_partitions(
+        self, partitions: Iterable[Partition], before: int | None = None
+    ) -> DataFrame:
+        """Like ``read``, for the listed partitions. The others' folders are not even listed."""
+        return self._scan(self._folders_of(partitions, before))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
@@ -97,24 +116,33 @@ class StoredTable:
             self._publish(self.folders() + self._write(rows), version)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Partition], check: Check | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition],
+        check: Check | None = None,
+        version: int | None = None,
     ) -> None:
-        """Put ``rows`` in the place of the listed partitions, emptying those that get none."""
-        version = self._next_version()
+        """Empty the listed partitions and add ``rows``, in one step."""
+        version = self._next_version() if version is None else version
         kept = sorted(set(self.folders()) - set(self._folders_of(partitions)))
         self._publish(kept + self._write(rows, check), version)
 
+    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Take the listed partitions out of the table."""
+        kept = sorted(set(self.folders()) - set(self._folders_of(partitions)))
+        self._publish(kept, self._next_version())
+
     def _next_version(self) -> int:
         # Chosen before the write starts, so that of two overlapping writers the slower one fails.
         return (self.last_version() or 0) + 1
 
-    def _folders_of(self, partitions: Iterable[Partition]) -> list[str]:
+    def _folders_of(self, partitions: Iterable[Partition], before: int | None = None) -> list[str]:
         def relative_path(partition: Partition) -> str:
             values = (NULL_PARTITION if value is None else value for value in partition)
             return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
 
         wanted = set(map(relative_path, partitions))
-        return [folder for folder in self.folders() if folder.partition("/")[2] in wanted]
+        return [folder for folder in self.folders(before) if folder.partition("/")[2] in wanted]
 
     def _data_folders(self, load: str) -> list[str]:
         folders = [load]
@@ -122,7 +150,7 @@ class StoredTable:
             folders = [
                 f"{folder}/{name}"
                 for folder in folders
-                for name in files.list_names(self.spark, f"{self.path}/{folder}")
+                for name in files.list_names(self.spark, f"{self.data_path}/{folder}")
             ]
         return folders
 
@@ -131,8 +159,8 @@ class StoredTable:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls).limit(0)
         with_load = StructType([*self.schema, StructField("load", StringType())])
-        reader = self.spark.read.schema(with_load).option("basePath", self.path)
-        paths = (f"{self.path}/{folder}" for folder in folders)
+        reader = self.spark.read.schema(with_load).option("basePath", self.data_path)
+        paths = (f"{self.data_path}/{folder}" for folder in folders)
         return reader.parquet(*paths).select(self.schema.names)
 
     def _write(self, rows: DataFrame, check: Check | None = None) -> list[str]:
@@ -141,8 +169,9 @@ class StoredTable:
         if self.partition_by:
             # Gathers a small partition into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{load}")
+        rows.write.partitionBy(self.partition_by).parquet(f"{self.data_path}/{load}")
         folders = self._data_folders(load)
+        self._own_folders.update(folders)
         if check:
             check(self._scan(folders))
         return folders
@@ -152,18 +181,23 @@ class StoredTable:
         files.create_text(self.spark, f"{self.path}/_versions", f"{version}.json", listing)
 
 
-class KeyedTable:
-    """A table with one row per key, kept current by numbered batches of upserts and deletes.
+def bucket_of(*columns: Column | str, buckets: int = BUCKETS) -> Column:
+    """A hash bucket to partition a table by. A stored table must keep its number of buckets."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
+
+class BatchLog:
+    """Rows that numbered batches add, in partitions, so that a batch costs what it touches.
 
-    A batch stores only the rows it changes, and reading picks the newest row of each key. Once
-    ``max_loads`` batches have piled up they are folded into one, which bounds the rows per key.
+    ``part`` gives the partition of a row. Once ``max_loads`` batches have piled up in a partition,
+    that partition alone is folded into one load.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_loads: int = 24
+        self, spark: SparkSession, path: str, schema: str, part: Column, max_loads: int = 24
     ) -> None:
-        self.changes = StoredTable(spark, path, f"{schema}, version bigint, is_deleted boolean")
-        self.key = list(key)
+        self.changes = StoredTable(spark, path, f"{schema}, version bigint, part string", ["part"])
+        self.part = part.cast("string")
         self.max_loads = max_loads
 
     def last_version(self) -> int | None:
@@ -174,35 +208,77 @@ class KeyedTable:
         """Whether the batch with this number, or a later one, has been applied."""
         return self.changes.has_reached(version)
 
+    def near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows of the partitions into which ``keys`` fall."""
+        has_rows = self.changes.folders(before)
+        parts = keys.select(self.part).distinct().collect() if has_rows else []
+        return self.changes.read_partitions(parts, before)
+
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that a batch added, without those that it only moved while folding."""
+        written = self.changes.written_in(version)
+        return written.where(F.col("version") == version).drop("version", "part")
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add a batch, unless it has been applied already."""
+        if self.has_reached(version):
+            return
+        batch = rows.withColumns({"version": F.lit(version), "part": self.part})
+        loads = self.changes.loads_per_partition()
+        if due := [part for part in loads if loads[part] >= self.max_loads]:
+            stored = self.changes.read_partitions(due)
+            is_whole = F.col("part").isin([name for (name,) in due])
+            batch = self._folded(stored.unionByName(batch.select(stored.columns)), is_whole)
+        self.changes.replace_partitions(batch, due, version=version)
+
+    def _folded(self, rows: DataFrame, is_whole: Column) -> DataFrame:
+        """The rows to store, given that ``is_whole`` marks partitions that are rewritten."""
+        return rows
+
+
+class KeyedTable(BatchLog):
+    """A table with one row per key, kept current by numbered batches of upserts and deletes.
+
+    A batch stores only the rows it changes, and reading picks the newest row of each key. ``part``
+    must follow from the columns that lookups give; by default it is a bucket of the whole key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        max_loads: int = 24,
+        part: Column | None = None,
+    ) -> None:
+        part = bucket_of(*key) if part is None else part
+        super().__init__(spark, path, f"{schema}, is_deleted boolean", part, max_loads)
+        self.key = list(key)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a batch."""
         return self._current(self.changes.read(before), before)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, for the rows that match ``keys``: distinct values of key columns."""
-        matching = self.changes.read(before).join(keys, keys.columns, "left_semi")
-        return self._current(matching, before)
+        return self._current(self.near(keys, before).join(keys, keys.columns, "left_semi"), before)
 
     def written_in(self, version: int) -> DataFrame:
-        """The rows that a batch inserted or updated, and any that it rewrote while folding."""
-        return self._live(self.changes.written_in(version))
+        """The rows that a batch inserted or updated."""
+        return self._live(super().written_in(version))
 
     def upsert(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> None:
         """Apply a batch with at most one row per key, unless it has been applied already."""
-        if self.has_reached(version):
-            return
         is_deleted = F.lit(False) if delete_if is None else delete_if
-        batch = rows.withColumns({"version": F.lit(version), "is_deleted": is_deleted})
-        if len(self.changes.folders()) < self.max_loads:
-            self.changes.append(batch, version)
-        else:
-            stored = self.changes.read()
-            folded = self._newest(stored.unionByName(batch.select(stored.columns)))
-            self.changes.replace(folded.where(~F.col("is_deleted")), version)
+        self.append(rows.withColumn("is_deleted", is_deleted), version)
+
+    def _folded(self, rows: DataFrame, is_whole: Column) -> DataFrame:
+        return self._newest(rows).where(~(F.col("is_deleted") & is_whole))
 
     def _current(self, changes: DataFrame, before: int | None) -> DataFrame:
-        keys_may_repeat = len(self.changes.folders(before)) > 1
-        return self._live(self._newest(changes) if keys_may_repeat else changes)
+        loads = {folder.partition("/")[0] for folder in self.changes.folders(before)}
+        return self._live(self._newest(changes) if len(loads) > 1 else changes)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(self.key).orderBy(F.desc("version"))
@@ -211,4 +287,4 @@ class KeyedTable:
 
     @staticmethod
     def _live(changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("is_deleted")).drop("version", "is_deleted")
+        return changes.where(~F.col("is_deleted")).drop("version", "part", "is_deleted")

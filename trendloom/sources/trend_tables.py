@@ -35,7 +35,7 @@ def publish_view(
     """Point a catalog view of the table's name at its present rows, for readers who use SQL."""
     table = trend_table(spark, warehouse, settings)
     (folder,) = table.folders()
-    path = f"{table.path}/{folder}".replace("`", "``")
+    path = f"{table.data_path}/{folder}".replace("`", "``")
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{settings.table_name} AS TABLE parquet.`{path}`")
 
 

@@ -38,19 +38,21 @@ def stream_search_conversions(
     warehouse: str | None = None,
     feed: Feed = ALL_AVAILABLE,
     max_delay: timedelta = HOUR,
+    salts: int = 4,
 ) -> DataFrame:
     """Pair each search with the conversions on its item that follow within ``max_delay``.
 
     The join key includes a time slot of that length. A busy user and item is thereby spread over
-    many keys, and a row is compared only with those of its own and one neighbouring slot.
+    many keys, and a row is compared only with those of its own and one neighbouring slot. A burst
+    within one slot is spread too: each search takes one of ``salts`` keys, and a conversion all.
     """
     searched_at, converted_at = F.col("searched_at"), F.col("converted_at")
     searches = (
         feed.clean_searches(spark, source_dir)
         .where(F.col("item_id").isNotNull())
         .select("search_id", *PAIR, F.col("created_at").alias("searched_at"))
-        .dropDuplicates()
         .withColumn("slot", slot(searched_at, max_delay))
+        .withColumn("salt", F.pmod(F.hash("search_id", searched_at), F.lit(salts)))
     )
     own_slot = slot(converted_at, max_delay)
     conversions = (
@@ -58,12 +60,13 @@ def stream_search_conversions(
         .select("source", *PAIR, F.col("created_at").alias("converted_at"))
         .dropDuplicates()
         .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     pairs = (
-        searches.join(conversions, [*PAIR, "slot"])
+        searches.join(conversions, [*PAIR, "slot", "salt"])
         .where(converted_at.between(searched_at, shift(searched_at, max_delay)))
         .select("source", "search_id", "item_id", searched_at, converted_at)
-        # Two users can share a search_id, and so a pair, if their ids contain pipes.
+        # Searches repeat, and two users can share a search_id if their ids contain pipes.
         .dropDuplicates()
     )
     return _append(pairs, warehouse, "search_conversions", feed)

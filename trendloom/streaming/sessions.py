@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.operators.sessions import chain_spans, session_slot, span_bounds
-from trendloom.sources.scratch import checkpoint, scratch_folder
-from trendloom.sources.tables import KeyedTable
+from trendloom.sources.scratch import scratch_folder, temporary
+from trendloom.sources.tables import BUCKETS, KeyedTable, bucket_of
 from trendloom.streaming.feeds import ALL_AVAILABLE, Feed
 
+SESSION_KEY = ["user_id", "started_at"]
 SESSION_SCHEMA = (
     "user_id string, started_at timestamp, ended_at timestamp, num_searches bigint, "
     "num_area_searches bigint"
@@ -18,17 +19,20 @@ SESSION_SCHEMA = (
 
 def merge_into_sessions(table: KeyedTable, searches: DataFrame, batch: int) -> None:
     """Open, extend and join stored sessions with a batch of searches, deleting superseded ones."""
-    spans = checkpoint(
-        searches.groupBy("user_id", session_slot()).agg(
-            *span_bounds(),
-            F.count("*").alias("num_searches"),
-            F.count_if("is_image_area").alias("num_area_searches"),
-        )
+    per_slot = searches.groupBy("user_id", session_slot()).agg(
+        *span_bounds(),
+        F.count("*").alias("num_searches"),
+        F.count_if("is_image_area").alias("num_area_searches"),
     )
-    stored = table.lookup(spans.select("user_id").distinct())
+    with temporary(per_slot) as spans:
+        stored = table.lookup(spans.select("user_id").distinct())
+        table.upsert(_session_changes(stored, spans), batch, delete_if=F.col("is_absorbed"))
+
+
+def _session_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:
     session = Window.partitionBy("user_id", "session_start")
     is_new = F.col("slot").isNotNull()
-    changes = (
+    return (
         chain_spans(stored.unionByName(spans, allowMissingColumns=True))
         .withColumns(
             {
@@ -41,21 +45,26 @@ def merge_into_sessions(table: KeyedTable, searches: DataFrame, batch: int) -> N
         )
         # The span that opens a session now stands for all of it; absorbed stored ones are deleted.
         .where(F.col("has_changed") & ~(is_new & F.col("is_absorbed")))
-        .dropDuplicates(table.key)
+        .dropDuplicates(SESSION_KEY)
     )
-    table.upsert(changes, batch, delete_if=F.col("is_absorbed"))
 
 
 def stream_search_sessions(
-    spark: SparkSession, source_dir: str, warehouse: str | None = None, feed: Feed = ALL_AVAILABLE
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    feed: Feed = ALL_AVAILABLE,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep a table of sessions, open ones included, that a search of any lateness can still join.
 
     The table itself is the state. Spark's session windows would need a watermark, which drops
-    late rows, or else rewrite every session in each batch.
+    late rows, or else rewrite every session in each batch. A batch reads only the ``buckets`` of
+    its own users.
     """
     warehouse = warehouse or scratch_folder(spark)
-    table = KeyedTable(spark, f"{warehouse}/sessions", SESSION_SCHEMA, ["user_id", "started_at"])
+    part = bucket_of("user_id", buckets=buckets)
+    table = KeyedTable(spark, f"{warehouse}/sessions", SESSION_SCHEMA, SESSION_KEY, part=part)
     searches = feed.clean_searches(spark, source_dir)
     writer = searches.writeStream.foreachBatch(partial(merge_into_sessions, table))
     feed.run(spark, writer, f"{warehouse}/checkpoints/sessions")

@@ -16,8 +16,8 @@ from trendloom.period import PERIOD_END, as_utc
 from trendloom.settings import DEFAULTS, TrendSettings
 from trendloom.sources.logs import Logs, read_logs
 from trendloom.sources.schemas import TREND_SCHEMA
-from trendloom.sources.scratch import checkpoint, scratch_folder
-from trendloom.sources.tables import KeyedTable, StoredTable
+from trendloom.sources.scratch import scratch_folder, temporary
+from trendloom.sources.tables import BUCKETS, KeyedTable, StoredTable
 from trendloom.streaming.feeds import ALL_AVAILABLE, Feed
 
 WINDOW_COUNT_SCHEMA = (
@@ -40,9 +40,8 @@ def stream_window_ngram_counts(
 ) -> DataFrame:
     """Keep a table of each bigram's occurrences per sliding event-time window."""
     warehouse = warehouse or scratch_folder(spark)
-    table = KeyedTable(
-        spark, f"{warehouse}/window_counts", WINDOW_COUNT_SCHEMA, ["window_start", "ngram"]
-    )
+    key, part = ["window_start", "ngram"], utc_date("window_start")
+    table = KeyedTable(spark, f"{warehouse}/window_counts", WINDOW_COUNT_SCHEMA, key, part=part)
     counts = (
         explode_ngrams(feed.clean_searches(spark, source_dir))
         .groupBy(F.window("created_at", length, slide), "ngram")
@@ -78,17 +77,21 @@ def stream_trend_alerts(
     user's first time only ever moves back, and the row that moves it brings the user back in.
     """
     warehouse = warehouse or scratch_folder(spark)
-    key = ["search_date", "ngram"]
-    table = KeyedTable(spark, f"{warehouse}/trend_alerts", FIRST_SEARCHERS_SCHEMA, key)
+    key, part = ["search_date", "ngram"], F.col("search_date")
+    table = KeyedTable(spark, f"{warehouse}/trend_alerts", FIRST_SEARCHERS_SCHEMA, key, part=part)
 
     def update(searches: DataFrame, batch: int) -> None:
-        arrivals = checkpoint(
+        first_searches = (
             explode_ngrams(searches)
             .groupBy(utc_date("created_at").alias("search_date"), "ngram", "user_id")
             .agg(F.min("created_at").alias("first_at"))
         )
+        with temporary(first_searches) as arrivals:
+            table.upsert(earliest_searchers(arrivals), batch)
+
+    def earliest_searchers(arrivals: DataFrame) -> DataFrame:
         known = table.lookup(arrivals.select(key).distinct()).select(*key, F.inline("searchers"))
-        earliest = (
+        return (
             known.unionByName(arrivals)
             .groupBy(*key, "user_id")
             .agg(F.min("first_at").alias("first_at"))
@@ -99,7 +102,6 @@ def stream_trend_alerts(
                 F.when(F.count("*") == min_users, F.max("first_at")).alias("reached_at"),
             )
         )
-        table.upsert(earliest, batch)
 
     writer = feed.clean_searches(spark, source_dir).writeStream.foreachBatch(update)
     feed.run(spark, writer, f"{warehouse}/checkpoints/trend_alerts")
@@ -113,16 +115,17 @@ def stream_live_trends(
     feed: Feed = ALL_AVAILABLE,
     as_of: datetime = PERIOD_END,
     settings: TrendSettings = DEFAULTS,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep the trend table of the run due at ``as_of`` current while its rows stream in.
 
     After each batch the table is tested and replaced, and equals a batch run over the rows
-    consumed so far. Each ``as_of`` has state of its own.
+    consumed so far. Each ``as_of`` has state of its own, in so many ``buckets``.
     """
     warehouse = warehouse or scratch_folder(spark)
     name = f"{settings.table_name}_live"
     run = f"{name}/{as_utc(as_of):%Y%m%dT%H%M%S}"
-    ledger = PhraseLedger(spark, f"{warehouse}/ledgers/{run}", settings)
+    ledger = PhraseLedger(spark, f"{warehouse}/ledgers/{run}", settings, buckets)
     live = StoredTable(spark, f"{warehouse}/{name}", TREND_SCHEMA)
     logs = seen_at(read_logs(spark, source_dir, feed.scan), as_of, settings)
 
