@@ -41,6 +41,12 @@ def test_backfill_and_catch_up(command, warehouse):
     assert command(f"catch-up {options}") == (0, "the outbox holds 2 digests\n")
 
 
+def test_purge_and_archive_print_the_folders_left_to_expire(command, warehouse):
+    assert command(f"purge --warehouse {warehouse}") == (0, "")
+    status, left = command(f"archive --warehouse {warehouse} --as-of 2024-01-31 --keep-days 2")
+    assert status == 0 and left.endswith("/source=click_out/event_date=2024-01-28\n")
+
+
 def test_freshness_fails_only_on_an_error(command):
     status, report = command("freshness --as-of 2024-01-31T12:00")
     assert status == 0 and "saved: warn (16.0 hours old)" in report

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same, rows
@@ -77,6 +78,16 @@ def test_a_stop_before_a_step_is_recorded_doubles_nothing(spark, awkward_dir, wa
     assert_matches_sql(outbox, awkward_dir, "resume_missed_runs")
 
 
+def test_the_schedule_serves_its_newest_night(spark, example_dir, warehouse):
+    schedule = NightlyRuns(spark, example_dir, warehouse, database="default")
+    for night, num_rows in ((NIGHTS[-2], 1), (NIGHTS[-1], 7), (NIGHTS[0], 7)):
+        schedule.catch_up([night])
+        by_name = spark.table(DEFAULTS.table_name)
+        assert by_name.count() == read_trends(spark, warehouse, DEFAULTS).count() == num_rows
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(f"{warehouse}/{DEFAULTS.table_name}")
+
+
 def test_finished_nights_are_not_rebuilt(spark, example_dir, warehouse, tmp_path):
     outbox = NightlyRuns(spark, example_dir, warehouse).catch_up(NIGHTS)
     without_sources = NightlyRuns(spark, str(tmp_path / "gone"), warehouse)

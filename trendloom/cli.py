@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from trendloom.period import HOUR, Cadence, as_utc, date_range
 from trendloom.plans.audits.freshness import ERROR_HOURS, WARN_HOURS, source_freshness
+from trendloom.plans.maintenance.landing import LandedLogs, purge_excluded_users
+from trendloom.plans.maintenance.retention import KEEP_DAYS, archive_expired_logs
 from trendloom.plans.nightly.job import run_trend_job
 from trendloom.plans.nightly.recovery import NightlyRuns
 from trendloom.plans.snapshots.daily import daily_snapshots
@@ -36,8 +38,8 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Store and post every night of a range that is not finished yet."""
-    nightly = NightlyRuns(spark, args.sources, args.warehouse, args.settings)
+    """Store and post every unfinished night of a range, and make the newest the current table."""
+    nightly = NightlyRuns(spark, args.sources, args.warehouse, args.settings, args.database)
     outbox = nightly.catch_up(date_range(args.first_date, args.last_date))
     print(f"the outbox holds {outbox.count()} digests")
     return 0
@@ -53,13 +55,25 @@ def freshness(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(log.status == "error" for log in logs))
 
 
+def purge(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take excluded users out of the landed logs, and print the folders that are left to expire."""
+    purge_excluded_users(spark, args.sources, args.warehouse)
+    return _print_folders_to_expire(spark, args.warehouse)
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Roll up and drop old days of the landed logs, and print the folders left to expire."""
+    archive_expired_logs(spark, args.sources, args.warehouse, args.as_of, args.keep_days)
+    return _print_folders_to_expire(spark, args.warehouse)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per function above."""
     now = datetime.now(UTC)
     parser = argparse.ArgumentParser(prog="trendloom", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     options = {}
-    for command in (run, backfill, catch_up, freshness):
+    for command in (run, backfill, catch_up, freshness, purge, archive):
         name = command.__name__.replace("_", "-")
         options[command] = subparsers.add_parser(name, help=command.__doc__)
         options[command].set_defaults(command=command)
@@ -68,12 +82,16 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (run, backfill, catch_up):
         options[command].add_argument("--warehouse", required=True, help="folder for the output")
         _add_trend_settings(options[command])
-    for command in (run, freshness):
+    for command in (run, freshness, archive):
         options[command].add_argument("--as-of", type=_instant, default=now, help="default: now")
     for command in (backfill, catch_up):
         options[command].add_argument("--first-date", type=date.fromisoformat, required=True)
         options[command].add_argument("--last-date", type=date.fromisoformat, default=now.date())
-    options[run].add_argument("--database", help="also expose the table as a view in this database")
+    for command in (run, catch_up):
+        options[command].add_argument("--database", help="also serve the table as a view there")
+    for command in (purge, archive):
+        options[command].add_argument("--warehouse", required=True, help="holds the landed logs")
+    options[archive].add_argument("--keep-days", type=int, default=KEEP_DAYS)
     options[freshness].add_argument("--warn-hours", type=float, default=WARN_HOURS)
     options[freshness].add_argument("--error-hours", type=float, default=ERROR_HOURS)
     return parser
@@ -91,6 +109,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(build_session(), args)
 
 
+def _print_folders_to_expire(spark: SparkSession, warehouse: str) -> int:
+    for table in LandedLogs.at(spark, warehouse):
+        for folder in table.superseded_folders():
+            print(folder)
+    return 0
+
+
 def _add_trend_settings(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("trend settings")
     for field in fields(TrendSettings):

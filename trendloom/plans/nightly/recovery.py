@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.operators.digest import header_for, trend_digests
-from trendloom.period import DAY, LAST_NIGHT, date_range
-from trendloom.plans.snapshots.daily import store_snapshots
+from trendloom.period import DAY, LAST_NIGHT, date_range, midnight
+from trendloom.plans.snapshots.daily import daily_snapshots, store_snapshots
 from trendloom.settings import DEFAULTS, TrendSettings
-from trendloom.sources.logs import read_logs
+from trendloom.sources.logs import read_logs_for_runs
 from trendloom.sources.outbox import Outbox
 from trendloom.sources.progress import Progress
 from trendloom.sources.scratch import scratch_folder
-from trendloom.sources.trend_tables import history_table
+from trendloom.sources.trend_tables import history_table, publish_view, write_trends
 
 
 class NightlyRuns:
-    """The two steps of each night, storing its table and posting its digest, made restartable.
+    """The nightly schedule, made restartable.
+
+    It stores each night in the history, makes the newest one the current table, and posts each
+    night's digest. With a ``database``, the current table is also served there under its name.
 
     A step is recorded only after its write took effect. A stop between the two makes the step run
     again, which is harmless: a night's table is replaced, and the outbox takes each night once.
@@ -30,28 +33,43 @@ class NightlyRuns:
         source_dir: str,
         warehouse: str,
         settings: TrendSettings = DEFAULTS,
+        database: str | None = None,
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
+        self.warehouse = warehouse
         self.settings = settings
+        self.database = database
         self.history = history_table(spark, warehouse, settings)
         self.outbox = Outbox(spark, warehouse, settings.table_name, "as_of_date date")
         self.stored = Progress(spark, f"{warehouse}/progress/{settings.table_name}/stored")
+        self.served = Progress(spark, f"{warehouse}/progress/{settings.table_name}/served")
         self.posted = Progress(spark, f"{warehouse}/progress/{settings.table_name}/posted")
 
     def catch_up(self, nights: Sequence[date]) -> DataFrame:
         """Do whatever is still missing for these nights, and return the outbox."""
         self.store_tables(nights)
+        self._serve_newest_night()
         self._post_digests(nights)
         return self.outbox.read()
 
     def store_tables(self, nights: Sequence[date]) -> None:
         """Build, test and store the nights that have no table yet, in one pass over the logs."""
         if pending := self.stored.pending(nights):
-            logs = read_logs(self.spark, self.source_dir)
+            runs = midnight(min(pending)), midnight(max(pending))
+            logs = read_logs_for_runs(self.spark, self.source_dir, self.settings, *runs)
             store_snapshots(logs, pending, self.history, self.settings)
             self.stored.record(pending)
 
+    def _serve_newest_night(self) -> None:
+        if not (newest := self.stored.latest()):
+            return
+        if self.served.pending([newest]):
+            write_trends(self.history.read_partitions([(newest,)]), self.warehouse, self.settings)
+            self.served.record([newest])
+        if self.database:
+            publish_view(self.spark, self.warehouse, self.settings, self.database)
+
     def _post_digests(self, nights: Sequence[date]) -> None:
         if pending := self.posted.pending(nights):
             headers = self.spark.range(1).select(
@@ -83,3 +101,36 @@ def resume_missed_runs(
     interrupted.store_tables(date_range(first_date, stopped_on))
     interrupted.catch_up(date_range(first_date, stopped_on - DAY))
     return NightlyRuns(spark, source_dir, warehouse).catch_up(date_range(first_date, last_date))
+
+
+def serve_nightly_table(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    database: str = "default",
+    first_date: date = LAST_NIGHT - 3 * DAY,
+    restarted_after: date = LAST_NIGHT - 2 * DAY,
+    last_date: date = LAST_NIGHT,
+) -> DataFrame:
+    """What a reader who knows only the current table's name gets after each of three passes.
+
+    The schedule runs up to ``restarted_after``, a restart catches up to ``last_date``, and a
+    backfill then adds the night before ``first_date``, which must not take the table back.
+    """
+    warehouse = warehouse or scratch_folder(spark)
+
+    def run_schedule(through: date) -> None:
+        schedule = NightlyRuns(spark, source_dir, warehouse, database=database)
+        schedule.catch_up(date_range(first_date, through))
+
+    def read_by_name(pass_number: int) -> DataFrame:
+        # The view resolves now, to a folder that later passes leave as it is.
+        current = spark.table(f"{database}.{DEFAULTS.table_name}")
+        return current.select(F.lit(pass_number).alias("pass_number"), "*")
+
+    run_schedule(restarted_after)
+    first = read_by_name(1)
+    run_schedule(last_date)
+    second = read_by_name(2)
+    daily_snapshots(spark, source_dir, warehouse, first_date - DAY, first_date - DAY)
+    return first.union(second).union(read_by_name(3))

@@ -20,6 +20,10 @@ class Progress:
         done = set(files.list_names(self.spark, self.folder))
         return [day for day in dates if day.isoformat() not in done]
 
+    def latest(self) -> date | None:
+        """The last date that is recorded as done."""
+        return max(map(date.fromisoformat, files.list_names(self.spark, self.folder)), default=None)
+
     def record(self, dates: Iterable[date]) -> None:
         """Record pending dates as done."""
         finished_at = datetime.now(UTC).isoformat()
