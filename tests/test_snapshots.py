@@ -1,9 +1,12 @@
+import math
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same, rows
 from tests.datasets import ago, conversion, search, write_sources
+from trendloom.plans.snapshots.backtest import trend_backtest
 from trendloom.plans.snapshots.changes import restate_late_snapshots
 from trendloom.plans.snapshots.daily import daily_snapshots
 from trendloom.plans.snapshots.spells import trend_rank_history
@@ -48,6 +51,33 @@ def test_restating_rewrites_only_the_nights_with_late_rows(spark, tmp_path, ware
     assert history.last_version() == version
 
 
+def test_restating_a_wider_range_first_publishes_the_new_nights(spark, tmp_path, warehouse):
+    source_dir = write_sources(
+        tmp_path,
+        search_history=[search(age, "u", f"i{age}", "wool hat") for age in (50, 30, 5)],
+        saved=[conversion(4, "u", "i5", arrived=-1)],
+    )
+    assert rows(restate_late_snapshots(spark, source_dir, warehouse, last_date=january(29))) == []
+    changes = restate_late_snapshots(spark, source_dir, warehouse, restated_at=ago(-2))
+    assert rows(changes) == [(january(31), "wool hat", "changed", 1, 1, 0.0, 3.0)]
+    history = history_table(spark, warehouse, DEFAULTS)
+    assert_matches_sql(history.read(), source_dir, "daily_snapshots")
+
+
+def test_backtest_judges_each_list_by_the_next_night_s_users(spark, tmp_path):
+    tonight = [search(30, "a", "i", "red coat"), *(search(30, u, None, "wool hat") for u in "ab")]
+    tomorrow = [search(5, "c", "i", "wool hat"), *(search(5, u, "i", "tan bag") for u in "de")]
+    clicks = [conversion(29, "a", "i"), *(conversion(4, user, "i") for user in "cde")]
+    source_dir = write_sources(tmp_path, search_history=tonight + tomorrow, click_out=clicks)
+    second = 1 / math.log2(3)
+    as_first, as_second = (pytest.approx(gain / (2 + second)) for gain in (1, second))
+    assert rows(trend_backtest(spark, source_dir)) == [
+        (january(30), "engagement_score", 2, 1, 1 / 3, as_second),
+        (january(30), "num_converting_users", 2, 1, 1 / 3, as_second),
+        (january(30), "num_search_query_events", 2, 1, 1 / 3, as_first),
+    ]
+
+
 def test_spells_can_be_merged_in_several_runs_and_twice(spark, awkward_dir, warehouse):
     for last_date in (january(24), january(31), january(31), january(28)):
         spells = trend_rank_history(spark, awkward_dir, warehouse, last_date=last_date)

@@ -68,10 +68,10 @@ def trending_ngrams(logs: Logs, as_of: datetime, settings: TrendSettings = DEFAU
     return trends.orderBy("rank").select(*TREND_COLUMNS)
 
 
-def replayed_trends(
+def replayed_searches(
     logs: Logs, runs: Cadence, settings: TrendSettings = DEFAULTS, visible: Column | None = None
 ) -> DataFrame:
-    """The ranked table of each of several past runs, keyed by ``as_of``.
+    """The credited searches of each of several past runs, keyed by ``as_of``.
 
     Searches are cleaned once and only then copied to their runs. ``visible`` can further limit
     what a run sees, by a condition on a log row and ``as_of``.
@@ -80,9 +80,14 @@ def replayed_trends(
     seen = seen_by_runs(cleaned, runs, settings)
     if visible is not None:
         seen = seen.where(visible)
-    run = ["as_of"]
-    credited = attribute(seen.searches, earliest_conversions(seen.conversions, run), run)
-    return ranked_trends(credited, settings, run)
+    return attribute(seen.searches, earliest_conversions(seen.conversions, ["as_of"]), ["as_of"])
+
+
+def replayed_trends(
+    logs: Logs, runs: Cadence, settings: TrendSettings = DEFAULTS, visible: Column | None = None
+) -> DataFrame:
+    """The ranked table of each run of ``replayed_searches``, keyed by ``as_of``."""
+    return ranked_trends(replayed_searches(logs, runs, settings, visible), settings, ["as_of"])
 
 
 def leading_bigrams(identities: DataFrame, count: int = DEFAULTS.top_k) -> DataFrame:

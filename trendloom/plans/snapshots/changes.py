@@ -11,6 +11,7 @@ from trendloom.period import DAY, FIRST_NIGHT, LAST_NIGHT, Cadence, as_utc, date
 from trendloom.plans.snapshots.daily import snapshots, store_snapshots
 from trendloom.settings import DEFAULTS, TrendSettings
 from trendloom.sources.logs import Logs, read_logs
+from trendloom.sources.progress import Progress
 from trendloom.sources.scratch import checkpoint, scratch_folder
 from trendloom.sources.trend_tables import history_table
 
@@ -63,9 +64,9 @@ def trend_movers(
     )
 
 
-def nights_with_late_rows(logs: Logs, runs: Cadence, settings: TrendSettings) -> list[date]:
+def nights_with_late_rows(seen: Logs) -> list[date]:
     """The nights whose windows hold a row that was loaded at or after their midnight."""
-    late = seen_by_runs(logs, runs, settings).where(F.col("arrived_at") >= F.col("as_of"))
+    late = seen.where(F.col("arrived_at") >= F.col("as_of"))
     run_times = late.searches.select("as_of").union(late.conversions.select("as_of"))
     return [night for (night,) in run_times.select(utc_date("as_of")).distinct().collect()]
 
@@ -81,18 +82,26 @@ def restate_late_snapshots(
 ) -> DataFrame:
     """Rebuild the stored nights that late rows affect, and return the entries that changed.
 
-    A warehouse without a history first gets the lists as they were published: each from the rows
-    that had been loaded by its midnight. Give the time of the previous restatement as
-    ``restated_at`` to skip the nights that have had no arrivals since.
+    A night that the history lacks first gets its list as it was published, from the rows that had
+    been loaded by its midnight. Give the time of the previous restatement as ``restated_at`` to
+    skip the nights that it covered and that have had no arrivals since.
     """
     logs = read_logs(spark, source_dir)
-    history = history_table(spark, warehouse or scratch_folder(spark), settings)
-    if history.last_version() is None:
-        store_snapshots(logs, date_range(first_date, last_date), history, settings, late_rows=False)
+    warehouse = warehouse or scratch_folder(spark)
+    history = history_table(spark, warehouse, settings)
+    # A night with an empty list leaves no partition, so the nights built here are also recorded.
+    built = Progress(spark, f"{warehouse}/progress/{settings.table_name}/built_as_published")
+    stored = history.loads_per_partition()
+    nights = built.pending(date_range(first_date, last_date))
+    if lacking := [night for night in nights if (night.isoformat(),) not in stored]:
+        store_snapshots(logs, lacking, history, settings, late_rows=False)
+        built.record(lacking)
     published = history.read()
 
-    arrivals = logs.where(F.col("arrived_at") >= as_utc(restated_at)) if restated_at else logs
-    affected = nights_with_late_rows(arrivals, Cadence.nightly(first_date, last_date), settings)
+    is_unseen = F.col("arrived_at") >= as_utc(restated_at) if restated_at else F.lit(True)
+    is_unseen |= utc_date("as_of").isin(lacking)
+    runs = Cadence.nightly(first_date, last_date)
+    affected = nights_with_late_rows(seen_by_runs(logs, runs, settings).where(is_unseen))
     if affected:
         store_snapshots(logs, affected, history, settings)
 
