@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from trendloom.llm.columns import unused_name
 
-PIECE_BYTES = 6 << 20
+PIECE_BYTES = 3 << 20
 
 
 def with_kernel_columns(
@@ -16,11 +16,15 @@ def with_kernel_columns(
     argument: Column,
     added: str,
     kernel: Callable[[pa.Array], Sequence[pa.Array]],
+    consumed: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the columns that the DDL string ``added`` declares, as ``kernel(argument)``."""
+    """Add the columns that the DDL string ``added`` declares, as ``kernel(argument)``.
+
+    The ``consumed`` columns are dropped first, which spares them the way to Python and back.
+    """
     fields = StructType.fromDDL(added)
     name = unused_name(rows, "kernel_argument")
-    given = rows.withColumn(name, argument).drop(*fields.names)
+    given = rows.withColumn(name, argument).drop(*fields.names, *consumed)
     # Columns pass through by position, since Arrow functions cannot take names that need quoting.
     numbered = given.toDF(*(f"_{position}" for position in range(len(given.columns))))
     schema = StructType([*numbered.schema.fields[:-1], *fields])

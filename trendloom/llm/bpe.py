@@ -85,7 +85,7 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 class Tokenizer:
     """A vocabulary whose ranks are its ids, with a bounded memory of the pre-tokens it has met."""
 
-    def __init__(self, ranks: Mapping[bytes, int], max_remembered: int = 1_000_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_remembered: int = 690_000):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self.ranks, self.max_remembered = ranks, max_remembered
@@ -93,7 +93,7 @@ class Tokenizer:
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Tokenizer":
-        """Read lines of a base64 token and its rank. Only the driver needs to reach the file."""
+        """Read lines of a base64 token and its rank. Executors need not reach the file."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
@@ -128,7 +128,10 @@ class Tokenizer:
 
 
 class _PackedIds(dict):
-    """Pre-tokens with their ids as 32-bit integers, merged on first use and forgotten when full."""
+    """Pre-tokens with their ids as 32-bit integers, merged on first use.
+
+    Frequent pre-tokens turn up early, so a full memory forgets its newest quarter.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], capacity: int):
         self.ranks, self.capacity = ranks, capacity
@@ -137,7 +140,8 @@ class _PackedIds(dict):
         ids = merge_bytes(pre_token.encode(), self.ranks)
         packed = pack(f"{len(ids)}i", *ids)
         if len(self) >= self.capacity:
-            self.clear()
+            while len(self) > self.capacity * 3 // 4:
+                self.popitem()
         # Long pre-tokens seldom recur, and would leave the memory without a bound in bytes.
         if len(pre_token) <= 32:
             self[pre_token] = packed
@@ -163,7 +167,7 @@ def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
-    """Add the ``token_ids`` of each whole ``text``, without special tokens and without a shuffle.
+    """Replace each whole ``text`` with its ``token_ids``, without special tokens or a shuffle.
 
     A null or empty text has no ids, and repeated rows are each encoded. With ``round_trip`` the
     same pass adds the bytes ``decoded`` from the ids, so that a job can verify what it stores.
@@ -175,7 +179,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> D
         return [ids, shared().decode(ids)] if round_trip else [ids]
 
     added = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
-    return with_kernel_columns(docs, F.make_valid_utf8(text_or_empty()), added, kernel)
+    return with_kernel_columns(docs, F.make_valid_utf8(text_or_empty()), added, kernel, ["text"])
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
