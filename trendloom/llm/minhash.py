@@ -26,7 +26,7 @@ from trendloom.llm.columns import text_or_empty, unused_name
 from trendloom.llm.shingles import Similarity
 from trendloom.operators.graphs import connected_components
 from trendloom.operators.joins import skew_join
-from trendloom.sources.scratch import checkpoint
+from trendloom.sources.scratch import checkpoint, release, temporary
 
 SHINGLES_PER_BLOCK = 1 << 19
 # What a node adds to a block besides its shingles, so that blocks of short texts are bounded too.
@@ -82,7 +82,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, shingles_per_block: i
             F.col("text"),
             "n_shingles long, digest binary, signature array<long>",
             partial(shingles.sketch, similarity=similarity),
-        ).drop("text")
+            consumed=["text"],
+        )
     )
     nodes = checkpoint(
         sketches.where(F.col("digest").isNotNull())
@@ -90,10 +91,17 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, shingles_per_block: i
         .agg(*(F.min(name).alias(name) for name in ("doc_id", "row_key", "signature")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    suspects = checkpoint(_with_texts(_prefixes(nodes, similarity), texts))
+    postings = nodes.select("node", F.posexplode("signature").alias(*_LIST))
+    with (
+        temporary(postings.groupBy(_LIST).count().where(F.col("count") > 1)) as lengths,
+        temporary(_prefixes(nodes, postings, lengths, similarity)) as prefixed,
+    ):
+        suspects = checkpoint(_with_texts(prefixed, texts))
     stars = checkpoint(_stars(suspects, similarity))
-    links = _links_between_stars(suspects, stars, similarity, shingles_per_block)
-    names = _component_ids(nodes, stars, connected_components(links))
+    with temporary(_blocks(_with_stars(suspects, stars), shingles_per_block)) as blocks:
+        components = connected_components(_links(blocks, suspects, stars, similarity))
+    names = _component_ids(_with_stars(nodes, stars), components)
+    release(nodes, suspects, stars)
 
     component_id = F.coalesce("component_id", "doc_id")
     return skew_join(sketches, names, ["digest"], "left").select(
@@ -105,13 +113,13 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, shingles_per_block: i
     )
 
 
-def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefixes(
+    nodes: DataFrame, postings: DataFrame, lengths: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The nodes that share enough lists to have a partner, with the coordinates of their prefix.
 
     Lists of one node are the rarest of all, so they use up part of the prefix without a posting.
     """
-    postings = nodes.select("node", F.posexplode("signature").alias(*_LIST))
-    lengths = checkpoint(postings.groupBy(_LIST).count().where(F.col("count") > 1))
     possible, _ = BloomFilter.of(lengths, F.col("value")).split(postings, F.col("value"))
     prefix_length = F.size("lists") - similarity.min_collisions + 1
     return (
@@ -128,7 +136,7 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    nodes, key = checkpoint(nodes), F.col("row_key")
+    key = F.col("row_key")
     possible, _ = BloomFilter.of(nodes, key).split(texts.drop("doc_id"), key)
     return nodes.join(possible.dropDuplicates(["row_key"]), "row_key")
 
@@ -161,16 +169,21 @@ def _stars(suspects: DataFrame, similarity: Similarity) -> DataFrame:
         F.struct("text", "star_text"),
         "is_linked boolean",
         partial(shingles.confirm_pairs, similarity=similarity),
+        consumed=["text", "star_text"],
     )
     return confirmed.where("is_linked").select("node", "star")
 
 
-def _links_between_stars(
-    suspects: DataFrame, stars: DataFrame, similarity: Similarity, shingles_per_block: int
+def _with_stars(nodes: DataFrame, stars: DataFrame) -> DataFrame:
+    """A node outside any star is a star of its own."""
+    return nodes.join(stars, "node", "left").withColumn("star", F.coalesce("star", "node"))
+
+
+def _links(
+    blocks: DataFrame, suspects: DataFrame, stars: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Links that connect all linked stars. A node outside any star is a star of its own."""
-    members = suspects.join(stars, "node", "left").withColumn("star", F.coalesce("star", "node"))
-    paired = _tiles(members, shingles_per_block).mapInArrow(
+    """Links that connect all linked stars."""
+    paired = _tiles(blocks).mapInArrow(
         lambda tiles: shingles.count_collisions(tiles, similarity),
         "tile long, node long, star long, partners array<long>",
     )
@@ -184,8 +197,8 @@ def _links_between_stars(
     return confirmed.union(stars.join(centres, "node"))
 
 
-def _tiles(members: DataFrame, shingles_per_block: int) -> DataFrame:
-    """Pairs of blocks in which any two nodes of a list meet, unless they are in one star.
+def _blocks(members: DataFrame, shingles_per_block: int) -> DataFrame:
+    """The lists that hold several stars, cut into blocks of bounded size.
 
     A long list keeps its largest star in blocks of its own, which never meet each other. Its
     tiles therefore grow with the star's size, not with the square of it.
@@ -209,12 +222,17 @@ def _tiles(members: DataFrame, shingles_per_block: int) -> DataFrame:
     is_set_apart = (F.col("star") == F.col("main_star")) & (main > 0)
     block = F.when(is_set_apart, mixed + F.pmod(lot, main)).otherwise(F.pmod(lot, mixed))
     member = F.struct("node", "star", "n_shingles", "signature", "prefix")
-    blocks = checkpoint(
+    return (
         skew_join(postings, lists, _LIST)
         .join(members.select("node", "n_shingles", "signature", "prefix"), "node")
         .groupBy(*_LIST, mixed, main, block.alias("block"))
         .agg(F.collect_list(member).alias("members"))
     )
+
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """Pairs of blocks in which any two nodes of a list meet, unless they are in one star."""
+    mixed, main = F.col("mixed_blocks"), F.col("main_blocks")
     lefts = blocks.where(F.col("block") < mixed).select(
         *_LIST,
         F.col("block").alias("left_block"),
@@ -230,9 +248,8 @@ def _tiles(members: DataFrame, shingles_per_block: int) -> DataFrame:
     )
 
 
-def _component_ids(nodes: DataFrame, stars: DataFrame, components: DataFrame) -> DataFrame:
+def _component_ids(in_stars: DataFrame, components: DataFrame) -> DataFrame:
     """The smallest id that each ``digest`` can reach."""
-    in_stars = nodes.join(stars, "node", "left").withColumn("star", F.coalesce("star", "node"))
     grouped = checkpoint(
         skew_join(in_stars, components.toDF("star", "component"), ["star"], "left").select(
             "digest", "doc_id", F.coalesce("component", "star").alias("component")

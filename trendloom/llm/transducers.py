@@ -1,4 +1,4 @@
-"""Deterministic weighted transducers: composed on the driver, run as a Spark expression."""
+"""Deterministic weighted transducers: composed into one table, run as a Spark expression."""
 
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
