@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.llm import bpe
-from trendloom.llm.columns import word_count
+from trendloom.llm.columns import text_or_empty, unused_name, word_count
 from trendloom.llm.minhash import drop_near_duplicates
 from trendloom.llm.mixing import mix_sources
 from trendloom.llm.pii import fit_pii_model, redact_pii
 from trendloom.llm.pii_examples import starter_examples
 from trendloom.llm.queries import TRAINING_MIX, production_tokenizer, read_table, training_labels
 from trendloom.llm.toxicity import drop_toxic, fit_toxicity
-from trendloom.sources.scratch import checkpoint
+from trendloom.sources.scratch import advance
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,12 +42,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text with its ids; ``is_lossless`` says that they decode to it again."""
-    text_bytes = F.coalesce("text", F.lit("")).cast("binary")
+    digest = unused_name(docs, "text_digest")
+    digested = docs.withColumn(digest, F.xxhash64(text_or_empty().cast("binary")))
     return (
-        bpe.encode(docs, production_tokenizer(), round_trip=True)
+        bpe.encode(digested, production_tokenizer(), round_trip=True)
         .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("is_lossless", F.col("decoded") == text_bytes)
-        .drop("text", "decoded")
+        .withColumn("is_lossless", F.xxhash64("decoded") == F.col(digest))
+        .drop(digest, "decoded")
     )
 
 
@@ -61,8 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet to the shared folder."""
+    """Apply the stages to ``documents``. Each is written as Parquet to the shared folder.
+
+    A stage's files are freed once the next has been written, and the last stage's when the
+    application ends, so write the result to where it should stay.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+        docs = advance(docs, stage(spark, docs, sf_dir))
     return docs
