@@ -1,6 +1,6 @@
 """What words mean to users: style topics, and words that stand in for each other.
 
-Neither job has a vocabulary limit, and no token passes through the driver.
+Neither job has a vocabulary limit, and the tokens stay spread over the cluster.
 """
 
 from pyspark.ml.clustering import LDA
