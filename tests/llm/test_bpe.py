@@ -12,7 +12,7 @@ from trendloom.llm import bpe
 from trendloom.llm.queries import production_tokenizer
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-AWKWARD = " \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\ufeff'stdlma1²é中😀.\x00"
+AWKWARD = " \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\ufeff'stdlma1²é中😀.\x00Z@[`{"
 
 
 @pytest.fixture(scope="module")
@@ -38,15 +38,14 @@ def test_awkward_texts_encode_as_in_tiktoken_and_decode_again(tokenizer, expecte
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("seed", range(40))
 def test_a_merge_may_make_a_pair_of_lower_rank(seed):
     rng = random.Random(seed)
     tokens = sorted({bytes(rng.choices(b"ab", k=rng.randint(2, 6))) for _ in range(60)})
     ranks = SINGLE_BYTES | dict(zip(tokens, rng.sample(range(256, 9000), len(tokens))))
     expected = library_encoder(ranks)
-    for length in range(1, 120):
-        piece = bytes(rng.choices(b"ab", k=length))
-        assert bpe.merge_bytes(piece, ranks) == expected(piece.decode())
+    texts = ["".join(rng.choices("ab", k=length)) for length in range(1, 120)]
+    assert bpe.Tokenizer(ranks).encode(pa.array(texts)).to_pylist() == [*map(expected, texts)]
 
 
 def test_a_full_memory_changes_no_ids(tokenizer, expected_ids):

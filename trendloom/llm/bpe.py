@@ -3,9 +3,7 @@
 import base64
 from collections.abc import Callable, Mapping
 from functools import cached_property
-from heapq import heappop, heappush
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trendloom.llm.batches import with_kernel_columns
 from trendloom.llm.columns import text_or_empty
+from trendloom.llm.merging import Merger
 
 # How the supported vocabularies cut a text into pre-tokens, which are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,65 +22,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of a pre-token, made by merging the adjacent pair of lowest rank until none is left.
-
-    The parts form a linked list over byte positions. Each rank has a bucket of the positions at
-    which its pair starts, leftmost first. A two-level bitmap marks the buckets in use, so two
-    find-first-set steps give the next rank. A merge leaves its neighbours' old entries in place,
-    to be skipped when they come up. The work is therefore nearly linear in the length.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    following, preceding = [*range(1, size + 2)], [*range(-1, size)]
-    pair_ranks: list[int | None] = [None] * size
-    buckets: dict[int, list[int]] = {}
-    words: dict[int, int] = {}
-    summary = 0
-    changed = range(size - 1)
-    while True:
-        for start in changed:
-            end = following[following[start]]
-            pair_ranks[start] = rank = rank_of(piece[start:end]) if end <= size else None
-            if rank is None:
-                continue
-            if rank in buckets:
-                heappush(buckets[rank], start)
-            else:
-                buckets[rank] = [start]
-                index = rank >> 6
-                words[index] = words.get(index, 0) | 1 << (rank & 63)
-                summary |= 1 << index
-
-        while summary:
-            index = (summary & -summary).bit_length() - 1
-            word = words[index]
-            rank = index << 6 | (word & -word).bit_length() - 1
-            start = heappop(buckets[rank])
-            if not buckets[rank]:
-                del buckets[rank]
-                words[index] = word = word & word - 1
-                if not word:
-                    summary &= summary - 1
-            if pair_ranks[start] == rank:
-                break
-        else:
-            break
-
-        absorbed = following[start]
-        pair_ranks[absorbed] = None
-        following[start] = end = following[absorbed]
-        preceding[end] = start
-        changed = (preceding[start], start) if start else (start,)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
 class Tokenizer:
     """A vocabulary whose ranks are its ids, with a bounded memory of the pre-tokens it has met."""
 
@@ -89,7 +29,7 @@ class Tokenizer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self.ranks, self.max_remembered = ranks, max_remembered
-        self._packed_ids = _PackedIds(ranks, max_remembered)
+        self._packed_ids: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Tokenizer":
@@ -101,12 +41,7 @@ class Tokenizer:
         """The ids of texts that are not null. Each distinct word among them is encoded once."""
         words, first_words = _cut_before_words(texts)
         coded = words.dictionary_encode()
-        pre_tokens, memory = regex.compile(SPLIT_PATTERN).findall, self._packed_ids
-        # Most words are a single pre-token that is already known, and need no splitting.
-        packed = [
-            memory.get(word) or b"".join([memory[piece] for piece in pre_tokens(word)])
-            for word in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        packed = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         in_order = pa.array(packed, pa.large_binary()).take(coded.indices)
         _, offsets, ids = in_order.buffers()
         first_ids = np.frombuffer(offsets, np.int64)[first_words] // 4
@@ -120,6 +55,30 @@ class Tokenizer:
         offsets = pc.subtract(ids.offsets, ids.offsets[0])
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        # Most words are a single pre-token that is already known, and need no splitting.
+        known, pre_tokens = self._packed_ids.get, regex.compile(SPLIT_PATTERN).findall
+        packed = list(map(known, words))
+        splits = {at: pre_tokens(words[at]) for at, ids in enumerate(packed) if ids is None}
+        found = {piece: known(piece) for pieces in splits.values() for piece in pieces}
+        new = [piece for piece, ids in found.items() if ids is None]
+        found.update(zip(new, self._merger.merge([piece.encode() for piece in new])))
+        for at, pieces in splits.items():
+            packed[at] = b"".join([found[piece] for piece in pieces])
+        # Long pre-tokens seldom recur, and would leave the memory without a bound in bytes.
+        self._remember({piece: found[piece] for piece in new if len(piece) <= 32})
+        return packed
+
+    def _remember(self, merged: dict[str, bytes]) -> None:
+        """Frequent pre-tokens turn up early, so a full memory makes room among its newest."""
+        while self._packed_ids and len(self._packed_ids) + len(merged) > self.max_remembered:
+            self._packed_ids.popitem()
+        self._packed_ids.update(merged)
+
+    @cached_property
+    def _merger(self) -> Merger:
+        return Merger(self.ranks)
+
     @cached_property
     def _tokens(self) -> pa.BinaryArray:
         """The bytes of every id, followed by a null."""
@@ -127,38 +86,19 @@ class Tokenizer:
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
 
 
-class _PackedIds(dict):
-    """Pre-tokens with their ids as 32-bit integers, merged on first use.
-
-    Frequent pre-tokens turn up early, so a full memory forgets its newest quarter.
-    """
-
-    def __init__(self, ranks: Mapping[bytes, int], capacity: int):
-        self.ranks, self.capacity = ranks, capacity
-
-    def __missing__(self, pre_token: str) -> bytes:
-        ids = merge_bytes(pre_token.encode(), self.ranks)
-        packed = pack(f"{len(ids)}i", *ids)
-        if len(self) >= self.capacity:
-            while len(self) > self.capacity * 3 // 4:
-                self.popitem()
-        # Long pre-tokens seldom recur, and would leave the memory without a bound in bytes.
-        if len(pre_token) <= 32:
-            self[pre_token] = packed
-        return packed
-
-
 def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts as words, without a copy, and the index of each text's first word and of the end.
 
-    A space that precedes anything but white space always starts a pre-token, so cutting there
-    changes none of them.
+    A pre-token always starts at a space that precedes anything but white space, and at an ASCII
+    character that follows a letter without being one. Cutting there changes no pre-token.
     """
     _, offsets, data = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
     text_starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
     content = np.frombuffer(data, np.uint8, text_starts[-1])
     spaces = np.flatnonzero(content[:-1] == ord(" "))
     is_cut = np.zeros(len(content) + 1, bool)
+    is_letter = (content | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
     is_cut[spaces[~np.isin(content[spaces + 1], _WHITE_SPACE_LEADS)]] = True
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
