@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from trendloom.llm.columns import unused_name
 
-PIECE_BYTES = 5 << 20
+PIECE_BYTES = 2 << 20
 
 
 def with_kernel_columns(

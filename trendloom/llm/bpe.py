@@ -20,6 +20,7 @@ from trendloom.llm.merging import Merger
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first bytes of all white space characters in UTF-8.
 _WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+_PRE_TOKENS_PER_MERGE = 30_000
 
 
 class Tokenizer:
@@ -62,7 +63,9 @@ class Tokenizer:
         splits = {at: pre_tokens(words[at]) for at, ids in enumerate(packed) if ids is None}
         found = {piece: known(piece) for pieces in splits.values() for piece in pieces}
         new = [piece for piece, ids in found.items() if ids is None]
-        found.update(zip(new, self._merger.merge([piece.encode() for piece in new])))
+        for first in range(0, len(new), _PRE_TOKENS_PER_MERGE):
+            pieces = new[first : first + _PRE_TOKENS_PER_MERGE]
+            found.update(zip(pieces, self._merger.merge([piece.encode() for piece in pieces])))
         for at, pieces in splits.items():
             packed[at] = b"".join([found[piece] for piece in pieces])
         # Long pre-tokens seldom recur, and would leave the memory without a bound in bytes.
