@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendloom.operators.ordered import running_sum
+
 # Up to this limit Spark cuts each group within every task before it shuffles for the window:
 # the default of spark.sql.optimizer.windowGroupLimitThreshold.
 PARTIAL_CUT_LIMIT = 1000
@@ -49,3 +51,24 @@ def top_k(scored: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     if by:
         return first_rows(scored, k, by, best_first())
     return rank_trends(scored.orderBy(*best_first()).limit(k))
+
+
+def ranks_of(scored: DataFrame, leaders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The score and ``rank`` of each ``ngram`` of ``leaders`` among all phrases of each group.
+
+    ``leaders`` is broadcast, so it must come from top-K cuts. The phrases are counted rather than
+    sorted: a rank is the number that score at least as high, less the ties that come later. Only
+    counts are shuffled. ``scored`` is read several times, so pass a stored table.
+    """
+    level = [*by, "engagement_score"]
+    histogram = scored.groupBy(level).count()
+    as_high = running_sum(histogram, F.col("count"), by, [F.desc("engagement_score")], "as_high")
+    wanted = scored.select(*level, "ngram").join(F.broadcast(leaders), "ngram", "left_semi")
+    return (
+        scored.select(*level, F.col("ngram").alias("rival"))
+        .join(F.broadcast(wanted), level)
+        .groupBy(*level, "ngram")
+        .agg(F.count_if(F.col("rival") > F.col("ngram")).alias("later_ties"))
+        .join(as_high, level)
+        .select(*level, "ngram", (F.col("as_high") - F.col("later_ties")).alias("rank"))
+    )

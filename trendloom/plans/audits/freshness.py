@@ -1,5 +1,8 @@
 """Whether the logs are being fed, and how late their rows arrive."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +13,15 @@ from trendloom.operators.searches import drop_undated
 from trendloom.period import FIRST_DAY, HOUR, PERIOD_END, Cadence, midnight
 from trendloom.sources.logs import read_events
 from trendloom.sources.schemas import EVENT_LOGS
+from trendloom.sources.scratch import checkpoint
 
 WARN_HOURS = 12
 ERROR_HOURS = 24
 AFTER_THE_PERIOD = Cadence(PERIOD_END, PERIOD_END + 36 * HOUR, 6 * HOUR)
 EVERY_HOUR = Cadence(midnight(FIRST_DAY) + HOUR, PERIOD_END, HOUR)
+DELAY_PERCENTILES = {"median_delay": 50, "p99_delay": 99}
+# A band spans about 2% of its delays, so all that timestamps allow fit in some 3,000 bands.
+BAND_WIDTH = 0.02
 
 
 def grade_freshness(checks: DataFrame, warn_hours: float, error_hours: float) -> DataFrame:
@@ -81,33 +88,60 @@ def freshness_history(
 def arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per log and event day, exact percentiles of the loading delay in seconds.
 
-    Percentiles are read off a cumulative histogram that stays spread over the cluster, because
-    the built-in exact percentile would gather a whole day's delays in one task.
+    The built-in exact percentile would gather a whole day's delays in one task. Here a coarse
+    histogram finds the band of delays that holds each percentile, and only those bands are sorted.
     """
-    day, delay, rows = ["source", "event_date"], F.col("delay"), F.col("rows")
-    delays = drop_undated(read_events(spark, source_dir)).withColumns(
-        {"event_date": utc_date("created_at"), "delay": elapsed("created_at", "arrived_at")}
+    band, delay = ["source", "event_date", "band"], F.col("delay")
+    delays = (
+        drop_undated(read_events(spark, source_dir))
+        .withColumn("event_date", utc_date("created_at"))
+        .withColumn("delay", elapsed("created_at", "arrived_at"))
+        .withColumn("band", F.floor(F.signum(delay) * F.log1p(F.abs(delay)) / BAND_WIDTH))
+    )
+    bands = checkpoint(_percentile_bands(delays))
+    histogram = checkpoint(
+        skew_join(delays, bands, band, "left_semi").groupBy(*band, "delay").count()
     )
-    totals = delays.groupBy(day).agg(
-        F.count("*").alias("num_rows"),
-        F.count_if(delay < 0).alias("num_ahead"),
-        F.count_if(utc_date("arrived_at") > F.col("event_date")).alias("num_missed_run"),
+    cumulative = running_sum(histogram, F.col("count"), band, ["delay"], "rows_within")
+    rows_up_to = F.col("rows_before") + F.col("rows_within")
+    percentiles = (
+        F.min(F.when(_reaches(rows_up_to, percent), delay)).alias(name)
+        for name, percent in DELAY_PERCENTILES.items()
+    )
+    return (
+        skew_join(cumulative, bands, band)
+        .groupBy("source", "event_date", "num_rows", "num_ahead", "num_missed_run")
+        .agg(*percentiles, F.max("max_delay").alias("max_delay"))
     )
-    histogram = delays.groupBy(*day, "delay").agg(F.count("*").alias("rows"))
-    cumulative = running_sum(histogram, rows, day, ["delay"], "rows_up_to")
 
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("rows_up_to") * 100 >= F.col("num_rows") * percent, delay))
 
-    return (
-        skew_join(cumulative, totals, day)
-        .groupBy(totals.columns)
-        .agg(
-            percentile(50).alias("median_delay"),
-            percentile(99).alias("p99_delay"),
-            F.max(delay).alias("max_delay"),
-        )
+def _percentile_bands(delays: DataFrame) -> DataFrame:
+    """The bands that hold a percentile, with the ``rows_before`` them and their day's totals."""
+    histogram = delays.groupBy("source", "event_date", "band").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("delay") < 0).alias("ahead"),
+        F.count_if(utc_date("arrived_at") > F.col("event_date")).alias("missed_run"),
+        F.max("delay").alias("longest"),
+    )
+    day = Window.partitionBy("source", "event_date")
+    before, rows = F.col("rows_before"), F.col("rows")
+    is_crossed = (
+        _reaches(before + rows, percent) & ~_reaches(before, percent)
+        for percent in DELAY_PERCENTILES.values()
     )
+    return histogram.withColumns(
+        {
+            "rows_before": F.sum(rows).over(day.orderBy("band")) - rows,
+            "num_rows": F.sum(rows).over(day),
+            "num_ahead": F.sum("ahead").over(day),
+            "num_missed_run": F.sum("missed_run").over(day),
+            "max_delay": F.max("longest").over(day),
+        }
+    ).where(reduce(or_, is_crossed))
+
+
+def _reaches(rows: Column, percent: int) -> Column:
+    return rows * 100 >= F.col("num_rows") * percent
 
 
 def _every_check(spark: SparkSession, checks: Cadence) -> DataFrame:

@@ -13,9 +13,8 @@ from trendloom.functions.scores import (
     phrase_score,
 )
 from trendloom.operators.attribution import collapse_searches
-from trendloom.operators.ordered import number_rows
 from trendloom.operators.phrases import explode_distinct_bigrams, explode_ngrams
-from trendloom.operators.ranking import best_first, first_rows, top_k
+from trendloom.operators.ranking import first_rows, ranks_of, top_k
 from trendloom.operators.scoring import ngram_tallies
 from trendloom.operators.trends import leading_bigrams, phrase_scores
 from trendloom.plans.history.tables import attributed_searches, search_identities
@@ -31,18 +30,18 @@ def trends_by_origin(
     Each log is scored as if the other were empty, against all conversions.
     """
     origin = F.when(F.col("is_image_area"), "area").otherwise("plain")
-    ranked = (
+    scored = checkpoint(
         attributed_searches(spark, source_dir)
         .withColumn("origin", origin)
         .transform(collapse_searches, by=["origin"])
         .transform(phrase_scores, by=["origin"])
-        .transform(number_rows, ["origin"], best_first())
+        .select("origin", "ngram", "engagement_score")
     )
     return (
-        ranked.groupBy("ngram")
+        ranks_of(scored, top_k(scored, num_trends, ["origin"]), ["origin"])
+        .groupBy("ngram")
         .pivot("origin", ["plain", "area"])
         .agg(F.max("rank").alias("rank"), F.max("engagement_score").alias("score"))
-        .where(F.least("plain_rank", "area_rank") <= num_trends)
     )
 
 
@@ -70,12 +69,13 @@ def weight_sensitivity(
 
     variants = [variant(*weights) for weights in product(save_weights, image_weights)]
     setting = ["save_weight", "image_weight"]
+    tallies = checkpoint(ngram_tallies(explode_ngrams(search_identities(spark, source_dir))))
+    reweighed = tallies.select("ngram", F.inline(F.array(variants)))
+    leaders = checkpoint(top_k(reweighed, num_trends, setting))
     return (
-        ngram_tallies(explode_ngrams(search_identities(spark, source_dir)))
-        .withColumn("engagement_score", phrase_score())
-        .transform(number_rows, [], best_first(), "default_rank")
-        .select("ngram", "default_rank", F.inline(F.array(variants)))
-        .transform(top_k, num_trends, setting)
+        ranks_of(tallies.withColumn("engagement_score", phrase_score()), leaders)
+        .select("ngram", F.col("rank").alias("default_rank"))
+        .join(leaders, "ngram")
         .select(*setting, "rank", "ngram", "engagement_score", "default_rank")
     )
 
