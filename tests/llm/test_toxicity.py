@@ -67,6 +67,26 @@ def test_stems_are_learnt_but_not_the_words_of_a_much_copied_text(spark):
     assert [row.doc_id for row in by_id(drop_toxic(unseen, model))] == [1, 2]
 
 
+def test_clean_text_does_not_excuse_a_passage_of_learnt_insults(spark):
+    rng = random.Random(0)
+
+    def text(length, hits=0):
+        stretch = "all is well. " * (length // 13 // (hits + 1))
+        return stretch + "".join(f"grolm{'aeiou'[n % 5]} {stretch}" for n in range(hits))
+
+    toxic = [text(length, length // 375) for length in range(750, 3_000, 150)]
+    clean = [text(length, int(rng.random() < length / 20_000)) for length in range(500, 9_000, 100)]
+    labels = labels_of(spark, [1] * len(toxic) + [0] * len(clean))
+    model = fit_toxicity(documents(spark, toxic + clean), labels)
+
+    passage, harmless = text(1_500, 4), text(500_000, 20)
+    buried = harmless + passage + harmless
+    kept = [harmless, harmless.replace(".", ""), text(5_000, 1)]
+    dropped = [passage + text(3_000), buried, buried.replace(".", ""), text(100_000, 80) + harmless]
+    docs = documents(spark, kept + dropped)
+    assert [row.doc_id for row in by_id(drop_toxic(docs, model))] == [0, 1, 2]
+
+
 def test_without_labels_the_model_stays_unfitted(spark):
     assert fit_toxicity(documents(spark, ["you idiot"]), labels_of(spark, [])) == ToxicityModel()
 

@@ -13,7 +13,7 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendloom.llm.columns import let, record
+from trendloom.llm.columns import find_matches, let, record, scan
 from trendloom.llm.transducers import Arc, Transducer
 
 
@@ -73,7 +73,7 @@ SEED_LEXICON: Lexicon = {
         """.split(),
 }
 
-_CLAUSE_END = r"[.!?;\n]+"
+_CLAUSE_END = r"[.!?;\n]"
 _WORD = r"\p{L}+(?:'(?:t|re)(?!\p{L}))?"
 
 
@@ -137,8 +137,8 @@ def abusive_clauses(text: Column, lexicon: Lexicon, insult_stems: Sequence[str]
     """Each lower-cased ``clause`` of a text that the grammar matches, with its ``weight``.
 
     A word that starts with one of ``insult_stems`` is an insult, whatever its ending;
-    ``listed_weight`` is the weight without those. No arc can score without an insult or a violent
-    verb, so only clauses that hold one are run.
+    ``listed_weight`` is the weight without those, and ``stem_starts`` are their places in the text.
+    No arc can score without an insult or a violent verb, so only clauses that hold one are run.
     """
     stems = _any_of(insult_stems)
     listed = _any_of([*lexicon[Symbol.INSULT], *lexicon[Symbol.VIOLENCE]])
@@ -158,16 +158,30 @@ def abusive_clauses(text: Column, lexicon: Lexicon, insult_stems: Sequence[str]
             lambda symbols: F.array(F.zip_with(words, symbols, symbol_with_stems), symbols),
         )
 
-    def weigh(clause: Column) -> Column:
+    def weigh(clause: Column, start: Column) -> Column:
         readings = let(clause_words(F.translate(clause, "’", "'")), both_readings)
+        hits = find_matches(clause, rf"(?<!\p{{L}}){stems}")
         return let(
             F.transform(readings, lambda one: GRAMMAR.total_weight(one, [*Symbol], Symbol.ATTACK)),
-            lambda both: record(clause=F.trim(clause), weight=both[0], listed_weight=both[1]),
+            lambda both: record(
+                clause=F.trim(clause),
+                weight=both[0],
+                listed_weight=both[1],
+                stem_starts=F.transform(hits, lambda hit: start + hit["start"]),
+            ),
+        )
+
+    def weigh_triggered(clauses: Column) -> Column:
+        return let(
+            scan(clauses, F.lit(0), lambda start, clause: start + F.length(clause) + 1),
+            lambda starts: F.transform(
+                clauses, lambda clause, i: F.when(clause.rlike(trigger), weigh(clause, starts[i]))
+            ),
         )
 
     suspect = let(F.lower(text), lambda whole: F.when(whole.rlike(trigger), whole).otherwise(""))
-    triggered = F.filter(F.split(suspect, _CLAUSE_END), lambda clause: clause.rlike(trigger))
-    return F.filter(F.transform(triggered, weigh), lambda match: match["weight"] > 0)
+    weighed = let(F.split(suspect, _CLAUSE_END), weigh_triggered)
+    return F.filter(weighed, lambda match: match["weight"] > 0)
 
 
 def _any_of(words: Iterable[str]) -> str:

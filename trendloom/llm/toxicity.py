@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trendloom.llm.abuse_grammar import SEED_LEXICON, Lexicon, abusive_clauses, clause_words
-from trendloom.llm.columns import let, text_or_empty
+from trendloom.llm.columns import let, record, text_or_empty
 from trendloom.sources.scratch import temporary
 
 THRESHOLD = 0.3
@@ -21,22 +21,30 @@ _STEEPNESS = 4
 # The calibrations to choose from, defaults first. Under none of them does a denied or reported
 # insult reach the threshold.
 _MIDPOINTS = (2.0, 0.75, 1.0, 1.25, 1.5, 3.0, 5.0)
-_INNOCENT_RATES = (0.0, 0.05, 0.1, 0.2, 0.4, 0.8)
+_DEVIATIONS = (0.0, 1.0, 2.0, 3.0, 4.0)
+# What a passage is forgiven: the least of these fixed weights plus multiples of its expected
+# innocent weight. The lines touch the curve eight standard deviations above that expectation, a
+# wide margin because a long text has many passages in which harmless words can meet by chance.
+_PASSAGE_ALLOWANCES = ((2.0, 9.0), (4.0, 5.0), (8.0, 3.0), (16.0, 2.0), (32.0, 1.5))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The grammar's vocabulary, and how the summed weight of a text's clauses becomes its score.
 
-    A weight of ``midpoint`` scores one half. Learnt stems may also begin harmless words, so up to
-    ``innocent_rate`` of their weight is forgiven per thousand characters; listed words never are.
+    A weight of ``midpoint`` scores one half. Learnt stems also begin ``innocent_rate`` harmless
+    words per thousand characters, so a text is forgiven that weight and ``deviations`` standard
+    deviations more; listed words never are. It is also judged by its worst passage, which no amount
+    of clean text around it can excuse.
+
     Unfitted, the model rejects a threat, an aimed insult or two stray ones, but not one stray word.
     """
 
     lexicon: Lexicon = field(default_factory=lambda: SEED_LEXICON)
     insult_stems: tuple[str, ...] = ()
     midpoint: float = _MIDPOINTS[0]
-    innocent_rate: float = _INNOCENT_RATES[0]
+    innocent_rate: float = 0.0
+    deviations: float = _DEVIATIONS[0]
 
     def clauses(self) -> Column:
         """The matched clauses of ``text``."""
@@ -44,8 +52,8 @@ class ToxicityModel:
 
     def score(self, clauses: Column) -> Column:
         """The score of ``text``, given its matched clauses."""
-        weight, listed_weight, thousands = _measures(clauses)
-        evidence = F.greatest(listed_weight, weight - self.innocent_rate * thousands)
+        least, excess, deviation = _measures(clauses, F.length(text_or_empty()), self.innocent_rate)
+        evidence = F.greatest(least, excess - self.deviations * deviation)
         return _saturate(evidence / self.midpoint)
 
 
@@ -84,13 +92,37 @@ def fit_toxicity(
         return _calibrated(replace(model, insult_stems=_covering_stems(unexplained)), examples)
 
 
-def _measures(clauses: Column) -> tuple[Column, Column, Column]:
-    """The clauses' weight, the part of it due to listed words, and the text's length in 1000s."""
+def _measures(clauses: Column, length: Column, rate: float) -> tuple[Column, Column, Column]:
+    """The weight that counts at any length, the weight beyond the expected, and its deviation."""
     weight, listed_weight = (
         F.aggregate(clauses[name], F.lit(0.0), lambda total, each: total + each)
         for name in ("weight", "listed_weight")
     )
-    return weight, listed_weight, F.length(text_or_empty()) / 1000
+    expected = rate * length / 1000
+    return listed_weight + _worst_passage(clauses, rate), weight - expected, F.sqrt(expected)
+
+
+def _worst_passage(clauses: Column, rate: float) -> Column:
+    """The most weight of learnt stems that any stretch of the text has beyond its allowance.
+
+    A clause's weight is shared among its stems, so a passage is found without punctuation too.
+    """
+
+    def hits_of(clause: Column) -> Column:
+        share = (clause["weight"] - clause["listed_weight"]) / F.size(clause["stem_starts"])
+        return F.transform(clause["stem_starts"], lambda start: record(start=start, weight=share))
+
+    def excess(allowance: Column) -> Column:
+        def extend(passage: Column, hit: Column) -> Column:
+            forgiven = allowance[1] * rate * (hit["start"] - passage["end"]) / 1000
+            weight = F.greatest(passage["weight"] - forgiven, F.lit(0.0)) + hit["weight"]
+            return record(end=hit["start"], weight=weight, most=F.greatest(passage["most"], weight))
+
+        hits = F.flatten(F.transform(clauses, hits_of))
+        empty = record(end=F.lit(0), weight=F.lit(0.0), most=F.lit(0.0))
+        return F.greatest(F.aggregate(hits, empty, extend)["most"] - allowance[0], F.lit(0.0))
+
+    return F.array_max(F.transform(F.lit([*map(list, _PASSAGE_ALLOWANCES)]), excess))
 
 
 def _saturate(ratio: Column | np.ndarray) -> Column | np.ndarray:
@@ -182,16 +214,34 @@ def _covering_stems(examples: list[Row]) -> tuple[str, ...]:
         ]
 
 
+def _innocent_rate(clean: DataFrame) -> float:
+    """How often stems begin harmless words, per thousand characters, from the waits for one.
+
+    Texts of other languages lengthen the wait for a first such word, so the wait for a second is
+    measured too. A wrongly labelled text ends only one wait of each kind, however toxic it is.
+    """
+    starts = F.flatten(F.col("clauses.stem_starts"))
+    first, second = F.get(starts, 0), F.get(starts, 1)
+    rates = (
+        F.try_divide(1000 * (F.count(until) - 1), F.sum(F.coalesce(until, "length") - since))
+        for since, until in ((0, first), (first, second))
+    )
+    return clean.select(F.greatest(*rates, F.lit(0.0))).first()[0]
+
+
 def _calibrated(model: ToxicityModel, examples: DataFrame, noise: float = 0.02) -> ToxicityModel:
     """The calibration under which the labels are likeliest, allowing for a few wrong ones."""
-    matched = examples.withColumn("clauses", model.clauses())
-    rows = matched.select("is_toxic", *_measures(F.col("clauses"))).collect()
-    is_toxic, weight, listed_weight, thousands = np.array(sorted(rows), float).reshape(-1, 4).T
+    columns = F.length("text").alias("length"), model.clauses().alias("clauses")
+    with temporary(examples.select("is_toxic", *columns)) as matched:
+        rate = _innocent_rate(matched.where(~F.col("is_toxic")))
+        measures = _measures(F.col("clauses"), F.col("length"), rate)
+        rows = matched.select("is_toxic", *measures).collect()
+    is_toxic, least, excess, deviation = np.array(sorted(rows), float).reshape(-1, 4).T
 
     def log_likelihood(calibration: tuple[float, float]) -> float:
-        midpoint, innocent_rate = calibration
-        score = _saturate(np.maximum(listed_weight, weight - innocent_rate * thousands) / midpoint)
+        midpoint, deviations = calibration
+        score = _saturate(np.maximum(least, excess - deviations * deviation) / midpoint)
         return np.log(noise + np.where(is_toxic, score, 1 - score)).sum()
 
-    midpoint, innocent_rate = max(product(_MIDPOINTS, _INNOCENT_RATES), key=log_likelihood)
-    return replace(model, midpoint=midpoint, innocent_rate=innocent_rate)
+    midpoint, deviations = max(product(_MIDPOINTS, _DEVIATIONS), key=log_likelihood)
+    return replace(model, midpoint=midpoint, innocent_rate=rate, deviations=deviations)
