@@ -255,6 +255,22 @@ def test_neighbour_search_over_many_blocks_has_high_recall(spark):
     assert len({row[::2] for row in true} & {row[::2] for row in found}) >= 0.9 * len(true)
 
 
+def test_neighbour_search_over_many_blocks_equals_brute_force(spark):
+    vectors = np.random.default_rng(0).normal(size=(600, 64))
+    true, found = true_and_found_neighbours(spark, vectors, block_size=100)
+    assert found == true
+
+
+def test_equal_vectors_tie_by_name_across_blocks(spark):
+    tokens = [{"token": name, "vector": [0.1, 0.7, -0.3]} for name in "abcde"]
+    frame = spark.createDataFrame(pa.Table.from_pylist(tokens))
+    assert rows(cosine_neighbours(frame, 2, block_size=1)) == [
+        (name, rank, other, 1.0)
+        for name in "abcde"
+        for rank, other in enumerate("abcde".replace(name, "")[:2], 1)
+    ]
+
+
 @pytest.mark.parametrize(
     "job",
     [

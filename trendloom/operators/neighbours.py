@@ -1,63 +1,79 @@
-"""Nearest neighbours by cosine among any number of vectors, without comparing all pairs.
+"""Exact nearest neighbours by cosine among any number of vectors.
 
-Vectors that point the same way mostly lie on the same side of a random hyperplane, so sorting them
-by their sides of many hyperplanes brings neighbours together (Charikar, 2002). Each of several such
-orders is cut into blocks of a fixed size, and exact cosines are computed within the blocks.
+The vectors are dealt into blocks, and every two blocks meet in one tile. Work grows with the square
+of their number, but a task holds only one tile, and passes on only each vector's best in it.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.ordered import number_rows
 from trendloom.operators.ranking import first_rows
+from trendloom.sources.scratch import checkpoint
 
-HYPERPLANES = 40
+_QUERIES_PER_STEP = 64
+# Equal vectors must tie, though the last bits of a product depend on its place in the matrix.
+_DECIMALS = 12
 
 
-def cosine_neighbours(
-    tokens: DataFrame, count: int, orders: int = 12, block_size: int = 1024
-) -> DataFrame:
+def cosine_neighbours(tokens: DataFrame, count: int, block_size: int = 16_384) -> DataFrame:
     """Each ``token``'s ``count`` closest others by the cosine of ``vector``, ties by neighbour.
 
-    More ``orders`` or larger blocks find more of the true neighbours. A zero vector takes no part.
+    ``block_size`` sets the size of a task, and never the result. A zero vector takes no part.
     """
 
-    def side(signature: Column, plane: Column) -> Column:
-        # The hyperplane on which two randomly chosen coordinates are equal.
-        first, second = (
-            F.col("vector")[F.pmod(F.hash("order", plane, F.lit(end)), F.size("vector"))]
-            for end in (0, 1)
-        )
-        return 2 * signature + (first > second).cast("long")
-
-    def search_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("token")
-        names, vectors = block["token"].to_numpy(), np.stack(block["vector"].to_numpy())
-        directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        cosines = (directions @ directions.T).clip(-1, 1)
-        np.fill_diagonal(cosines, -np.inf)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(count, len(block) - 1)]
-        return pd.DataFrame(
-            {
-                "token": names.repeat(best.shape[1]),
-                "neighbour": names[best.ravel()],
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
-
-    planes = F.sequence(F.lit(1), F.lit(HYPERPLANES))
+    def search_tile(tile: pd.DataFrame) -> pd.DataFrame:
+        blocks = [block for _, block in tile.sort_values("token").groupby("block")]
+        return pd.concat(_closest(one, other, count) for one, other in zip(blocks, blocks[::-1]))
+
+    has_direction = F.exists("vector", lambda coordinate: coordinate != 0)
+    vectors = checkpoint(tokens.where(has_direction).select("token", "vector"))
+    num_blocks = max(1, math.ceil(vectors.count() / block_size))
     closest_first = [F.desc("similarity"), "neighbour"]
     return (
-        tokens.where(F.exists("vector", lambda coordinate: coordinate != 0))
-        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .withColumn("signature", F.aggregate(planes, F.lit(0).cast("long"), side))
-        .transform(number_rows, ["order"], ["signature", "token"])
-        .groupBy("order", F.ceil(F.col("rank") / block_size))
-        .applyInPandas(search_block, "token string, neighbour string, similarity double")
-        .groupBy("token", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
+        vectors.withColumn("block", F.pmod(F.hash("token"), F.lit(num_blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(num_blocks - 1))))
+        .withColumn("tile", F.sort_array(F.array("block", "other")))
+        # A tile costs far more than its size in bytes suggests, so tiles must not be coalesced.
+        .repartition(math.comb(num_blocks + 1, 2), "tile")
+        .groupBy("tile")
+        .applyInPandas(search_tile, "token string, neighbour string, similarity double")
+        # A block whose partner is empty meets itself again.
+        .dropDuplicates(["token", "neighbour"])
         .transform(first_rows, count, ["token"], closest_first, "neighbour_rank")
         .select("token", "neighbour_rank", "neighbour", "similarity")
     )
+
+
+def _closest(queries: pd.DataFrame, candidates: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Each query's best candidates, ties to the earlier. Within one block none finds itself."""
+    is_same = queries is candidates
+    left, right = _directions(queries), _directions(candidates)
+    count = max(0, min(count, len(right) - is_same))
+    best, similarities = np.empty((len(left), count), int), np.empty((len(left), count))
+    for first in range(0, len(left), _QUERIES_PER_STEP):
+        cosines = left[first : first + _QUERIES_PER_STEP] @ right.T
+        cosines.round(_DECIMALS, out=cosines)
+        rows = np.arange(len(cosines))
+        if is_same:
+            cosines[rows, first + rows] = -np.inf
+        for rank in range(count):
+            columns = cosines.argmax(axis=1)
+            best[first + rows, rank] = columns
+            similarities[first + rows, rank] = cosines[rows, columns]
+            cosines[rows, columns] = -np.inf
+    return pd.DataFrame(
+        {
+            "token": queries["token"].to_numpy().repeat(count),
+            "neighbour": candidates["token"].to_numpy()[best.ravel()],
+            "similarity": similarities.ravel(),
+        }
+    )
+
+
+def _directions(block: pd.DataFrame) -> np.ndarray:
+    vectors = np.stack(block["vector"].to_numpy())
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
