@@ -4,9 +4,11 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, rows
 from tests.datasets import ago, awkward_tables, conversion, search, write_sources
+from trendloom.operators.pairing import PairLedger
 from trendloom.sources.schemas import EVENT_LOGS
 from trendloom.streaming import events, trends
 from trendloom.streaming.feeds import ROCKSDB_STORE, STATE_STORE_SETTING, Feed
@@ -78,8 +80,17 @@ def test_a_long_stream_crosses_a_fold_and_leaves_no_scratch(
 
 
 def test_a_burst_on_one_user_item_and_hour_is_paired_in_several_partitions(
-    spark, tmp_path, warehouse
+    spark, tmp_path, warehouse, set_conf, monkeypatch
 ):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    match, partitions = PairLedger.match, set()
+
+    def watched(*arguments):
+        matched = match(*arguments)
+        partitions.update(rows(matched.select(F.spark_partition_id())))
+        return matched
+
+    monkeypatch.setattr(PairLedger, "match", watched)
     source_dir = write_sources(
         tmp_path,
         search_history=[search(2 - n / 1000, "shared", "i", "hat") for n in range(200)] * 2,
@@ -87,12 +98,35 @@ def test_a_burst_on_one_user_item_and_hour_is_paired_in_several_partitions(
     )
     pairs = events.stream_search_conversions(spark, source_dir, warehouse)
     assert_matches_sql(pairs, source_dir, "stream_search_conversions")
+    assert len(partitions) > 1
+
 
-    checkpoint = f"{warehouse}/checkpoints/search_conversions"
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    join = operators.where("operatorName = 'symmetricHashJoin'").first().operatorId
-    held = spark.read.format("statestore").load(checkpoint, operatorId=join, joinSide="left")
-    assert held.select("partition_id").distinct().count() > 1
+def test_waiting_rows_take_little_more_room_than_the_logs(spark, tmp_path, warehouse):
+    def size(folder):
+        return sum(path.stat().st_size for path in Path(folder).rglob("*") if path.is_file())
+
+    source_dir = write_sources(
+        tmp_path / "logs",
+        search_history=[search(9 - n / 9000, f"u{n}", f"i{n}", "hat") for n in range(9000)],
+        saved=[conversion(5 - n / 9000, f"u{n}", f"i{n}") for n in range(9000)],
+    )
+    assert rows(events.stream_search_conversions(spark, source_dir, warehouse)) == []
+    assert size(warehouse) < 2 * size(source_dir)
+
+
+def test_either_side_may_come_late_and_across_midnight(spark, tmp_path, warehouse):
+    def pairs_after(searcher, saver):
+        source_dir = write_sources(
+            tmp_path,
+            search_history=[search(24.5, searcher, "i", "hat")],
+            saved=[conversion(23.5, saver, "i")],
+        )
+        return rows(events.stream_search_conversions(spark, source_dir, warehouse))
+
+    both = [("saved", f"{user}||hat", "i", ago(24.5), ago(23.5)) for user in "ab"]
+    assert pairs_after("a", "b") == []
+    assert pairs_after("b", "a") == both
+    assert pairs_after("a", "b") == both
 
 
 def test_an_alert_comes_with_the_fifth_user_and_can_move_back(spark, tmp_path, warehouse):

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.times import shift, slot
 from trendloom.operators.attribution import PAIR, creditable
+from trendloom.operators.pairing import PairLedger
 from trendloom.operators.searches import drop_undated
 from trendloom.period import HOUR
 from trendloom.sources.logs import read_conversions
@@ -42,34 +42,31 @@ def stream_search_conversions(
 ) -> DataFrame:
     """Pair each search with the conversions on its item that follow within ``max_delay``.
 
-    The join key includes a time slot of that length. A busy user and item is thereby spread over
-    many keys, and a row is compared only with those of its own and one neighbouring slot. A burst
-    within one slot is spread too: each search takes one of ``salts`` keys, and a conversion all.
+    Either side may be late by any time, so both are kept for good. They wait in compressed tables:
+    the state of a join between two streams would take many times the room of the logs.
     """
-    searched_at, converted_at = F.col("searched_at"), F.col("converted_at")
+    warehouse = warehouse or scratch_folder(spark)
+    ledger = PairLedger(spark, f"{warehouse}/search_conversion_pairs", max_delay, salts)
     searches = (
         feed.clean_searches(spark, source_dir)
         .where(F.col("item_id").isNotNull())
         .select("search_id", *PAIR, F.col("created_at").alias("searched_at"))
-        .withColumn("slot", slot(searched_at, max_delay))
-        .withColumn("salt", F.pmod(F.hash("search_id", searched_at), F.lit(salts)))
-    )
-    own_slot = slot(converted_at, max_delay)
-    conversions = (
-        creditable(read_conversions(spark, source_dir, feed.scan))
-        .select("source", *PAIR, F.col("created_at").alias("converted_at"))
-        .dropDuplicates()
-        .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    pairs = (
-        searches.join(conversions, [*PAIR, "slot", "salt"])
-        .where(converted_at.between(searched_at, shift(searched_at, max_delay)))
-        .select("source", "search_id", "item_id", searched_at, converted_at)
-        # Searches repeat, and two users can share a search_id if their ids contain pipes.
-        .dropDuplicates()
+    conversions = creditable(read_conversions(spark, source_dir, feed.scan)).select(
+        "source", *PAIR, F.col("created_at").alias("converted_at")
     )
-    return _append(pairs, warehouse, "search_conversions", feed)
+
+    def update(events: DataFrame, batch: int) -> None:
+        is_search = F.col("source").isNull()
+        ledger.merge(
+            events.where(is_search).select(searches.columns),
+            events.where(~is_search).select(conversions.columns),
+            batch,
+        )
+
+    writer = searches.unionByName(conversions, allowMissingColumns=True).writeStream
+    feed.run(spark, writer.foreachBatch(update), f"{warehouse}/checkpoints/search_conversion_pairs")
+    return ledger.pairs()
 
 
 def _append(rows: DataFrame, warehouse: str | None, name: str, feed: Feed) -> DataFrame:
