@@ -38,6 +38,14 @@ def test_every_layout_gives_the_same_turns(spark):
     assert [(row.layout, row.turns) for row in found] == [(name, EXCHANGE) for name in by_layout]
 
 
+def test_a_record_with_a_very_long_text_is_read(spark):
+    prompt = F.repeat(F.lit("a"), (F.col("id") + 21_000_000).cast("int")).alias("prompt")
+    given = F.to_json(F.struct(prompt, F.lit("ok").alias("completion"))).alias("record")
+    found = canonical_turns(spark.range(1).select(given))
+    lengths = F.transform("turns", lambda turn: F.length(turn["text"]))
+    assert found.select("layout", lengths).collect() == [("prompt", [21_000_000, 2])]
+
+
 def test_fingerprints_follow_known_paths_only(spark):
     layouts = [Layout("ticket", [Turn("user", ["ticket.title", "ticket.body"])], optional=())]
     given = [

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from trendloom.llm.columns import let, record, text_or_empty, unused_name
 
+# The longest string that ``try_parse_json`` accepts. Only ``from_json`` lets it be raised.
+_DEFAULT_MAX_STRING = 20_000_000
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -125,7 +128,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         return F.when(F.col("layout") == layout.name, turns)
 
     return (
-        records.withColumn(parsed, F.try_parse_json("record"))
+        records.withColumn(parsed, _parse(F.col("record")))
         .withColumn("schema_fingerprint", _fingerprint(paths))
         .withColumn("layout", F.coalesce(*map(name_if_fits, layouts)))
         .withColumn("turns", F.coalesce(*map(turns_if_chosen, layouts)))
@@ -168,6 +171,12 @@ def gather_turns(rows: DataFrame, turns_per_part: int | None = 1_024) -> DataFra
     return rows.groupBy("conv_id", part.alias("part")).agg(turns.alias("turns"))
 
 
+def _parse(json: Column) -> Column:
+    unlimited = F.from_json(json, "variant", {"maxStringLen": str(2**31 - 1)})
+    is_long = F.octet_length(json) > _DEFAULT_MAX_STRING
+    return F.when(is_long, unlimited).otherwise(F.try_parse_json(json))
+
+
 def _fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.array_join(F.sort_array(paths), "\n"))
 

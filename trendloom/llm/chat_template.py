@@ -100,8 +100,8 @@ def format_chats(
     """Add ``formatted`` text and ``loss_spans`` to the columns of ``canonical_turns``.
 
     A span has a ``start`` and an exclusive ``end`` in code points; that of an empty text is empty.
-    Both columns are null for a record that cannot be read, which includes one beyond the size
-    limits of Spark's JSON parser; ``Template.render`` takes turns without parsing. No text is ever
+    Both columns are null for a record that cannot be read, which includes one beyond the 128 MiB
+    that a Spark variant holds; ``Template.render`` takes turns without parsing. No text is ever
     shortened, and repeated rows are each formatted.
     """
     rendered = unused_name(records, "rendered")
