@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -21,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("shuffles")),
             # Small inputs must still be spread over several partitions, as large ones are.
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -77,6 +80,31 @@ def scratch_left(spark: SparkSession) -> Callable[[], set[str]]:
     return lambda: set(files.list_names(spark, folder)) - before
 
 
+@pytest.fixture
+def shuffled_by(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Runs an action, and gives the size in bytes of the shuffle files that it wrote."""
+    folder = Path(spark.sparkContext.getConf().get("spark.local.dir"))
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in folder.glob("blockmgr-*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    def measure(action: Callable[[], object]) -> int:
+        before, seen = sizes(), {}
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            running = pool.submit(action)
+            # Spark may clean up a finished shuffle before the action ends.
+            while wait([running], timeout=0.1).not_done:
+                seen |= sizes()
+            running.result()
+        return sum(size for file, size in (seen | sizes()).items() if file not in before)
+
+    return measure
+
+
 @pytest.fixture
 def warehouse(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")

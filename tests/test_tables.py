@@ -120,3 +120,16 @@ def test_outbox_keeps_the_first_message_of_a_key(spark, warehouse):
     outbox.post(spark.createDataFrame([(1, 0, "one")], outbox.table.schema))
     outbox.post(spark.createDataFrame([(1, 0, "again"), (2, 0, "two")], outbox.table.schema))
     assert rows(outbox.read()) == [(1, 0, "one"), (2, 0, "two")]
+
+
+def test_storing_and_looking_up_shuffle_only_the_rows_asked_for(
+    spark, warehouse, set_conf, shuffled_by
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = KeyedTable(spark, warehouse, "id bigint, digest string", ["id"])
+    stored = spark.range(50_000).withColumn("digest", F.md5(F.col("id").cast("string")))
+    wanted = stored.where("id % 500 = 0")
+    assert shuffled_by(lambda: table.upsert(stored, 0)) == 0
+    assert 0 < shuffled_by(lambda: table.lookup(wanted.select("id")).collect()) < 50_000
+    assert rows(table.lookup(wanted.select("id"))) == rows(wanted)
+    assert set(rows(wanted)) <= set(rows(table.covering(wanted.select("id"))))

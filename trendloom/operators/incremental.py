@@ -12,7 +12,7 @@ from trendloom.operators.attribution import (
     earliest_conversions,
     moved_first_conversions,
 )
-from trendloom.operators.joins import skew_join
+from trendloom.operators.joins import possible_matches, skew_join
 from trendloom.operators.phrases import explode_ngrams
 from trendloom.operators.scoring import converting_user, tally_terms
 from trendloom.operators.searches import clean, drop_anonymous
@@ -85,7 +85,7 @@ class PhraseLedger:
             return
         self.searches.append(clean(arrivals.searches, arrivals.excluded), batch)
         self._merge_conversions(arrivals.conversions, batch)
-        self.identities.upsert(self._recounted_identities(batch), batch)
+        self._merge_identities(batch)
 
         with (
             temporary(self._deltas(batch)) as tallies,
@@ -96,19 +96,31 @@ class PhraseLedger:
 
     def _merge_conversions(self, conversions: DataFrame, batch: int) -> None:
         arrivals = earliest_conversions(conversions)
-        known = self.earliest.lookup(arrivals.select(*PAIR))
+        known = self.earliest.covering(conversions.select(*PAIR))
         self.earliest.upsert(moved_first_conversions(known, arrivals), batch)
 
-    def _recounted_identities(self, batch: int) -> DataFrame:
-        """The identities that got a new row, or have a row whose first conversion moved."""
+    def _merge_identities(self, batch: int) -> None:
+        """Recount the identities that got a new row, or have one whose first conversion moved."""
+
+        def recount(rows: DataFrame, earliest: DataFrame) -> None:
+            self.identities.upsert(collapse_searches(attribute(rows, earliest)), batch)
+
+        def old_rows_with(keys: DataFrame) -> DataFrame:
+            return skew_join(possible_matches(old_rows, keys), keys, keys.columns, "left_semi")
+
         new_rows, moved = self.searches.written_in(batch), self.earliest.written_in(batch)
+        if self.searches.changes.last_version(before=batch) is None:
+            recount(new_rows, moved)
+            return
         users = new_rows.select("user_id").union(moved.select("user_id"))
         old_rows = self.searches.near(users, before=batch).select(*SEARCH_COLUMNS)
-        recredited = skew_join(old_rows, moved, PAIR, "left_semi")
-        touched = new_rows.unionByName(recredited).select("search_id").distinct()
-        rows = new_rows.unionByName(skew_join(old_rows, touched, ["search_id"], "left_semi"))
-        earliest = self.earliest.lookup(rows.select(*PAIR).distinct())
-        return collapse_searches(attribute(rows, earliest))
+        recredited = old_rows_with(moved.select(*PAIR))
+        with (
+            temporary(new_rows.unionByName(recredited).select("search_id").distinct()) as touched,
+            temporary(old_rows_with(touched)) as earlier_rows,
+        ):
+            rows = new_rows.unionByName(earlier_rows)
+            recount(rows, self.earliest.covering(rows.select(*PAIR)))
 
     def _deltas(self, batch: int) -> DataFrame:
         """The change in each tally per phrase and converting user; a null user for the rest."""
@@ -124,7 +136,7 @@ class PhraseLedger:
     def _with_user_changes(self, deltas: DataFrame, batch: int) -> DataFrame:
         """Add each user's new ``converted_occurrences``, and +1 or -1 if they join or leave."""
         key = self.converters.key
-        known = self.converters.lookup(deltas.select(key), before=batch)
+        known = self.converters.covering(deltas.select(key), before=batch)
         before = F.coalesce("converted_occurrences", F.lit(0))
         after = F.when(F.col("user_id").isNotNull(), before + F.col("num_search_query_events"))
         joins_or_leaves = F.coalesce((after > 0).cast("int") - (before > 0).cast("int"), F.lit(0))

@@ -1,4 +1,4 @@
-"""A join that stays parallel when one key holds a large share of the rows."""
+"""Joins that stay parallel when one key is hot, and that shuffle only rows which may match."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _SPREAD = "_spread"
 STREAM_SALTS = 16
+# Enough for a sort to tell most keys apart. More random bits would only swell the shuffle.
+_SPREAD_MASK = 2**16 - 1
+_FILTER_WORDS = 2**20
 
 
 def skew_join(
@@ -27,5 +30,24 @@ def skew_join(
         rows = rows.withColumn(_SPREAD, F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
         lookup = lookup.withColumn(_SPREAD, F.explode(F.lit(list(range(STREAM_SALTS)))))
     else:
-        rows, lookup = (side.withColumn(_SPREAD, F.xxhash64(*keys)) for side in (rows, lookup))
+        spread = F.xxhash64(*keys).bitwiseAND(_SPREAD_MASK)
+        rows, lookup = (side.withColumn(_SPREAD, spread) for side in (rows, lookup))
     return rows.join(lookup, [_SPREAD, *keys], how).drop(_SPREAD)
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every row that equals one of ``keys`` in their columns, and a few others, unshuffled.
+
+    The keys are broadcast as a Bloom filter of at most ``_FILTER_WORDS`` words, however many they
+    are. More keys only let more of the other rows through. The types must agree on both sides.
+    """
+    code = F.xxhash64(*keys.columns)
+    word = F.pmod(code, F.lit(_FILTER_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, by).cast("int"))
+        for by in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from trendloom.operators.joins import possible_matches
 from trendloom.sources import files
 
 # The folder name that Spark gives to a null partition value.
@@ -39,15 +40,23 @@ class StoredTable:
     Two arguments are common to the writes. ``version`` is a rising batch number: a write whose
     number the table has already reached is skipped, which makes replays harmless. ``check`` is
     called on the written rows before they become visible, and refuses them by raising.
+
+    Without ``rebalance`` a write shuffles nothing, and each task adds a file to its partitions.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self.rebalance = rebalance
         self.data_path = f"{path}/_loads"
         self._own_folders: set[str] = set()
 
@@ -166,7 +175,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, check: Check | None = None) -> list[str]:
         load = f"load={uuid.uuid4().hex}"
         rows = rows.select(self.schema.names).to(self.schema)
-        if self.partition_by:
+        if self.partition_by and self.rebalance:
             # Gathers a small partition into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(self.partition_by).parquet(f"{self.data_path}/{load}")
@@ -196,7 +205,8 @@ class BatchLog:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, part: Column, max_loads: int = 24
     ) -> None:
-        self.changes = StoredTable(spark, path, f"{schema}, version bigint, part string", ["part"])
+        schema = f"{schema}, version bigint, part string"
+        self.changes = StoredTable(spark, path, schema, ["part"], rebalance=False)
         self.part = part.cast("string")
         self.max_loads = max_loads
 
@@ -214,6 +224,10 @@ class BatchLog:
         parts = keys.select(self.part).distinct().collect() if has_rows else []
         return self.changes.read_partitions(parts, before)
 
+    def sifted(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows that match ``keys``, and a few others. No stored row is shuffled."""
+        return possible_matches(self.near(keys, before), keys)
+
     def written_in(self, version: int) -> DataFrame:
         """The rows that a batch added, without those that it only moved while folding."""
         written = self.changes.written_in(version)
@@ -262,7 +276,12 @@ class KeyedTable(BatchLog):
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, for the rows that match ``keys``: distinct values of key columns."""
-        return self._current(self.near(keys, before).join(keys, keys.columns, "left_semi"), before)
+        matches = self.sifted(keys, before).join(keys, keys.columns, "left_semi")
+        return self._current(matches, before)
+
+    def covering(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """A cheaper ``lookup`` to join to: keys may repeat, and some other rows come along."""
+        return self._current(self.sifted(keys, before), before)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that a batch inserted or updated."""
