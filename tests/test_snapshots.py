@@ -1,4 +1,5 @@
 import math
+import random
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from tests.comparing import assert_matches_sql, assert_same, rows
 from tests.datasets import ago, conversion, search, write_sources
 from trendloom.plans.snapshots.backtest import trend_backtest
 from trendloom.plans.snapshots.changes import restate_late_snapshots
-from trendloom.plans.snapshots.daily import daily_snapshots
+from trendloom.plans.snapshots.daily import daily_snapshots, intraday_trends
 from trendloom.plans.snapshots.spells import trend_rank_history
 from trendloom.settings import DEFAULTS
 from trendloom.sources.trend_tables import history_table
@@ -18,6 +19,20 @@ def january(day):
     return date(2024, 1, day)
 
 
+@pytest.fixture
+def long_urls_dir(tmp_path):
+    """Searches whose bulk lies in their identities. One of them is loaded late."""
+    urls = [random.Random(n).randbytes(200).hex() for n in range(2000)]
+    searches = [search(29, "u", "i", "wool hat", url) for url in urls]
+    late = search(29, "u", "i", "red coat", arrived=1)
+    return write_sources(tmp_path, search_history=[*searches, late])
+
+
+def test_overlapping_runs_shuffle_no_copies_of_the_searches(spark, long_urls_dir, shuffled_by):
+    nightly = shuffled_by(lambda: rows(daily_snapshots(spark, long_urls_dir)))
+    assert shuffled_by(lambda: rows(intraday_trends(spark, long_urls_dir))) < 1.3 * nightly
+
+
 def test_a_rerun_replaces_its_nights_and_leaves_the_others(
     spark, awkward_dir, empty_dir, warehouse
 ):

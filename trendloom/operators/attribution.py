@@ -74,6 +74,34 @@ def attribute(searches: DataFrame, earliest: DataFrame, by: Sequence[str] = ())
     )
 
 
+def attribute_in_views(searches: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Like ``attribute``, separately in each of the ``views`` that the rows of both sides list.
+
+    ``clicked_at`` and ``saved_at`` are arrays in the order of ``views``, or null if there is no
+    conversion to test. No row is copied per view. Conversions in the same views are reduced to
+    their earliest first, so what a user and item gather does not grow with their number.
+    """
+
+    def credited(first_time: str) -> Column:
+        def first_in(view: Column) -> Column:
+            seen = F.filter("firsts", lambda first: F.array_contains(first["views"], view))
+            return F.array_min(seen[first_time])
+
+        firsts = F.when(F.col("firsts").isNotNull(), F.transform("views", first_in))
+        return F.transform(firsts, lambda first: F.when(first >= F.col("created_at"), first))
+
+    earliest = (
+        earliest_conversions(conversions, ["views"])
+        .groupBy(*PAIR)
+        .agg(F.collect_list(F.struct("views", *FIRST_TIMES)).alias("firsts"))
+    )
+    return skew_join(searches, earliest, PAIR, "left").select(
+        *searches.columns,
+        credited("first_click_at").alias("clicked_at"),
+        credited("first_save_at").alias("saved_at"),
+    )
+
+
 def collapse_searches(attributed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per search identity, with the number of its rows that earned a click and a save.
 

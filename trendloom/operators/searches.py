@@ -1,5 +1,6 @@
 """Filtering and normalising log rows. These work on batch and streaming DataFrames alike."""
 
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,11 @@ from trendloom.functions.times import run_numbers, run_time, shift
 from trendloom.operators.joins import skew_join
 from trendloom.period import DAY, HOUR, Cadence, as_utc, midnight
 
+IDENTITY_PARTS = ("user_id", "search_image_url", "text")
+
+# Given the time of a run, the condition under which the run sees a log row of its window.
+Visible = Callable[[Column], Column]
+
 
 def drop_anonymous(rows: DataFrame) -> DataFrame:
     """Drop rows without a user. The empty string is a user."""
@@ -33,8 +39,12 @@ def normalize_text(searches: DataFrame) -> DataFrame:
 
 def search_identity(searches: DataFrame) -> DataFrame:
     """Add ``search_id``: user, picture and normalised text joined by unescaped pipes."""
-    parts = (F.coalesce(name, F.lit("")) for name in ("user_id", "search_image_url", "text"))
-    return searches.withColumn("search_id", F.concat_ws("|", *parts))
+    return searches.withColumn("search_id", search_id())
+
+
+def search_id() -> Column:
+    """The identity of a search row whose text is normalised."""
+    return F.concat_ws("|", *(F.coalesce(name, F.lit("")) for name in IDENTITY_PARTS))
 
 
 def excludes_everyone(excluded: DataFrame) -> Column:
@@ -88,3 +98,34 @@ def assign_to_runs(rows: DataFrame, hours: int, runs: Cadence) -> DataFrame:
     seen_by = run_numbers(runs, after=created_at, until=shift(created_at, hours * HOUR))
     copies = in_reach.withColumn("run", F.explode(seen_by))
     return copies.withColumn("as_of", run_time(runs, F.col("run"))).drop("run")
+
+
+def list_views(
+    rows: DataFrame, hours: int, runs: Cadence, variants: Sequence[Visible]
+) -> DataFrame:
+    """Like ``assign_to_runs``, but each row stays one row and lists the ``views`` that hold it.
+
+    A run has one view for each of ``variants``. Views are numbered from 0, by run and then by
+    variant. A row that is in no view is dropped.
+    """
+
+    def views(variant: int) -> Column:
+        seeing = F.filter(seen_by, lambda run: variants[variant](run_time(runs, run)))
+        return F.transform(seeing, lambda run: (run * len(variants) + variant).cast("int"))
+
+    created_at = F.col("created_at")
+    in_reach = within_lookback(rows, hours, runs.first).where(created_at < runs.last)
+    seen_by = F.col("views")
+    return (
+        in_reach.withColumn("views", run_numbers(runs, created_at, shift(created_at, hours * HOUR)))
+        .withColumn("views", F.array(F.concat(*map(views, range(len(variants))))))
+        # Unwrapping it this way keeps the optimizer from working the list out again to filter.
+        .withColumn("views", F.explode_outer("views"))
+        .where(F.size("views") > 0)
+    )
+
+
+def label_views(rows: DataFrame, runs: Cadence, num_variants: int) -> DataFrame:
+    """Replace the number of a ``view`` by its run's ``as_of`` and the number of its ``variant``."""
+    run, variant = F.floor(F.col("view") / num_variants), F.col("view") % num_variants
+    return rows.withColumns({"as_of": run_time(runs, run), "variant": variant}).drop("view")

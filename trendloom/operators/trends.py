@@ -4,12 +4,28 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
-
-from trendloom.operators.attribution import attribute, collapse_searches, earliest_conversions
+from pyspark.sql import functions as F
+
+from trendloom.operators.attribution import (
+    attribute,
+    attribute_in_views,
+    collapse_searches,
+    earliest_conversions,
+)
 from trendloom.operators.phrases import explode_ngrams
 from trendloom.operators.ranking import top_k
 from trendloom.operators.scoring import engagement_score, normalize_scores
-from trendloom.operators.searches import assign_to_runs, clean, within_lookback
+from trendloom.operators.searches import (
+    IDENTITY_PARTS,
+    Visible,
+    assign_to_runs,
+    clean,
+    label_views,
+    list_views,
+    search_id,
+    search_identity,
+    within_lookback,
+)
 from trendloom.period import Cadence
 from trendloom.settings import DEFAULTS, TrendSettings
 from trendloom.sources.logs import Logs
@@ -68,28 +84,53 @@ def trending_ngrams(logs: Logs, as_of: datetime, settings: TrendSettings = DEFAU
     return trends.orderBy("rank").select(*TREND_COLUMNS)
 
 
-def replayed_searches(
-    logs: Logs, runs: Cadence, settings: TrendSettings = DEFAULTS, visible: Column | None = None
-) -> DataFrame:
-    """The credited searches of each of several past runs, keyed by ``as_of``.
+def whole_window(as_of: Column) -> Column:
+    """Lets a run see every row of its windows."""
+    return F.lit(True)
 
-    Searches are cleaned once and only then copied to their runs. ``visible`` can further limit
-    what a run sees, by a condition on a log row and ``as_of``.
-    """
-    cleaned = logs._replace(searches=clean(logs.searches, logs.excluded))
-    seen = seen_by_runs(cleaned, runs, settings)
-    if visible is not None:
-        seen = seen.where(visible)
-    return attribute(seen.searches, earliest_conversions(seen.conversions, ["as_of"]), ["as_of"])
+
+def replayed_searches(logs: Logs, runs: Cadence, settings: TrendSettings = DEFAULTS) -> DataFrame:
+    """The credited searches of several past runs, keyed by ``as_of``, ready to be collapsed."""
+    return label_views(_credited_per_view(logs, runs, settings, [whole_window]), runs, 1)
 
 
 def replayed_trends(
-    logs: Logs, runs: Cadence, settings: TrendSettings = DEFAULTS, visible: Column | None = None
+    logs: Logs,
+    runs: Cadence,
+    settings: TrendSettings = DEFAULTS,
+    variants: Sequence[Visible] = (whole_window,),
 ) -> DataFrame:
-    """The ranked table of each run of ``replayed_searches``, keyed by ``as_of``."""
-    return ranked_trends(replayed_searches(logs, runs, settings, visible), settings, ["as_of"])
+    """The ranked tables of several past runs, keyed by ``as_of`` and ``variant``.
+
+    Each of ``variants`` limits what a run sees in its own way. All share one pass over the logs.
+    """
+    credited = _credited_per_view(logs, runs, settings, variants)
+    return label_views(ranked_trends(credited, settings, ["view"]), runs, len(variants))
 
 
 def leading_bigrams(identities: DataFrame, count: int = DEFAULTS.top_k) -> DataFrame:
     """The ``count`` best-scoring bigrams with their ``rank``: few enough to broadcast."""
     return top_k(phrase_scores(identities), count)
+
+
+def _credited_per_view(
+    logs: Logs, runs: Cadence, settings: TrendSettings, variants: Sequence[Visible]
+) -> DataFrame:
+    """Each search's identity, kind and credit, once for every ``view`` that holds it.
+
+    A search is credited and sent to the task of its identity as one row, and only there copied to
+    its views. Collapsing the copies needs no further shuffle, however far the windows overlap.
+    """
+    searches = clean(logs.searches, logs.excluded)
+    credited = attribute_in_views(
+        list_views(searches, settings.lookback_hours, runs, variants),
+        list_views(logs.conversions, settings.attribution_lookback_hours, runs, variants),
+    )
+    return (
+        credited.select(*IDENTITY_PARTS, "is_image_area", "views", "clicked_at", "saved_at")
+        .repartition(search_id())
+        .transform(search_identity)
+        .select("*", F.posexplode_outer("views").alias("place", "view"))
+        .withColumns({name: F.get(name, "place") for name in ("clicked_at", "saved_at")})
+        .drop("views", "place")
+    )

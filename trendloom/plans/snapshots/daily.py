@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import utc_date
 from trendloom.operators.quality import require_quality
+from trendloom.operators.searches import Visible
 from trendloom.operators.trends import replayed_trends
 from trendloom.period import (
     FIRST_NIGHT,
@@ -29,6 +30,16 @@ EVERY_SIXTH_HOUR = Cadence(midnight(FIRST_NIGHT), PERIOD_END, 6 * HOUR)
 TOP_TEN = TrendSettings(top_k=10)
 
 
+def seen_on(nights: Sequence[date], late_rows: bool = True) -> Visible:
+    """Lets only the runs of these nights see rows; without ``late_rows``, those loaded by then."""
+
+    def visible(as_of: Column) -> Column:
+        is_wanted = as_of.isin([midnight(night) for night in nights])
+        return is_wanted if late_rows else is_wanted & (F.col("arrived_at") < as_of)
+
+    return visible
+
+
 def snapshots(
     logs: Logs, nights: Sequence[date], settings: TrendSettings = DEFAULTS, late_rows: bool = True
 ) -> DataFrame:
@@ -36,10 +47,8 @@ def snapshots(
 
     Without ``late_rows`` a run sees only what had been loaded by its midnight.
     """
-    visible = F.col("as_of").isin([midnight(night) for night in nights])
-    if not late_rows:
-        visible &= F.col("arrived_at") < F.col("as_of")
-    ranked = replayed_trends(logs, Cadence.nightly(min(nights), max(nights)), settings, visible)
+    runs = Cadence.nightly(min(nights), max(nights))
+    ranked = replayed_trends(logs, runs, settings, [seen_on(nights, late_rows)])
     return ranked.select(utc_date("as_of").alias("as_of_date"), "rank", *TREND_COLUMNS)
 
 
