@@ -16,7 +16,7 @@ from trendloom.plans.history.tables import clean_searches
 from trendloom.plans.models.classifiers import conversion_propensity, exclusion_lookalikes
 from trendloom.plans.models.forecasts import fit_engagement_weights, ngram_audience_forecast
 from trendloom.plans.models.picks import personal_trend_picks, taste_segments
-from trendloom.plans.models.semantics import query_topics, token_neighbours
+from trendloom.plans.models.semantics import query_topics, token_neighbours, word_vectors
 
 THEMES = [
     "wool fleece parka mittens beanie thermal".split(),
@@ -261,6 +261,19 @@ def test_neighbour_search_over_many_blocks_equals_brute_force(spark):
     assert found == true
 
 
+def test_more_blocks_shuffle_no_more_copies_of_the_vectors(spark, shuffled_by):
+    vectors = np.random.default_rng(0).normal(size=(600, 64))
+    in_one = shuffled_by(lambda: true_and_found_neighbours(spark, vectors))
+    in_many = shuffled_by(lambda: true_and_found_neighbours(spark, vectors, block_size=100))
+    assert in_many < 1.3 * in_one
+
+
+def test_long_and_short_sessions_give_the_same_vectors(spark, themed_dir):
+    searches = clean_searches(spark, themed_dir)
+    spread = rows(word_vectors(searches, long_session=1))
+    assert rows(word_vectors(searches)) == [(t, pytest.approx(vector)) for t, vector in spread]
+
+
 def test_equal_vectors_tie_by_name_across_blocks(spark):
     tokens = [{"token": name, "vector": [0.1, 0.7, -0.3]} for name in "abcde"]
     frame = spark.createDataFrame(pa.Table.from_pylist(tokens))

@@ -1,79 +1,127 @@
 """Exact nearest neighbours by cosine among any number of vectors.
 
-The vectors are dealt into blocks, and every two blocks meet in one tile. Work grows with the square
-of their number, but a task holds only one tile, and passes on only each vector's best in it.
+The vectors are stored once, in blocks. Each task holds some blocks, streams all of them past these
+from storage, and keeps only each vector's best so far. Comparisons and reads grow with the square
+of the number of vectors; what is shuffled or written grows in proportion to it.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.ranking import first_rows
 from trendloom.sources.scratch import checkpoint
 
-_QUERIES_PER_STEP = 64
+_NEIGHBOUR_SCHEMA = "token string, neighbour_rank int, neighbour string, similarity double"
+_QUERIES_PER_STEP = 128
 # Equal vectors must tie, though the last bits of a product depend on its place in the matrix.
 _DECIMALS = 12
 
 
-def cosine_neighbours(tokens: DataFrame, count: int, block_size: int = 16_384) -> DataFrame:
+def cosine_neighbours(tokens: DataFrame, count: int, block_size: int = 4_096) -> DataFrame:
     """Each ``token``'s ``count`` closest others by the cosine of ``vector``, ties by neighbour.
 
-    ``block_size`` sets the size of a task, and never the result. A zero vector takes no part.
+    ``block_size`` sets how many vectors travel as one row, and never the result. A zero vector
+    takes no part. ``tokens`` is read twice, so checkpoint it if it is costly.
     """
 
-    def search_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        blocks = [block for _, block in tile.sort_values("token").groupby("block")]
-        return pd.concat(_closest(one, other, count) for one, other in zip(blocks, blocks[::-1]))
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        leaders: dict[int, _Leaders] = {}
+        for batch in batches:
+            for tile in batch.itertuples():
+                if tile.block not in leaders:
+                    leaders[tile.block] = _Leaders(tile.tokens, tile.directions, count)
+                leaders[tile.block].meet(tile.rivals, tile.rival_directions, tile.is_same)
+        yield from (each.ranked() for each in leaders.values())
 
     has_direction = F.exists("vector", lambda coordinate: coordinate != 0)
-    vectors = checkpoint(tokens.where(has_direction).select("token", "vector"))
-    num_blocks = max(1, math.ceil(vectors.count() / block_size))
-    closest_first = [F.desc("similarity"), "neighbour"]
-    return (
+    vectors = tokens.where(has_direction).select("token", "vector")
+    num_blocks = max(1, math.ceil(tokens.count() / block_size))
+    blocks = checkpoint(
         vectors.withColumn("block", F.pmod(F.hash("token"), F.lit(num_blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(num_blocks - 1))))
-        .withColumn("tile", F.sort_array(F.array("block", "other")))
-        # A tile costs far more than its size in bytes suggests, so tiles must not be coalesced.
-        .repartition(math.comb(num_blocks + 1, 2), "tile")
-        .groupBy("tile")
-        .applyInPandas(search_tile, "token string, neighbour string, similarity double")
-        # A block whose partner is empty meets itself again.
-        .dropDuplicates(["token", "neighbour"])
-        .transform(first_rows, count, ["token"], closest_first, "neighbour_rank")
-        .select("token", "neighbour_rank", "neighbour", "similarity")
+        # Small files, since a reader loads the rows of a file together.
+        .repartition(num_blocks, "block")
+        .groupBy("block")
+        .applyInPandas(_pack, "block int, tokens array<string>, directions binary")
+    )
+    # As a single partition on the left of a product, the rivals are streamed through every task.
+    rivals = blocks.toDF("rival_block", "rivals", "rival_directions").coalesce(1)
+    return (
+        rivals.crossJoin(blocks.hint("shuffle_replicate_nl"))
+        .withColumn("is_same", F.col("block") == F.col("rival_block"))
+        .mapInPandas(search, _NEIGHBOUR_SCHEMA)
     )
 
 
-def _closest(queries: pd.DataFrame, candidates: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each query's best candidates, ties to the earlier. Within one block none finds itself."""
-    is_same = queries is candidates
-    left, right = _directions(queries), _directions(candidates)
-    count = max(0, min(count, len(right) - is_same))
-    best, similarities = np.empty((len(left), count), int), np.empty((len(left), count))
-    for first in range(0, len(left), _QUERIES_PER_STEP):
-        cosines = left[first : first + _QUERIES_PER_STEP] @ right.T
-        cosines.round(_DECIMALS, out=cosines)
-        rows = np.arange(len(cosines))
-        if is_same:
-            cosines[rows, first + rows] = -np.inf
-        for rank in range(count):
-            columns = cosines.argmax(axis=1)
-            best[first + rows, rank] = columns
-            similarities[first + rows, rank] = cosines[rows, columns]
-            cosines[rows, columns] = -np.inf
-    return pd.DataFrame(
-        {
-            "token": queries["token"].to_numpy().repeat(count),
-            "neighbour": candidates["token"].to_numpy()[best.ravel()],
-            "similarity": similarities.ravel(),
-        }
-    )
+class _Leaders:
+    """The closest rivals that each token of one block has met so far, best first."""
+
+    def __init__(self, tokens: np.ndarray, directions: bytes, count: int) -> None:
+        self.tokens = tokens
+        self.directions = _unpack(directions, len(tokens))
+        self.count = count
+        self.names = np.full((len(tokens), count), "", object)
+        self.cosines = np.full((len(tokens), count), -np.inf)
+
+    def meet(self, rivals: np.ndarray, directions: bytes, is_same: bool) -> None:
+        """Take in a block of rivals, sorted by name. In its own block no token finds itself."""
+        right = _unpack(directions, len(rivals))
+        contested = self._contested(right)
+        for first in range(0, len(contested), _QUERIES_PER_STEP):
+            queries = contested[first : first + _QUERIES_PER_STEP]
+            cosines = self.directions[queries] @ right.T
+            cosines.round(_DECIMALS, out=cosines)
+            rows = np.arange(len(queries))
+            if is_same:
+                cosines[rows, queries] = -np.inf
+            names, best = [self.names[queries]], [self.cosines[queries]]
+            for _ in range(self.count):
+                columns = cosines.argmax(axis=1)
+                names.append(rivals[columns])
+                best.append(cosines[rows, columns])
+                cosines[rows, columns] = -np.inf
+            self._keep_best(queries, np.column_stack(names), np.column_stack(best))
+
+    def ranked(self) -> pd.DataFrame:
+        """One row per token and neighbour."""
+        rows, places = np.nonzero(self.cosines != -np.inf)
+        return pd.DataFrame(
+            {
+                "token": self.tokens[rows],
+                "neighbour_rank": places + 1,
+                "neighbour": self.names[rows, places],
+                "similarity": self.cosines[rows, places],
+            }
+        )
+
+    def _contested(self, right: np.ndarray) -> np.ndarray:
+        """The tokens whose list a rival may enter, judged in single precision plus its error."""
+        left, right = self.directions.astype(np.float32), right.astype(np.float32)
+        highest = np.full(len(left), -np.inf, np.float32)
+        for first in range(0, len(right), _QUERIES_PER_STEP):
+            rough = right[first : first + _QUERIES_PER_STEP] @ left.T
+            np.maximum(highest, rough.max(axis=0), out=highest)
+        error = (left.shape[1] + 2) * np.finfo(np.float32).eps
+        return np.flatnonzero(~(highest + error < self.cosines.min(axis=1, initial=np.inf)))
+
+    def _keep_best(self, queries: np.ndarray, names: np.ndarray, cosines: np.ndarray) -> None:
+        alphabetical = names.argsort(axis=1).argsort(axis=1)
+        order = np.lexsort((alphabetical, -cosines))[:, : self.count]
+        self.names[queries] = np.take_along_axis(names, order, axis=1)
+        self.cosines[queries] = np.take_along_axis(cosines, order, axis=1)
+
+
+def _pack(block: pd.DataFrame) -> pd.DataFrame:
+    """A block as one row: its tokens in order, and their unit vectors as the bytes of a matrix."""
+    block = block.sort_values("token")
+    vectors = np.stack(block["vector"].to_numpy()).astype(np.float64)
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    row = block["block"].iloc[0], block["token"].tolist(), directions.tobytes()
+    return pd.DataFrame([row], columns=["block", "tokens", "directions"])
 
 
-def _directions(block: pd.DataFrame) -> np.ndarray:
-    vectors = np.stack(block["vector"].to_numpy())
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _unpack(directions: bytes, rows: int) -> np.ndarray:
+    return np.frombuffer(directions, np.float64).reshape(rows, -1)

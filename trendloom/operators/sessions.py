@@ -43,13 +43,18 @@ def chain_spans(spans: DataFrame) -> DataFrame:
 def assign_sessions(parts: DataFrame) -> DataFrame:
     """Add ``session_start`` to any number of spans that each lie within their ``slot``.
 
-    ``parts`` is read twice, so checkpoint it if it is costly.
+    ``session_parts`` tells how many of them the session has. ``parts`` is read twice, so
+    checkpoint it if it is costly.
     """
     key = ["user_id", "slot"]
     slots = parts.groupBy(key).agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.count("*").alias("parts"),
     )
-    return skew_join(parts, chain_spans(slots).select(*key, "session_start"), key)
+    size = F.sum("parts").over(Window.partitionBy("user_id", "session_start"))
+    sessions = chain_spans(slots).select(*key, "session_start", size.alias("session_parts"))
+    return skew_join(parts, sessions, key)
 
 
 def rewrites(searches: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Neither job has a vocabulary limit, and the tokens stay spread over the cluster.
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.scores import image_factor, is_converted, row_weight
@@ -17,11 +17,13 @@ from trendloom.operators.neighbours import cosine_neighbours
 from trendloom.operators.ranking import first_rows
 from trendloom.operators.sessions import assign_sessions, session_slot, span_bounds
 from trendloom.plans.history.tables import attributed_searches, clean_searches
-from trendloom.sources.scratch import checkpoint
+from trendloom.sources.scratch import checkpoint, release
 
 TOTALS = ("num_searches", "num_converted", "engagement_weight")
 # One dimension for each bit of a token's hash.
 DIMENSIONS = 64
+# A session with more texts than this is summed across tasks rather than within one.
+LONG_SESSION = 1_000
 
 
 def query_topics(
@@ -90,34 +92,40 @@ def token_neighbours(spark: SparkSession, source_dir: str, num_neighbours: int =
     return cosine_neighbours(word_vectors(clean_searches(spark, source_dir)), num_neighbours)
 
 
-def word_vectors(searches: DataFrame) -> DataFrame:
+def word_vectors(searches: DataFrame, long_session: int = LONG_SESSION) -> DataFrame:
     """A ``vector`` for each ``token``, by random indexing (Kanerva et al., 2000).
 
     The bits of its hash give every token a random code. Its vector is the mean code of the other
     tokens in its sessions, less the mean over all tokens: a random projection of the company it
-    keeps. Sessions are only ever summed, so they stay whole however long they are.
+    keeps. Sessions are only ever summed, so they stay whole however long they are. A short one
+    is summed where its tokens are, which spares shuffling a vector for it.
     """
     session = ["user_id", "session_start"]
     texts = checkpoint(searches.groupBy("user_id", session_slot(), "text").agg(*span_bounds()))
-    uses = checkpoint(
-        assign_sessions(texts)
-        .select(*session, F.explode_outer(clean_tokens("text")).alias("token"))
-        .dropna()
-        .distinct()
+    is_long = (F.col("session_parts") > long_session).alias("is_long")
+    worded = checkpoint(assign_sessions(texts).select(*session, "text", is_long))
+    uses = worded.select(
+        *session, "is_long", F.explode_outer(clean_tokens("text")).alias("token")
+    ).dropna()
+    short_uses, long_uses = (
+        part.distinct().withColumn("code", F.xxhash64("token"))
+        for part in (uses.where("NOT is_long").repartition(*session), uses.where("is_long"))
     )
     codes = {f"d{bit}": F.expr(f"bit_get(code, {bit})") for bit in range(DIMENSIONS)}
-    coded = uses.withColumn("code", F.xxhash64("token"))
-    companies = (
-        coded.groupBy(session)
-        .agg((F.count("*") - 1).alias("others"), *(F.sum(c).alias(d) for d, c in codes.items()))
-        .where(F.col("others") > 0)
-    )
-    company = (F.avg((F.col(d) - own) / F.col("others")).alias(d) for d, own in codes.items())
+    sums = {"size": F.count("*"), **{d: F.sum(code) for d, code in codes.items()}}
+    companies = long_uses.groupBy(session).agg(*(total.alias(d) for d, total in sums.items()))
+    in_place = {d: total.over(Window.partitionBy(session)) for d, total in sums.items()}
+    others = F.col("size") - 1
+    company = ((F.sum((F.col(d) - own) / others) / F.count("*")) for d, own in codes.items())
     means = checkpoint(
-        skew_join(coded, companies, session)
+        short_uses.withColumns(in_place)
+        .unionByName(skew_join(long_uses, companies, session))
+        .where(others > 0)
         .groupBy("token")
-        .agg(F.count("*").alias("uses"), *company)
+        .agg(F.count("*"), *company)
+        .toDF("token", "uses", *codes)
     )
+    release(texts, worded)
     centre = means.selectExpr(*(f"coalesce(sum({d} * uses) / sum(uses), 0)" for d in codes)).first()
     vector = F.array(*(F.col(d) - mean for d, mean in zip(codes, centre)))
     return means.select("token", vector.alias("vector"))
