@@ -69,6 +69,24 @@ def test_page_rank_with_a_sharded_hub_and_dead_ends(spark, links_of):
     assert [value for *_, value in rows(ranked)] == pytest.approx(expected, rel=1e-12)
 
 
+@pytest.mark.parametrize("iterations", [2, 3])
+def test_page_rank_of_one_side_is_the_same_for_less_shuffle(
+    spark, links_of, shuffled_by, iterations
+):
+    rng = random.Random(2)
+    pairs = [(n, 2 * rng.randrange(300) + 1 - n % 2, rng.randint(1, 5)) for n in range(600)]
+    links = both_directions(links_of(pairs))
+    seeds = spark.createDataFrame([(n, 1 / 600) for n in range(600)], "node int, seed double")
+    whole, odd = {}, {}
+
+    def rank_into(values, side=None):
+        values.update(rows(page_rank(links, seeds, iterations, side=side).drop("seed")))
+
+    for_one_side = shuffled_by(lambda: rank_into(odd, seeds.node % 2 == 1))
+    assert for_one_side < shuffled_by(lambda: rank_into(whole))
+    assert odd == pytest.approx({n: whole[n] for n in range(1, 600, 2)}, rel=1e-12)
+
+
 def test_louvain_separates_loosely_joined_cliques(links_of):
     cliques = [set(range(start, start + 6)) for start in (0, 10, 20)]
     pairs = [pair for clique in cliques for pair in combinations(clique, 2)]

@@ -6,7 +6,7 @@ checkpoint, so the loss of an executor costs at most that iteration, and frees t
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.joins import skew_join
@@ -66,6 +66,7 @@ def page_rank(
     iterations: int = 20,
     damping: float = 0.85,
     links_per_shard: int = LINKS_PER_SHARD,
+    side: Column | None = None,
 ) -> DataFrame:
     """Add each node's ``value`` after a fixed number of PageRank iterations over weighted links.
 
@@ -74,12 +75,17 @@ def page_rank(
 
     The links are partitioned once and stay in place; an iteration moves only node values. A hub's
     links are divided into shards, each of which gets a copy of the hub's value.
+
+    ``side`` is for a graph whose nodes all have links, each to the other of two sides. It is a
+    condition on ``seeds`` for the side to return. As a side's values follow from the other's one
+    iteration earlier, only half of the values then have to move, for the same result.
     """
     outgoing = links.groupBy(F.col("src").alias("node")).agg(
         F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / links_per_shard).alias("shards")
     )
     nodes = checkpoint(
-        seeds.join(outgoing, "node", "left")
+        seeds.withColumn("is_wanted", F.lit(True) if side is None else side)
+        .join(outgoing, "node", "left")
         .fillna({"shards": 1})
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -90,31 +96,37 @@ def page_rank(
     value = F.col("seed")
     all_shards = F.sequence(F.lit(0), F.col("shards") - 1)
     try:
-        for _ in range(iterations):
+        for remaining in reversed(range(iterations)):
+            is_needed = F.col("is_wanted") == (side is None or remaining % 2 == 1)
             copies = inflows.withColumn("shard", F.explode(all_shards))
             inflows = advance(
                 inflows,
-                transitions.join(copies, ["id", "shard"], "left")
+                transitions.where(is_needed)
+                .join(copies, ["id", "shard"], "left")
                 .groupBy(F.col("to_id").alias("id"), F.col("to_shards").alias("shards"))
                 .agg(F.sum(value * F.col("share")).alias("inflow")),
             )
-            restart = 1 - damping * inflows.agg(F.coalesce(F.sum("inflow"), F.lit(0.0))).scalar()
+            passed_on = inflows.agg(F.coalesce(F.sum("inflow"), F.lit(0.0))).scalar()
+            restart = 1 - damping * (passed_on if side is None else 1)
             value = damping * F.coalesce("inflow", F.lit(0.0)) + restart * F.col("seed")
     finally:
         transitions.unpersist()
-    return nodes.join(inflows, "id", "left").select(*seeds.columns, value.alias("value"))
+    wanted = nodes.where("is_wanted").join(inflows, "id", "left")
+    return wanted.select(*seeds.columns, value.alias("value"))
 
 
 def _sharded_transitions(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``share`` of its sender's value that each link carries, partitioned by sender shard."""
-    senders = nodes.select(F.col("node").alias("src"), "id", "seed", "out_weight", "shards")
+    senders = nodes.select(
+        F.col("node").alias("src"), "id", "seed", "out_weight", "shards", "is_wanted"
+    )
     receivers = nodes.select("node", "id", "shards").toDF("dst", "to_id", "to_shards")
     return (
         links.transform(skew_join, senders, ["src"])
         .transform(skew_join, receivers, ["dst"])
         .withColumn("shard", F.pmod(F.xxhash64("to_id"), "shards"))
         .withColumn("share", F.col("weight") / F.col("out_weight"))
-        .select("id", "shard", "seed", "share", "to_id", "to_shards")
+        .select("id", "shard", "seed", "share", "to_id", "to_shards", "is_wanted")
         .repartition("id", "shard")
         .sortWithinPartitions("id", "shard")
     )

@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.scores import is_converted
+from trendloom.functions.scores import has_conversions, is_converted
 from trendloom.operators.attribution import collapse_searches
 from trendloom.operators.graphs import both_directions, connected_components, page_rank
 from trendloom.operators.joins import skew_join
 from trendloom.operators.phrases import explode_ngrams
-from trendloom.operators.trends import leading_bigrams
+from trendloom.operators.searches import IDENTITY_PARTS, search_identity
+from trendloom.operators.trends import credited_searches, leading_bigrams
 from trendloom.plans.history.tables import attributed_searches
 from trendloom.settings import DEFAULTS
-from trendloom.sources.scratch import checkpoint
+from trendloom.sources.logs import read_logs
+from trendloom.sources.scratch import checkpoint, release
 
 # A node is its kind's letter followed by its name, so a text never collides with an item id.
 WORDING, ITEM = "w", "i"
@@ -49,10 +51,12 @@ def item_trend_heat(
     An item gets heat even if it was found through other words, as long as those lead to the same
     items as a trend does.
     """
-    attributed = checkpoint(attributed_searches(spark, source_dir))
+    attributed = checkpoint(_bearing_on_scores(credited_searches(read_logs(spark, source_dir))))
     converted = explode_ngrams(attributed.where(is_converted()))
     links = both_directions(checkpoint(wording_item_links(converted, "ngram")))
-    trends = leading_bigrams(collapse_searches(attributed), num_trends).select(
+    # An identity without conversions adds to no score, and a score of 0 is no seed at any rank.
+    identities = collapse_searches(search_identity(attributed)).where(has_conversions())
+    trends = leading_bigrams(identities, num_trends).select(
         _node(WORDING, "ngram").alias("node"), "engagement_score"
     )
     nodes = checkpoint(
@@ -61,15 +65,31 @@ def item_trend_heat(
         .join(trends, "node", "left")
         .fillna({"engagement_score": 0.0})
     )
+    release(attributed)
     (total_score,) = nodes.agg(F.sum("engagement_score")).first()
     seeds = nodes.withColumn("seed", F.col("engagement_score") / (total_score or 1.0))
     return (
-        page_rank(links, seeds, iterations)
+        page_rank(links, seeds, iterations, side=F.col("node").startswith(ITEM))
         .select(_name_if(ITEM).alias("item_id"), F.col("value").alias("heat"), "num_phrases")
         .where(F.col("item_id").isNotNull())
     )
 
 
+def _bearing_on_scores(credited: DataFrame) -> DataFrame:
+    """The rows and columns on which a link or a score can depend.
+
+    A search without credit matters only if it makes its identity an image-area one or, through
+    extra pipes, may give it another user or text. Of a credit, only its presence matters.
+    """
+    has_extra_pipes = F.concat_ws("", *IDENTITY_PARTS).contains("|")
+    return credited.where(is_converted() | F.col("is_image_area") | has_extra_pipes).select(
+        *IDENTITY_PARTS,
+        "is_image_area",
+        F.when(is_converted(), F.col("item_id")).alias("item_id"),
+        *(F.when(F.col(name).isNotNull(), True).alias(name) for name in ("clicked_at", "saved_at")),
+    )
+
+
 def _node(kind: str, name: str) -> Column:
     return F.concat(F.lit(kind), name)
 
