@@ -66,6 +66,11 @@ def test_restating_rewrites_only_the_nights_with_late_rows(spark, tmp_path, ware
     assert history.last_version() == version
 
 
+def test_publishing_and_restating_share_one_pass(spark, long_urls_dir, shuffled_by):
+    one_pass = shuffled_by(lambda: rows(daily_snapshots(spark, long_urls_dir)))
+    assert shuffled_by(lambda: rows(restate_late_snapshots(spark, long_urls_dir))) < 1.3 * one_pass
+
+
 def test_restating_a_wider_range_first_publishes_the_new_nights(spark, tmp_path, warehouse):
     source_dir = write_sources(
         tmp_path,

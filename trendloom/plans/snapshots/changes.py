@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import utc_date
-from trendloom.operators.trends import seen_by_runs
+from trendloom.operators.trends import replayed_trends, seen_by_runs
 from trendloom.period import DAY, FIRST_NIGHT, LAST_NIGHT, Cadence, as_utc, date_range
-from trendloom.plans.snapshots.daily import snapshots, store_snapshots
+from trendloom.plans.snapshots.daily import replace_nights, seen_on, snapshots
 from trendloom.settings import DEFAULTS, TrendSettings
 from trendloom.sources.logs import Logs, read_logs
 from trendloom.sources.progress import Progress
-from trendloom.sources.scratch import checkpoint, scratch_folder
+from trendloom.sources.scratch import checkpoint, scratch_folder, temporary
 from trendloom.sources.trend_tables import history_table
 
 
@@ -93,17 +93,25 @@ def restate_late_snapshots(
     built = Progress(spark, f"{warehouse}/progress/{settings.table_name}/built_as_published")
     stored = history.loads_per_partition()
     nights = built.pending(date_range(first_date, last_date))
-    if lacking := [night for night in nights if (night.isoformat(),) not in stored]:
-        store_snapshots(logs, lacking, history, settings, late_rows=False)
-        built.record(lacking)
-    published = history.read()
+    lacking = [night for night in nights if (night.isoformat(),) not in stored]
 
     is_unseen = F.col("arrived_at") >= as_utc(restated_at) if restated_at else F.lit(True)
     is_unseen |= utc_date("as_of").isin(lacking)
     runs = Cadence.nightly(first_date, last_date)
     affected = nights_with_late_rows(seen_by_runs(logs, runs, settings).where(is_unseen))
-    if affected:
-        store_snapshots(logs, affected, history, settings)
+
+    published = history.read()
+    if lacking or affected:
+        variants = [seen_on(lacking, late_rows=False), seen_on(affected)]
+        ranked = replayed_trends(logs, runs, settings, variants)
+        with temporary(ranked.withColumn("as_of_date", utc_date("as_of"))) as lists:
+            is_restated = F.col("variant") == 1
+            if lacking:
+                replace_nights(history, lists.where(~is_restated), lacking)
+                built.record(lacking)
+                published = history.read()
+            if affected:
+                replace_nights(history, lists.where(is_restated), affected)
 
     moved = (F.col("old_rank") != F.col("new_rank")) | (F.col("old_score") != F.col("new_score"))
     change = (

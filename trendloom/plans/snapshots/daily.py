@@ -60,8 +60,13 @@ def store_snapshots(
     late_rows: bool = True,
 ) -> None:
     """Replace these nights in the history table, provided each passes the result tests."""
+    replace_nights(history, snapshots(logs, nights, settings, late_rows), nights)
+
+
+def replace_nights(history: StoredTable, lists: DataFrame, nights: Sequence[date]) -> None:
+    """Make ``lists`` the content of these nights, provided each passes the result tests."""
     history.replace_partitions(
-        snapshots(logs, nights, settings, late_rows),
+        lists,
         partitions=[(night,) for night in nights],
         check=lambda rows: require_quality(rows, by=["as_of_date"]),
     )
