@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.comparing import query, rows
+from tests.datasets import conversion, search, write_sources
 from trendloom.operators.communities import louvain
 from trendloom.operators.graphs import (
     both_directions,
@@ -13,6 +14,7 @@ from trendloom.operators.graphs import (
     hops_to_targets,
     page_rank,
 )
+from trendloom.plans.graphs import rewrites
 from trendloom.plans.graphs.words import token_communities
 
 
@@ -50,6 +52,24 @@ def test_hops_along_a_long_chain_with_forks_and_cycles(spark, links_of):
     assert dict(rows(hops_to_targets(links_of(pairs), spark.sql("SELECT 0 AS node")))) == expected
 
 
+def test_chains_are_searched_by_number_and_never_past_a_conversion(spark, tmp_path, monkeypatch):
+    searched = []
+
+    def watched(links, targets):
+        searched.append((dict(links.dtypes)["src"], links.count(), targets.count()))
+        return hops_to_targets(links, targets)
+
+    monkeypatch.setattr(rewrites, "hops_to_targets", watched)
+    source_dir = write_sources(
+        tmp_path,
+        search_history=[search(2 - n / 60, "u", text, text) for n, text in enumerate("abcde")] * 2,
+        saved=[conversion(1, "u", item) for item in "cd"],
+    )
+    steps = rows(rewrites.steps_to_conversion(spark, source_dir))
+    assert steps == list(zip("abcde", [2, 1, 0, 0, None], ["b", "c", None, None, None]))
+    assert searched == [("bigint", 2, 1)]
+
+
 def test_page_rank_with_a_sharded_hub_and_dead_ends(spark, links_of):
     rng = random.Random(1)
     pairs = {(0, n) for n in range(1, 30)} | {(rng.randrange(15), n) for n in range(30)}

@@ -5,7 +5,7 @@ Here the rows are range-partitioned on group and order into blocks of even size,
 spans many blocks. The window runs within each block, and what a group's earlier blocks
 contribute is carried in from a table with at most one row per block.
 
-Group columns must not be null, and the order must be unique within a group.
+Group columns must not be null, and only equal rows may tie in the order within a group.
 """
 
 from collections.abc import Callable, Sequence

@@ -59,7 +59,8 @@ def assign_sessions(parts: DataFrame) -> DataFrame:
 
 def rewrites(searches: DataFrame) -> DataFrame:
     """Each change from one text directly to another within a session, with its steps and users."""
-    events = searches.select("user_id", "created_at", "text").distinct()
+    # Repeated rows lie side by side in any order, and all but the first follow their own text.
+    events = searches.select("user_id", "created_at", "text")
     order = ["created_at", "text"]
     return (
         previous_value(events, F.struct(*order), ["user_id"], order, "previous")

@@ -30,21 +30,30 @@ def steps_to_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Both are null if no chain of rewrites leads there.
     """
-    links = rewrite_links(clean_searches(spark, source_dir))
     texts = checkpoint(
         attributed_searches(spark, source_dir)
-        .groupBy(F.col("text").alias("node"))
+        .groupBy("text")
         .agg(F.bool_or(is_converted()).alias("converts"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    # The search moves numbers rather than texts. No shortest chain leaves a converting text.
+    converts = F.col("converts")
+    starts = texts.where(~converts).select("text", "node").toDF("from_text", "src")
+    links = checkpoint(
+        rewrites(clean_searches(spark, source_dir))
+        .transform(skew_join, starts, ["from_text"])
+        .transform(skew_join, texts.toDF("to_text", "converts", "dst"), ["to_text"])
+        .select("src", "dst", "to_text", converts)
     )
-    distances = hops_to_targets(links, texts.where("converts"))
+    targets = links.where(converts).select(F.col("dst").alias("node")).distinct()
+    distances = hops_to_targets(links, targets)
     nearest = (
         skew_join(links, distances.toDF("dst", "hops"), ["dst"])
         .groupBy(F.col("src").alias("node"))
-        .agg(F.min(F.struct("hops", "dst")).alias("nearest"))
+        .agg(F.min(F.struct("hops", "to_text")).alias("nearest"))
     )
-    converts = F.col("converts")
     return texts.join(nearest, "node", "left").select(
-        F.col("node").alias("text"),
+        "text",
         F.when(converts, 0).otherwise(F.col("nearest.hops") + 1).cast("int").alias("num_steps"),
-        F.when(~converts, F.col("nearest.dst")).alias("next_text"),
+        F.col("nearest.to_text").alias("next_text"),
     )
