@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LocalLDAModel
 
 from tests.comparing import query, rows
 from tests.datasets import conversion, search, write_sources
@@ -204,6 +205,20 @@ def test_topics_count_every_search_of_a_tiny_log(spark, tmp_path, texts):
     assert counted.dropna().num_searches.sum() == len({"hat", "red coat"} & set(texts))
 
 
+def test_the_topic_of_a_set_of_words_is_inferred_once(spark, tmp_path, monkeypatch):
+    transform, inferred = LocalLDAModel.transform, []
+
+    def counted(model, wordings):
+        inferred.append(wordings.count())
+        return transform(model, wordings)
+
+    monkeypatch.setattr(LocalLDAModel, "transform", counted)
+    searches = [search(age, "u", None, text) for age in (1, 30) for text in ("red hat", "hat red")]
+    report = query_topics(spark, write_sources(tmp_path, search_history=searches), passes=1)
+    assert rows(report.select("num_searches")) == [(2,), (2,)]
+    assert inferred == [1]
+
+
 def test_only_searches_without_tokens_lack_a_topic(spark, sample_dir):
     report = query_topics(spark, sample_dir, passes=3).toPandas()
     sql = """

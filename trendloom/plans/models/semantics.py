@@ -56,10 +56,13 @@ def query_topics(
         .groupBy("user_id")
         .agg(token_buckets("token", num_features).alias("terms"))
     )
+    # A topic depends on neither the day nor the order of the words, so it is inferred only once.
     wordings = (
-        searches.groupBy("search_date", "tokens")
+        searches.groupBy("search_date", F.sort_array("tokens"))
         .agg(F.count("*"), F.count_if("is_converted"), F.sum("weight"))
         .toDF("search_date", "tokens", *TOTALS)
+        .groupBy("tokens")
+        .agg(F.collect_list(F.struct("search_date", *TOTALS)).alias("days"))
         .withColumn("terms", F.transform("tokens", lambda token: token_bucket(token, num_features)))
     )
     lda = LDA(
@@ -74,7 +77,9 @@ def query_topics(
         docConcentration=[1.0],
         optimizeDocConcentration=False,
     )
-    assigned = checkpoint(_with_topics(wordings, users, lda, num_features))
+    topics = _with_topics(wordings, users, lda, num_features)
+    assigned = checkpoint(topics.select("topic", "tokens", F.inline("days")))
+    release(searches, users)
     return (
         assigned.groupBy("topic", "search_date")
         .agg(*(F.sum(name).alias(name) for name in TOTALS))
